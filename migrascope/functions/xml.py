@@ -16,6 +16,7 @@ from xml.parsers import expat
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, functions as F
+from pyspark.sql.types import BooleanType
 
 # A DOCTYPE declaration, with an optional internal subset in brackets.
 _DOCTYPE = r"<!DOCTYPE[^\[>]*(\[[^\]]*\])?\s*>"
@@ -32,7 +33,7 @@ def _well_formed(text: str | None) -> bool | None:
     return True
 
 
-@F.pandas_udf("boolean")
+@F.pandas_udf(BooleanType())
 def xml_well_formed(docs: pd.Series) -> pd.Series:
     """True for well-formed XML, false otherwise, null for null input."""
     return docs.map(_well_formed).astype("boolean")

@@ -216,3 +216,50 @@ def output_naming(spark: SparkSession, base: str) -> DataFrame:
     parsed = manifest.parse(load(spark, base, "stage_lines"), keep=["result_id"])
     rows = manifest.explode_files(parsed, ["result_id"]).where(F.col("file").isNotNull() & (F.col("file") != ""))
     return rows.select("result_id", "pos", routing.stored_output_name(F.col("file")).alias("stored"))
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names) stating what the jobs
+# above return; the test suite compares each job with its statement.
+
+FIXITY_SQL = """
+select path, md5(content) as md5, 'MD5:' || md5(content) as tagged, sha1(content) as sha1,
+       sha256(content) as sha256, octet_length(content)::bigint as length
+from payloads
+"""
+
+CHECKSUM_LOG_SQL = """
+select path, '*** MD5 checksum for "' || regexp_extract(path, '[^/]*$') || '": ' || md5(content) as line
+from payloads
+"""
+
+OUTPUT_PLAUSIBLE_SQL = """
+select o.path, o.path || '.jp2' as output, d.length,
+       coalesce(d.length > 200, false) as plausible,
+       case when coalesce(d.length > 200, false) then '' else 'ERROR: file not readable' end as log
+from payloads o left join payloads d on d.path = o.path || '.jp2'
+where not ends_with(o.path, '.jp2')
+"""
+
+CONTENT_IDENTITY_SQL = """
+with p as (
+  select path, length, md5(content) as md5,
+         list_filter(string_split(regexp_extract(path, '[^/]*$'), '.'), lambda x: x <> '') as pieces,
+         regexp_extract(path, '[^/]*$') as base
+  from payloads
+)
+select md5, count(*) as copies, list_sort(list(path)) as paths, min(length) as bytes,
+       count(distinct case when len(pieces) < 2 then base else pieces[1] || '.' || pieces[2] end) as key_names
+from p group by md5
+"""
+
+FILELIST_SCAN_SQL = """
+select line_id, list_name, line_no, line from input_lists where line <> ''
+"""
+
+BACKEND_ROUTE_SQL = """
+select line_id,
+       case when contains(line, 'http://fedora.repo.invalid:8080/fedora/get/') then 'Fedora'
+            when contains(line, 'https://dav.store.invalid/webdav/') then 'WebDAV'
+            else 'HDFS' end as backend
+from input_lists where line <> ''
+"""

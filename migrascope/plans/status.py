@@ -110,3 +110,78 @@ def late_arrivals(spark: SparkSession, base: str, late_after_seconds: int = 3600
     return cand.join(contest, "msg_id", "left").select(
         "msg_id", "queue", "stage", "delay_seconds", "wins", F.coalesce("overturned", F.lit(False)).alias("overturned")
     )
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names) stating what the jobs
+# above return; the test suite compares each job with its statement.
+
+_PARSED_CTE = """
+with m as (select distinct * from status_messages),
+p as (
+  select msg_id, queue, seq, sent_at, arrived_at, message,
+         case when starts_with(message, 'SUCCESS:') then 'status'
+              when starts_with(message, 'FILE:') then 'file' else 'other' end as kind,
+         string_split(message, ':') as pieces
+  from m
+),
+parsed as (
+  select msg_id, queue, seq, sent_at, arrived_at, kind,
+         case when kind = 'status' then coalesce(lower(pieces[2]) = 'true', false) end as flag,
+         case when kind = 'status' and pieces[3] <> '' then pieces[3] end as stage,
+         case when kind = 'file' then regexp_extract(substr(message, 6), '[^/]*$') end as file
+  from p
+),
+latest as (
+  select queue, stage, arg_max(flag, seq) as flag, max(seq) as seq, count(*) as messages,
+         arg_max(sent_at, seq) as sent_at
+  from parsed where kind = 'status' and stage is not null group by queue, stage
+)
+"""
+
+STATUS_PARSE_SQL = _PARSED_CTE + "select msg_id, queue, seq, kind, flag, stage, file from parsed"
+
+BOOL_PARSE_SQL = """
+select msg_id, string_split(message, ':')[2] as flag_text,
+       coalesce(lower(string_split(message, ':')[2]) = 'true', false) as flag
+from (select distinct msg_id, message from status_messages) where starts_with(message, 'SUCCESS:')
+"""
+
+STATUS_LATEST_SQL = _PARSED_CTE + "select queue, stage, flag, seq, messages from latest"
+
+WORKFLOW_VERDICT_SQL = _PARSED_CTE + """
+select q.queue, coalesce(bool_and(l.flag), true) as verdict, count(*) filter (where not l.flag) as failed_stages
+from (select distinct queue from status_messages) q left join latest l on l.queue = q.queue
+group by q.queue
+"""
+
+STICKY_SUCCESS_SQL = _PARSED_CTE + """
+, known as (
+  select queue, stage, flag,
+         case stage when 'migrate' then 1 when 'extract_original' then 2 when 'extract_derived' then 3
+                    when 'compare_features' then 4 when 'validate' then 5 when 'report' then 6 end as stage_no
+  from latest
+)
+select queue, stage_no::int as stage_no, stage, flag as own,
+       bool_and(flag) over (partition by queue order by stage_no rows between unbounded preceding and current row) as ok
+from known where stage_no is not null
+"""
+
+STAGE_FAILURE_SUMMARY_SQL = _PARSED_CTE + """
+select (date '1970-01-01' + (epoch_us(sent_at) // 86400000000)::int) as day, stage,
+       count(*) as hashes, count(*) filter (where not flag) as failed,
+       count(*) filter (where not flag) / count(*) as fail_rate
+from latest group by 1, 2
+"""
+
+QUEUE_HOTSPOTS_SQL = _PARSED_CTE + """
+, per as (
+  select queue, count(*) as messages, count(*) filter (where kind = 'file') as file_msgs,
+         count(*) filter (where kind = 'status') as status_msgs
+  from parsed group by queue
+)
+select queue, rank::int as rank, messages, share, file_msgs, status_msgs from (
+  select *, row_number() over (order by messages desc, queue) as rank,
+         messages / (select count(*) from parsed) as share
+  from per
+) where rank <= 20
+"""
