@@ -65,5 +65,51 @@ def guarded_xpath(ok: Column, func: str, doc: str, path: str) -> Column:
     return F.when(ok, xpath_expr(func, doc, path))
 
 
+# Separator between fields of one XPath evaluation: two private-use characters, valid in XPath literals
+# and practically absent from validator output.  Should a document's text contain them, the field count
+# no longer matches and that document falls back to one evaluation per field, so results stay exact.
+FIELD_SEP = "\ue000\ue001"
+
+
+# The JDK's XPath compiler refuses expressions with more than 100 operators, so fields are evaluated in
+# chunks that stay well below that.
+_CHUNK_CHARS = 360
+
+
+def _chunks(parts: list[str]) -> list[list[str]]:
+    out: list[list[str]] = [[]]
+    size = 0
+    for p in parts:
+        if out[-1] and size + len(p) > _CHUNK_CHARS:
+            out.append([])
+            size = 0
+        out[-1].append(p)
+        size += len(p)
+    return out
+
+
+def _fields(doc: str, parts: list[str]) -> Column:
+    if len(parts) == 1:
+        return F.array(F.call_function("xpath_string", F.col(doc), F.lit(parts[0])))
+    path = "concat(" + f", '{FIELD_SEP}', ".join(parts) + ")"
+    fast = F.split(F.call_function("xpath_string", F.col(doc), F.lit(path)), FIELD_SEP, -1)
+    slow = F.array(*[F.call_function("xpath_string", F.col(doc), F.lit(p)) for p in parts])
+    return F.when(F.size(fast) == len(parts), fast).otherwise(slow)
+
+
+def xpath_fields(ok: Column, doc: str, exprs: list[str]) -> Column:
+    """Evaluate several XPath 1.0 expressions with as few parses of the document as possible.
+
+    Each expression is converted with ``string()`` (a node set gives its first node's text, a count its
+    number, a boolean ``true``/``false``) and the results are joined by :data:`FIELD_SEP` in one
+    ``concat`` per chunk; the strings are split back into ``ARRAY<STRING>`` in expression order.  Spark's
+    xpath functions parse the document on every call, so this turns N parses into one per chunk.  Null
+    where ``ok`` is not true.
+    """
+    parts = [f"string({e})" for e in exprs]
+    arrays = [_fields(doc, chunk) for chunk in _chunks(parts)]
+    return F.when(ok, arrays[0] if len(arrays) == 1 else F.concat(*arrays))
+
+
 # Ship this module's task-side helpers with the UDFs themselves, so executors need no installed copy.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

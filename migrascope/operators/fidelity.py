@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from migrascope.functions import java_double, java_double_matches
-from migrascope.functions.xml import guarded_xpath, xml_well_formed
+from migrascope.functions.xml import xml_well_formed, xpath_fields
 
 PSNR_SUFFIX = ".psnr"
 SSIM_SUFFIX = ".siftcomp.xml"
@@ -29,9 +29,8 @@ def ssim_values(sidecars: DataFrame) -> DataFrame:
     """``.siftcomp.xml`` sidecars: ``/comparison/task/ssim`` as a number, null when unreadable or absent."""
     df = sidecars.where(F.col("name").endswith(SSIM_SUFFIX))
     df = df.withColumn("_ok", F.coalesce(xml_well_formed(F.col("text")), F.lit(False)))
-    present = guarded_xpath(F.col("_ok"), "xpath_boolean", "text", "boolean(/comparison/task/ssim)")
-    text = guarded_xpath(F.col("_ok"), "xpath_string", "text", "/comparison/task/ssim")
-    return df.select("sidecar_id", "hash", F.when(present, text.try_cast("double")).alias("ssim"))
+    v = xpath_fields(F.col("_ok"), "text", ["boolean(/comparison/task/ssim)", "/comparison/task/ssim"])
+    return df.select("sidecar_id", "hash", F.when(v[0] == "true", v[1].try_cast("double")).alias("ssim"))
 
 
 def first_per_hash(values: DataFrame, value: str) -> DataFrame:

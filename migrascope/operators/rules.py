@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, functions as F
 
 from migrascope.functions import guarded_xpath, strip_doctype, xml_well_formed
-from migrascope.functions.xml import xpath_expr
+from migrascope.functions.xml import xpath_fields
 
 
 @dataclass(frozen=True)
@@ -66,34 +66,39 @@ def with_xml_state(reports: DataFrame, xml: str = "xml") -> DataFrame:
 
 
 def failures(reports: DataFrame, rules: list[Rule] = ENCODE_RULES, xml: str = "xml") -> DataFrame:
-    """Add ``failures`` (failing nodes over all rules, -1 when unreadable) and ``conforms``.
+    """Add ``failures`` (failing nodes over all rules, -1 when unreadable), ``conforms`` and ``valid_text``.
 
-    The union of all failing node sets is counted with one XPath evaluation per document.
+    The union of all failing node sets is counted, and the validity text read, in one XPath evaluation
+    per document.
     """
     union = " | ".join(r.failed_nodes for r in rules)
     df = with_xml_state(reports, xml)
-    count = guarded_xpath(F.col("xml_ok"), "xpath_int", xml, f"count({union})")
-    df = df.withColumn("failures", F.when(F.col("xml_ok"), count).otherwise(F.lit(-1)).cast("int"))
+    v = xpath_fields(F.col("xml_ok"), xml, [f"count({union})", "/jpylyzer/isValidJP2"])
+    df = df.withColumn("_v", v)
+    df = df.withColumn(
+        "failures", F.when(F.col("xml_ok"), F.col("_v")[0].cast("double").cast("int")).otherwise(F.lit(-1))
+    ).withColumn("valid_text", F.col("_v")[1]).drop("_v")
     return df.withColumn("conforms", F.col("failures") == 0)
 
 
 def rule_rows(reports: DataFrame, rules: list[Rule] = ENCODE_RULES, xml: str = "xml") -> DataFrame:
-    """Per readable report and rule: nodes fired, nodes failed, message (every rule, even unfired)."""
+    """Per readable report and rule: nodes fired, nodes failed, message (every rule, even unfired).
+
+    All counts of all rules come from one XPath evaluation (one parse) per document.
+    """
     df = with_xml_state(reports, xml).where("xml_ok")
+    exprs = [e for r in rules for e in (r.fired_path, r.failed_path)]
+    counts = xpath_fields(F.col("xml_ok"), xml, exprs)
     per_rule = F.array(*[
         F.struct(
             F.lit(r.rule).alias("rule"),
-            xpath_expr("xpath_int", xml, r.fired_path).alias("fired"),
-            xpath_expr("xpath_int", xml, r.failed_path).alias("failed"),
+            counts[2 * i].cast("double").cast("int").alias("fired"),
+            counts[2 * i + 1].cast("double").cast("int").alias("failed"),
             F.lit(r.message).alias("message"),
         )
-        for r in rules
+        for i, r in enumerate(rules)
     ])
-    # Only readable documents reach the XPath: the filter on the pandas flag runs before this projection.
-    guarded = F.when(F.col("xml_ok"), per_rule)
-    return df.select("report_id", F.inline(guarded)).select(
-        "report_id", "rule", F.col("fired").cast("int"), F.col("failed").cast("int"), "message"
-    )
+    return df.select("report_id", F.inline(per_rule)).select("report_id", "rule", "fired", "failed", "message")
 
 
 def rule_summary(rows: DataFrame, unreadable: DataFrame, rules: list[Rule] = ENCODE_RULES) -> DataFrame:
@@ -131,27 +136,28 @@ EXTRACT_PATHS = {
 
 
 def extract(reports: DataFrame, xml: str = "xml") -> DataFrame:
-    """Encode settings and file facts by fixed paths; ``''`` for absent nodes, nulls when unreadable."""
+    """Encode settings and file facts by fixed paths; ``''`` for absent nodes, nulls when unreadable.
+
+    One XPath evaluation per document yields every field.
+    """
     df = with_xml_state(reports, xml)
     ok = F.col("xml_ok")
-
-    def text(path: str) -> Column:
-        return guarded_xpath(ok, "xpath_string", xml, path)
-
-    present_size = guarded_xpath(ok, "xpath_boolean", xml, f"boolean({EXTRACT_PATHS['size']})")
-    present_ratio = guarded_xpath(ok, "xpath_boolean", xml, f"boolean({EXTRACT_PATHS['ratio']})")
     cod = "(/jpylyzer/properties/contiguousCodestreamBox/cod)[1]"
-    return df.select(
-        "report_id",
-        ok.alias("parsed"),
-        F.when(present_size, text(EXTRACT_PATHS["size"]).try_cast("bigint")).alias("size"),
-        text(EXTRACT_PATHS["valid_text"]).alias("valid_text"),
-        text(EXTRACT_PATHS["order"]).alias("order"),
-        text(EXTRACT_PATHS["levels"]).alias("levels"),
-        text(EXTRACT_PATHS["layers"]).alias("layers"),
-        text(EXTRACT_PATHS["transformation"]).alias("transformation"),
-        guarded_xpath(ok, "xpath_int", xml, f"count({cod}/precinctSizeX)").cast("int").alias("precincts"),
-        F.when(present_ratio, text(EXTRACT_PATHS["ratio"]).try_cast("double")).alias("ratio"),
+    names = ["size", "valid_text", "order", "levels", "layers", "transformation", "ratio"]
+    exprs = [EXTRACT_PATHS[n] for n in names] + [
+        f"boolean({EXTRACT_PATHS['size']})", f"boolean({EXTRACT_PATHS['ratio']})", f"count({cod}/precinctSizeX)",
+    ]
+    v = xpath_fields(ok, xml, exprs)
+    return df.select("report_id", ok.alias("parsed"), v.alias("_v")).select(
+        "report_id", "parsed",
+        F.when(F.col("_v")[7] == "true", F.col("_v")[0].try_cast("bigint")).alias("size"),
+        F.col("_v")[1].alias("valid_text"),
+        F.col("_v")[2].alias("order"),
+        F.col("_v")[3].alias("levels"),
+        F.col("_v")[4].alias("layers"),
+        F.col("_v")[5].alias("transformation"),
+        F.col("_v")[9].cast("double").cast("int").alias("precincts"),
+        F.when(F.col("_v")[8] == "true", F.col("_v")[6].try_cast("double")).alias("ratio"),
     )
 
 
@@ -180,21 +186,16 @@ _PROFILE_TEXT_KEYS = ["numberOfTiles", "order", "eph", "sop", "codingBypass", "l
 
 
 def report_settings(reports: DataFrame, xml: str = "xml") -> DataFrame:
-    """Readable reports with the settings a profile is compared against."""
+    """Readable reports with the settings a profile is compared against (two parses per document)."""
     df = with_xml_state(reports, xml).where("xml_ok")
     ok = F.col("xml_ok")
-
-    def first(name: str) -> Column:
-        return guarded_xpath(ok, "xpath_string", xml, f"/jpylyzer/properties//{name}")
-
-    cols = {k: first(k) for k in _PROFILE_TEXT_KEYS}
-    cols["codeBlockWidth"] = first("codeBlockWidth")
-    cols["codeBlockHeight"] = first("codeBlockHeight")
-    cols["transformation"] = first("transformation")
-    cols["layers"] = first("layers")
+    keys = _PROFILE_TEXT_KEYS + ["codeBlockWidth", "codeBlockHeight", "transformation", "layers"]
+    v = xpath_fields(ok, xml, [f"/jpylyzer/properties//{k}" for k in keys])
     precincts = guarded_xpath(ok, "xpath", xml, "(/jpylyzer/properties//cod)[1]/precinctSizeX/text()")
-    cols["precincts"] = F.array_join(F.reverse(precincts), ",")
-    return df.select("report_id", *[c.alias(k) for k, c in cols.items()])
+    return df.select(
+        "report_id", *[v[i].alias(k) for i, k in enumerate(keys)],
+        F.array_join(F.reverse(precincts), ",").alias("precincts"),
+    )
 
 
 def profile_mismatches(settings: DataFrame, entries: DataFrame) -> DataFrame:

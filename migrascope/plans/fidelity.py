@@ -61,7 +61,9 @@ def migration_verdict(spark: SparkSession, base: str, profile: str = DEFAULT_PRO
 def migration_verdict_strict(spark: SparkSession, base: str, psnr_limit: float = fidelity.STRICT_PSNR_LIMIT) -> DataFrame:
     """Workflow-form verdict per reported hash: valid, no rule failures and PSNR above the limit."""
     latest = latest_reports(spark, base).select("hash", "report_id", "xml")
-    checked = rules.failures(rules.valid_flag(latest).drop("xml_ok", "xml_reason"))
+    checked = rules.failures(latest).withColumn(
+        "valid", F.when(F.col("xml_ok"), F.lower(F.col("valid_text")) == "true")
+    )
     psnr = fidelity.first_per_hash(fidelity.psnr_values(sidecars(spark, base)), "psnr")
     out = checked.join(psnr, "hash", "left")
     valid = F.coalesce("valid", F.lit(False))

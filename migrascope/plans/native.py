@@ -49,8 +49,9 @@ def native_migration_qa(spark: SparkSession, base: str, out_dir: str | None = No
     loc = located(spark, base)
     latest = latest_reports(spark, base).select("hash", "report_id", "xml")
     checked = rules.failures(latest)
-    valid_text = F.when(F.col("xml_ok"), F.expr("xpath_string(xml, '/jpylyzer/isValidJP2')"))
-    reps = checked.select("hash", (F.lower(valid_text) == "true").alias("_valid"), F.col("failures").alias("_failures"))
+    reps = checked.select(
+        "hash", (F.lower(F.col("valid_text")) == "true").alias("_valid"), F.col("failures").alias("_failures")
+    )
     sidecars = load(spark, base, "sidecars").select("sidecar_id", "hash", "name", "text")
     psnr = fidelity.first_per_hash(fidelity.psnr_values(sidecars), "psnr")
     ssim = fidelity.first_per_hash(fidelity.ssim_values(sidecars), "ssim")
