@@ -15,7 +15,7 @@ from xml.parsers import expat
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import BooleanType
 
 # A DOCTYPE declaration, with an optional internal subset in brackets.
@@ -88,27 +88,32 @@ def _chunks(parts: list[str]) -> list[list[str]]:
     return out
 
 
-def _fields(doc: str, parts: list[str]) -> Column:
-    if len(parts) == 1:
-        return F.array(F.call_function("xpath_string", F.col(doc), F.lit(parts[0])))
-    path = "concat(" + f", '{FIELD_SEP}', ".join(parts) + ")"
-    fast = F.split(F.call_function("xpath_string", F.col(doc), F.lit(path)), FIELD_SEP, -1)
-    slow = F.array(*[F.call_function("xpath_string", F.col(doc), F.lit(p)) for p in parts])
-    return F.when(F.size(fast) == len(parts), fast).otherwise(slow)
-
-
-def xpath_fields(ok: Column, doc: str, exprs: list[str]) -> Column:
-    """Evaluate several XPath 1.0 expressions with as few parses of the document as possible.
+def with_xpath_fields(df: DataFrame, ok: Column, doc: str, exprs: list[str], name: str) -> DataFrame:
+    """Add ``name``: ``ARRAY<STRING>`` of several XPath 1.0 expressions, with one parse per chunk.
 
     Each expression is converted with ``string()`` (a node set gives its first node's text, a count its
     number, a boolean ``true``/``false``) and the results are joined by :data:`FIELD_SEP` in one
-    ``concat`` per chunk; the strings are split back into ``ARRAY<STRING>`` in expression order.  Spark's
-    xpath functions parse the document on every call, so this turns N parses into one per chunk.  Null
-    where ``ok`` is not true.
+    ``concat`` per chunk, then split back in expression order.  Spark's xpath functions parse the
+    document on every call, so this turns N parses into one per chunk.  The raw strings are computed in
+    their own projection, which the optimizer keeps separate because later expressions read them more
+    than once, so each document is evaluated once.  Null where ``ok`` is not true.
     """
     parts = [f"string({e})" for e in exprs]
-    arrays = [_fields(doc, chunk) for chunk in _chunks(parts)]
-    return F.when(ok, arrays[0] if len(arrays) == 1 else F.concat(*arrays))
+    chunks = _chunks(parts)
+    raw = [f"_{name}_raw{i}" for i in range(len(chunks))]
+    for col_name, chunk in zip(raw, chunks):
+        path = chunk[0] if len(chunk) == 1 else "concat(" + f", '{FIELD_SEP}', ".join(chunk) + ")"
+        df = df.withColumn(col_name, F.when(ok, F.call_function("xpath_string", F.col(doc), F.lit(path))))
+    arrays = []
+    for col_name, chunk in zip(raw, chunks):
+        if len(chunk) == 1:
+            arrays.append(F.array(F.col(col_name)))
+            continue
+        fast = F.split(F.col(col_name), FIELD_SEP, -1)
+        slow = F.array(*[F.call_function("xpath_string", F.col(doc), F.lit(p)) for p in chunk])
+        arrays.append(F.when(F.size(fast) == len(chunk), fast).otherwise(slow))
+    value = arrays[0] if len(arrays) == 1 else F.concat(*arrays)
+    return df.withColumn(name, F.when(ok, value)).drop(*raw)
 
 
 # Ship this module's task-side helpers with the UDFs themselves, so executors need no installed copy.

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, functions as F
 
 from migrascope.functions import guarded_xpath, strip_doctype, xml_well_formed
-from migrascope.functions.xml import xpath_fields
+from migrascope.functions.xml import with_xpath_fields
 
 
 @dataclass(frozen=True)
@@ -54,7 +54,12 @@ ENCODE_RULES = [
 
 
 def with_xml_state(reports: DataFrame, xml: str = "xml") -> DataFrame:
-    """Add ``xml_ok`` (well-formed) and ``xml_reason`` (``null``/``empty``/``malformed``, null when readable)."""
+    """Add ``xml_ok`` (well-formed) and ``xml_reason`` (``null``/``empty``/``malformed``, null when readable).
+
+    A frame that already carries ``xml_ok`` is returned as it is, so one check serves several operators.
+    """
+    if "xml_ok" in reports.columns:
+        return reports
     ok = xml_well_formed(F.col(xml))
     df = reports.withColumn("xml_ok", F.coalesce(ok, F.lit(False)))
     reason = (
@@ -73,8 +78,7 @@ def failures(reports: DataFrame, rules: list[Rule] = ENCODE_RULES, xml: str = "x
     """
     union = " | ".join(r.failed_nodes for r in rules)
     df = with_xml_state(reports, xml)
-    v = xpath_fields(F.col("xml_ok"), xml, [f"count({union})", "/jpylyzer/isValidJP2"])
-    df = df.withColumn("_v", v)
+    df = with_xpath_fields(df, F.col("xml_ok"), xml, [f"count({union})", "/jpylyzer/isValidJP2"], "_v")
     df = df.withColumn(
         "failures", F.when(F.col("xml_ok"), F.col("_v")[0].cast("double").cast("int")).otherwise(F.lit(-1))
     ).withColumn("valid_text", F.col("_v")[1]).drop("_v")
@@ -88,7 +92,8 @@ def rule_rows(reports: DataFrame, rules: list[Rule] = ENCODE_RULES, xml: str = "
     """
     df = with_xml_state(reports, xml).where("xml_ok")
     exprs = [e for r in rules for e in (r.fired_path, r.failed_path)]
-    counts = xpath_fields(F.col("xml_ok"), xml, exprs)
+    df = with_xpath_fields(df, F.col("xml_ok"), xml, exprs, "_counts")
+    counts = F.col("_counts")
     per_rule = F.array(*[
         F.struct(
             F.lit(r.rule).alias("rule"),
@@ -101,26 +106,37 @@ def rule_rows(reports: DataFrame, rules: list[Rule] = ENCODE_RULES, xml: str = "
     return df.select("report_id", F.inline(per_rule)).select("report_id", "rule", "fired", "failed", "message")
 
 
-def rule_summary(rows: DataFrame, unreadable: DataFrame, rules: list[Rule] = ENCODE_RULES) -> DataFrame:
-    """Corpus roll-up: reports fired, nodes failed, reports failing per rule, plus ``unreadable``."""
-    spark = rows.sparkSession
-    all_rules = spark.createDataFrame([(r.rule, i) for i, r in enumerate(rules)], "rule string, ord int")
+def rule_summary(reports: DataFrame, rules: list[Rule] = ENCODE_RULES, xml: str = "xml") -> DataFrame:
+    """Corpus roll-up: reports fired, nodes failed, reports failing per rule, plus ``unreadable``.
+
+    One pass: readable documents contribute one row per rule, unreadable ones a single ``unreadable``
+    row; a single partial aggregate then reduces them.
+    """
+    spark = reports.sparkSession
+    df = with_xml_state(reports, xml)
+    exprs = [e for r in rules for e in (r.fired_path, r.failed_path)]
+    df = with_xpath_fields(df, F.col("xml_ok"), xml, exprs, "_counts")
+    counts = F.col("_counts")
+    per_rule = F.array(*[
+        F.struct(F.lit(r.rule).alias("rule"), counts[2 * i].cast("double").cast("int").alias("fired"),
+                 counts[2 * i + 1].cast("double").cast("int").alias("failed"))
+        for i, r in enumerate(rules)
+    ])
+    bad = F.array(F.struct(F.lit("unreadable").alias("rule"), F.lit(0).alias("fired"), F.lit(-1).alias("failed")))
+    rows = df.select(F.inline(F.when(F.col("xml_ok"), per_rule).otherwise(bad)))
     agg = rows.groupBy("rule").agg(
         F.count(F.when(F.col("fired") > 0, 1)).alias("reports_fired"),
-        F.sum("failed").alias("nodes_failed"),
-        F.count(F.when(F.col("failed") > 0, 1)).alias("reports_failing"),
+        F.sum(F.when(F.col("failed") > 0, F.col("failed")).otherwise(0)).alias("nodes_failed"),
+        F.count(F.when(F.col("failed") != 0, 1)).alias("reports_failing"),
     )
-    per_rule = F.broadcast(all_rules).join(agg, "rule", "left").select(
+    names = [r.rule for r in rules] + ["unreadable"]
+    all_rules = spark.createDataFrame([(n,) for n in names], "rule string")
+    return F.broadcast(all_rules).join(agg, "rule", "left").select(
         "rule",
         F.coalesce("reports_fired", F.lit(0)).cast("long").alias("reports_fired"),
         F.coalesce("nodes_failed", F.lit(0)).cast("long").alias("nodes_failed"),
         F.coalesce("reports_failing", F.lit(0)).cast("long").alias("reports_failing"),
     )
-    bad = unreadable.agg(F.count("*").alias("reports_failing")).select(
-        F.lit("unreadable").alias("rule"), F.lit(0).cast("long").alias("reports_fired"),
-        F.lit(0).cast("long").alias("nodes_failed"), F.col("reports_failing").cast("long"),
-    )
-    return per_rule.unionByName(bad)
 
 
 # Fixed report paths read by the extraction job.
@@ -147,8 +163,8 @@ def extract(reports: DataFrame, xml: str = "xml") -> DataFrame:
     exprs = [EXTRACT_PATHS[n] for n in names] + [
         f"boolean({EXTRACT_PATHS['size']})", f"boolean({EXTRACT_PATHS['ratio']})", f"count({cod}/precinctSizeX)",
     ]
-    v = xpath_fields(ok, xml, exprs)
-    return df.select("report_id", ok.alias("parsed"), v.alias("_v")).select(
+    df = with_xpath_fields(df, ok, xml, exprs, "_v")
+    return df.select("report_id", ok.alias("parsed"), "_v").select(
         "report_id", "parsed",
         F.when(F.col("_v")[7] == "true", F.col("_v")[0].try_cast("bigint")).alias("size"),
         F.col("_v")[1].alias("valid_text"),
@@ -190,7 +206,8 @@ def report_settings(reports: DataFrame, xml: str = "xml") -> DataFrame:
     df = with_xml_state(reports, xml).where("xml_ok")
     ok = F.col("xml_ok")
     keys = _PROFILE_TEXT_KEYS + ["codeBlockWidth", "codeBlockHeight", "transformation", "layers"]
-    v = xpath_fields(ok, xml, [f"/jpylyzer/properties//{k}" for k in keys])
+    df = with_xpath_fields(df, ok, xml, [f"/jpylyzer/properties//{k}" for k in keys], "_v")
+    v = F.col("_v")
     precincts = guarded_xpath(ok, "xpath", xml, "(/jpylyzer/properties//cod)[1]/precinctSizeX/text()")
     return df.select(
         "report_id", *[v[i].alias(k) for i, k in enumerate(keys)],

@@ -8,6 +8,7 @@ from migrascope.operators import catalog, fidelity, manifest, rules, status
 from migrascope.plans import status as status_plans
 from migrascope.plans.validation import latest_reports
 from migrascope.sources import load, scratch_dir
+from migrascope.sources.tables import write_by_hash_prefix
 
 # Stages the report stage waits for, by number, and the number of the report stage itself.
 REPORT_INPUT_STAGES = [name for name, no in status.STAGE_ORDER if no <= 5]
@@ -39,7 +40,7 @@ def stage_chain(spark: SparkSession, base: str, out_dir: str | None = None) -> D
         F.max("stage_no").over(whole).cast("int").alias("last_stage"),
     )
     target = out_dir or scratch_dir(spark, "stage_chain")
-    chain.withColumn("hash_prefix", F.substring("hash", 1, 2)).write.mode("overwrite").partitionBy("hash_prefix").parquet(target)
+    write_by_hash_prefix(chain, target)
     return spark.read.parquet(target).drop("hash_prefix")
 
 

@@ -39,12 +39,12 @@ def psnr_pairs(spark: SparkSession, base: str) -> DataFrame:
 
 def migration_verdict(spark: SparkSession, base: str, profile: str = DEFAULT_PROFILE) -> DataFrame:
     """Native-job verdict per reported hash: validity, profile, SSIM and PSNR (optional checks pass)."""
-    latest = latest_reports(spark, base).select("hash", "report_id", "xml").cache()
-    valid = rules.valid_flag(latest.select("hash", "report_id", "xml")).select(
+    latest = rules.with_xml_state(latest_reports(spark, base).select("hash", "report_id", "xml")).cache()
+    valid = rules.valid_flag(latest).select(
         "hash", "report_id", F.coalesce("valid", F.lit(False)).alias("valid")
     )
     entries = rules.profile_entries(load(spark, base, "profiles").where(F.col("name") == profile).select("profile_id", "xml"))
-    conform = rules.profile_mismatches(rules.report_settings(latest.select("report_id", "xml")), entries).select(
+    conform = rules.profile_mismatches(rules.report_settings(latest), entries).select(
         "report_id", "conforms"
     )
     gate = fidelity.gate(sidecars(spark, base))

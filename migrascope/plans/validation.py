@@ -43,10 +43,7 @@ def rule_rows(spark: SparkSession, base: str) -> DataFrame:
 
 def rule_summary(spark: SparkSession, base: str) -> DataFrame:
     """Per rule: reports fired, nodes failed, reports failing; plus the count of unreadable reports."""
-    r = rules.with_xml_state(reports(spark, base).select("report_id", "xml"))
-    r = r.cache()
-    summary = rules.rule_summary(rules.rule_rows(r.drop("xml_ok", "xml_reason")), r.where(~F.col("xml_ok")))
-    return summary
+    return rules.rule_summary(reports(spark, base).select("report_id", "xml"))
 
 
 def profile_map(spark: SparkSession, base: str) -> DataFrame:

@@ -60,3 +60,15 @@ def scratch_dir(spark: SparkSession, job: str) -> str:
     if path.startswith("/") or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def write_by_hash_prefix(df: DataFrame, path: str, mode: str = "overwrite", hash_col: str = "hash") -> None:
+    """Write ``df`` partitioned by the first two characters of ``hash_col``.
+
+    Rows are range partitioned on (prefix, hash) first, so each task writes a contiguous run of prefixes
+    (few files per prefix) and a hot hash is split across tasks by the range boundaries instead of
+    landing in one task.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    prefixed = df.withColumn("hash_prefix", F.substring(hash_col, 1, 2))
+    prefixed.repartitionByRange(n, "hash_prefix", hash_col).write.mode(mode).partitionBy("hash_prefix").parquet(path)
