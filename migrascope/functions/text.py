@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, functions as F
 
 # Characters U+0000..U+0020, the set Java's String.trim() removes at both ends.
-_JAVA_TRIM = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_JAVA_TRIM_CHARS = "".join(chr(c) for c in range(0x21))
 
 # A decimal Java double literal: optional sign, NaN, Infinity, or digits with optional point, exponent
 # and type suffix, with characters <= U+0020 allowed around it.
@@ -22,8 +22,11 @@ def _col(c: Column | str) -> Column:
 
 
 def java_trim(c: Column | str) -> Column:
-    """Remove every character <= U+0020 from both ends (Spark's ``trim`` removes only spaces)."""
-    return F.regexp_replace(_col(c), _JAVA_TRIM, "")
+    """Remove every character <= U+0020 from both ends (Spark's plain ``trim`` removes only spaces).
+
+    A character-set trim, not a regular expression: it runs once per value in generated code.
+    """
+    return F.trim(_col(c), F.lit(_JAVA_TRIM_CHARS))
 
 
 def java_bool(c: Column | str) -> Column:

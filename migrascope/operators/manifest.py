@@ -17,20 +17,24 @@ def non_empty_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     return lines.where(F.col(line) != "")
 
 
-def parse_columns(line: Column) -> tuple[Column, Column, Column]:
-    """(files, success, hash) of one line.
-
-    Tokens are split on ``,``; trailing tokens that are exactly empty are dropped (as Java's split does),
-    every other token is trimmed of characters <= U+0020.  ``HASH:`` and ``SUCCESS:`` tokens are tags,
-    the last of each kind wins; all other tokens, empty ones included, are files in order.
-    """
+def tokens(line: Column) -> Column:
+    """Tokens of one line: split on ``,``, trailing exactly-empty tokens dropped (as Java's split does),
+    every token trimmed of characters <= U+0020."""
     kept = F.regexp_replace(line, ",+$", "")
-    tokens = F.when(kept == "", F.array().cast("array<string>")).otherwise(
+    return F.when(kept == "", F.array().cast("array<string>")).otherwise(
         F.transform(F.split(kept, ",", -1), lambda t: java_trim(t))
     )
-    hashes = F.filter(tokens, lambda t: t.startswith("HASH:"))
-    flags = F.filter(tokens, lambda t: t.startswith("SUCCESS:"))
-    files = F.filter(tokens, lambda t: ~(t.startswith("HASH:") | t.startswith("SUCCESS:")))
+
+
+def tag_columns(toks: Column) -> tuple[Column, Column, Column]:
+    """(files, success, hash) from a line's tokens.
+
+    ``HASH:`` and ``SUCCESS:`` tokens are tags, the last of each kind wins; all other tokens, empty ones
+    included, are files in order.
+    """
+    hashes = F.filter(toks, lambda t: t.startswith("HASH:"))
+    flags = F.filter(toks, lambda t: t.startswith("SUCCESS:"))
+    files = F.filter(toks, lambda t: ~(t.startswith("HASH:") | t.startswith("SUCCESS:")))
     last_hash = F.try_element_at(hashes, F.lit(-1))
     last_flag = F.try_element_at(flags, F.lit(-1))
     hash_ = F.when(last_hash.isNotNull(), last_hash.substr(F.lit(6), F.length(last_hash)))
@@ -39,10 +43,15 @@ def parse_columns(line: Column) -> tuple[Column, Column, Column]:
 
 
 def parse(lines: DataFrame, line: str = "line", keep: list[str] | None = None) -> DataFrame:
-    """Parse lines into ``files ARRAY<STRING>, success BOOLEAN, hash STRING`` next to ``keep`` columns."""
-    files, success, hash_ = parse_columns(F.col(line))
+    """Parse lines into ``files ARRAY<STRING>, success BOOLEAN, hash STRING`` next to ``keep`` columns.
+
+    The tokens are computed in their own projection and referenced by the tag expressions, so each line
+    is split and trimmed once (a lambda repeated inside one expression would not be shared).
+    """
     cols = [F.col(c) for c in (keep or [])]
-    return lines.select(*cols, files.alias("files"), success.alias("success"), hash_.alias("hash"))
+    split = lines.select(*cols, tokens(F.col(line)).alias("_tokens"))
+    files, success, hash_ = tag_columns(F.col("_tokens"))
+    return split.select(*cols, files.alias("files"), success.alias("success"), hash_.alias("hash"))
 
 
 def emit_columns(files: Column, success: Column, hash_: Column) -> tuple[Column, Column]:
