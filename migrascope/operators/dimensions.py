@@ -1,0 +1,25 @@
+"""Joins against small dimension tables (rule, profile and stage definitions).
+
+A dimension is broadcast only after its row count was checked against a bound, so what every executor
+receives cannot grow with the data; past the bound the join is left to the planner (a shuffle join).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, functions as F
+
+# Rows of a dimension table that are still shipped whole to every executor.
+MAX_BROADCAST_ROWS = 100_000
+
+
+def checked_broadcast(dim: DataFrame, limit: int = MAX_BROADCAST_ROWS) -> DataFrame | None:
+    """``broadcast(dim)`` when ``dim`` holds at most ``limit`` rows, else ``None``."""
+    if dim.limit(limit + 1).count() > limit:
+        return None
+    return F.broadcast(dim)
+
+
+def join_dimension(facts: DataFrame, dim: DataFrame, on, how: str = "inner", limit: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``facts.join(dim, on, how)``, broadcasting ``dim`` when its size check passes."""
+    small = checked_broadcast(dim, limit)
+    return facts.join(small if small is not None else dim, on, how)

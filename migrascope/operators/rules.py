@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from migrascope.functions import guarded_xpath, strip_doctype, xml_well_formed
 from migrascope.functions.xml import with_xpath_fields
+from migrascope.operators.dimensions import join_dimension
 
 
 @dataclass(frozen=True)
@@ -219,7 +220,7 @@ def profile_mismatches(settings: DataFrame, entries: DataFrame) -> DataFrame:
     """Per (report, profile): sorted failing profile keys and ``conforms``.
 
     Report settings become ``(report_id, key, actual)`` rows and are joined to the profile entries on
-    ``key`` (an equi-join; the entry table is small and broadcast), then compared per key.
+    ``key`` (an equi-join; the entry table is broadcast when its size check passes), then compared per key.
     """
     text_keys = _PROFILE_TEXT_KEYS
     kv = F.array(*(
@@ -236,7 +237,7 @@ def profile_mismatches(settings: DataFrame, entries: DataFrame) -> DataFrame:
                     F.lit(None).cast("string").alias("other"))]
     ))
     long = settings.select("report_id", F.inline(kv))
-    joined = long.join(F.broadcast(entries), "key")
+    joined = join_dimension(long, entries, "key")
     key, actual, other, value = F.col("key"), F.col("actual"), F.col("other"), F.col("value")
     ok = (
         F.when(key == "codeBlockSize", (actual == value) & (other == value))
