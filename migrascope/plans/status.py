@@ -88,6 +88,11 @@ def late_arrivals(spark: SparkSession, base: str, late_after_seconds: int = 3600
 
     ``wins``: the message is the latest of its (queue, stage).  ``overturned``: it wins and another status
     of that pair that arrived before it carries a different flag.
+
+    One partial aggregate per (queue, stage) gives the winner and the first arrival of each flag value
+    (flags of status messages are never null), so a late winner is overturning exactly when the first
+    arrival with the other flag precedes it.  No message meets the other messages of its pair in a join,
+    which keeps a hot queue from gathering in one task.
     """
     parsed = parsed_messages(spark, base).where((F.col("kind") == "status") & F.col("stage").isNotNull())
     parsed = parsed.select("msg_id", "queue", "stage", "flag", "seq", "sent_at", "arrived_at")
@@ -95,21 +100,16 @@ def late_arrivals(spark: SparkSession, base: str, late_after_seconds: int = 3600
     late = parsed.where(delay > F.lit(late_after_seconds * 1_000_000)).withColumn(
         "delay_seconds", F.floor(delay / F.lit(1_000_000)).cast("long")
     )
-    winners = status.latest(parsed.withColumn("kind", F.lit("status"))).select(
-        "queue", "stage", F.col("msg_id").alias("_win")
-    )
-    earlier = parsed.select(
-        "queue", "stage", F.col("msg_id").alias("_other"), F.col("flag").alias("_oflag"),
-        F.col("arrived_at").alias("_oarr"),
-    )
-    cand = late.join(winners, ["queue", "stage"], "left").withColumn("wins", F.coalesce(F.col("msg_id") == F.col("_win"), F.lit(False)))
-    # Only winning late messages need the comparison with earlier arrivals of their pair.
-    contest = cand.where("wins").join(earlier, ["queue", "stage"]).where(
-        (F.col("_other") != F.col("msg_id")) & (F.col("_oarr") < F.col("arrived_at")) & (F.col("_oflag") != F.col("flag"))
-    ).select("msg_id").distinct().withColumn("overturned", F.lit(True))
-    return cand.join(contest, "msg_id", "left").select(
-        "msg_id", "queue", "stage", "delay_seconds", "wins", F.coalesce("overturned", F.lit(False)).alias("overturned")
+    pairs = parsed.groupBy("queue", "stage").agg(
+        F.max(F.struct("seq", "msg_id")).alias("_w"),
+        F.min(F.when(F.col("flag"), F.col("arrived_at"))).alias("_first_true"),
+        F.min(F.when(~F.col("flag"), F.col("arrived_at"))).alias("_first_false"),
     )
+    cand = late.join(pairs, ["queue", "stage"], "left")
+    wins = F.coalesce(F.col("msg_id") == F.col("_w.msg_id"), F.lit(False))
+    first_other = F.when(F.col("flag"), F.col("_first_false")).otherwise(F.col("_first_true"))
+    overturned = wins & F.coalesce(first_other < F.col("arrived_at"), F.lit(False))
+    return cand.select("msg_id", "queue", "stage", "delay_seconds", wins.alias("wins"), overturned.alias("overturned"))
 
 
 # Reference SQL (DuckDB dialect, tables registered as views under their names) stating what the jobs
