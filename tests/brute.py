@@ -1062,3 +1062,32 @@ def stage_levels(base):
         return memo[t]
 
     return frame([(t, ts[t]["name"], level(t), deps[t]) for t in ts], ["tool_id", "name", "level", "depends_on"])
+
+
+# ---------------------------------------------------------------- checksums by name and PSNR spread
+
+CHECKSUM_NAMES = ["md5", "SHA1", "sha-1", "SHA-256", "crc32", "Sha-512"]
+DIGESTS = {"MD5": "md5", "SHA1": "sha1", "SHA-1": "sha1", "SHA-256": "sha256", "SHA-512": "sha512"}
+
+
+def checksum_algo(base):
+    out = []
+    for r in table(base, "payloads"):
+        for name in CHECKSUM_NAMES:
+            algo = DIGESTS.get(name.upper())
+            out.append((r["path"], name, hashlib.new(algo, r["content"]).hexdigest() if algo else None))
+    return frame(out, ["path", "algorithm", "checksum"])
+
+
+def psnr_values_by_day(base):
+    """``day -> sorted finite PSNR values`` of hashes with a validator report, day of the first report."""
+    first = {}
+    for r in table(base, "validator_reports"):
+        t = r["created_at"]
+        if r["hash"] not in first or t < first[r["hash"]]:
+            first[r["hash"]] = t
+    days = defaultdict(list)
+    for _, h, v, _ in psnr_rows(base):
+        if h in first and v is not None and math.isfinite(v):
+            days[first[h].astimezone(datetime.timezone.utc).date()].append(v)
+    return {d: sorted(vs) for d, vs in days.items()}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import bisect
+
 import pytest
 
 from migrascope.plans import bundles, catalogue, chain, fidelity, files, native, stages, status, validation
@@ -33,6 +35,7 @@ CASES = [
     ("psnr_parse", fidelity.psnr_parse, brute.psnr_parse, ["sidecar_id"]),
     ("ssim_parse", fidelity.ssim_parse, brute.ssim_parse, ["sidecar_id"]),
     ("fidelity_gate", fidelity.fidelity_gate, brute.fidelity_gate, ["hash"]),
+    ("checksum_algo", files.checksum_algo, brute.checksum_algo, ["path", "algorithm"]),
     ("migration_verdict", fidelity.migration_verdict, brute.migration_verdict, ["hash"]),
     ("migration_verdict_strict", fidelity.migration_verdict_strict, brute.migration_verdict_strict, ["hash"]),
     ("psnr_pairs", fidelity.psnr_pairs, brute.psnr_pairs, ["hash"]),
@@ -68,3 +71,21 @@ def test_job_matches_brute_force(spark, data_root, folder, name, job, expected,
     want = expected(base)
     got = spark_rows(job(spark, base))
     assert_same(got, want, key)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_psnr_quantiles_within_rank_tolerance(spark, data_root, folder):
+    """Counts are exact; each quantile's rank among the day's sorted values is within 1% of n."""
+    base = f"{data_root}/{folder}"
+    want = brute.psnr_values_by_day(base)
+    got = {r["day"]: r for r in fidelity.psnr_quantiles(spark, base).collect()}
+    assert set(got) == set(want)
+    for day, values in want.items():
+        row, n = got[day], len(values)
+        assert row["n"] == n
+        for q, col in [(0.05, "p05"), (0.5, "p50"), (0.95, "p95")]:
+            v = row[col]
+            lo, hi = bisect.bisect_left(values, v), bisect.bisect_right(values, v)
+            assert lo < hi, f"{day} {col}={v} is not one of the values"
+            exact = q * n
+            assert lo - 0.01 * n - 1 <= exact <= hi + 0.01 * n + 1, (day, col, v, lo, hi, n)
