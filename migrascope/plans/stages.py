@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from migrascope.operators import stages
-from migrascope.sources import load
+from migrascope.sources import load, scratch_dir
+from migrascope.sources.tables import write_by_hash_prefix
 
 
 def parsed_tools(spark: SparkSession, base: str) -> DataFrame:
@@ -72,17 +73,35 @@ def stage_ready(spark: SparkSession, base: str) -> DataFrame:
     return stages.readiness(st, tools, stages.missing_inputs(st, tools, art))
 
 
-def tool_stage(spark: SparkSession, base: str, program: stages.Program = stages.run_command) -> DataFrame:
-    """Run every ready stage's expanded command for every store and capture exit code and output.
+def store_dirs(spark: SparkSession, base: str) -> DataFrame:
+    """``(hash, key_file, store_dir)``: the folder of every store, taken from its catalogued paths."""
+    art = load(spark, base, "artifacts")
+    folder = F.expr("left(path, length(path) - length(name))")
+    return art.groupBy("hash", "key_file").agg(F.min(folder).alias("store_dir"))
 
-    Only stages whose inputs are all present run (the anti-join happens before the expensive step).
+
+def tool_stage(spark: SparkSession, base: str, program: stages.Program = stages.run_command,
+               out_dir: str | None = None) -> DataFrame:
+    """Run every ready stage's expanded command for every store, capture exit code and output, store outputs.
+
+    Only stages whose inputs are all present run (the anti-join happens before the expensive step).  The
+    runs are written once to ``runs/`` (so no program runs twice when the result is read again), and the
+    files they produced to ``stored/``, partitioned by hash prefix in the catalogue's layout, ready to be
+    appended to the catalogue.  Returns the runs with the names of their stored outputs.
     """
     expanded = expanded_stages(spark, base)
     ready = stage_ready(spark, base).where("ready").select("hash", "key_file", "tool_id")
     runnable = expanded.join(ready, ["hash", "key_file", "tool_id"], "left_semi")
-    return stages.run_stage(runnable, program)
+    target = out_dir or scratch_dir(spark, "tool_stage")
+    stages.run_stage(runnable, program).write.mode("overwrite").parquet(f"{target}/runs")
+    runs = spark.read.parquet(f"{target}/runs")
+    write_by_hash_prefix(stages.stored_outputs(runs, store_dirs(spark, base)), f"{target}/stored")
+    return runs.select(
+        "hash", "key_file", "tool_id", "command", "exit_code", "success", "stdout", "stderr", "redirect",
+        "outputs", F.transform("produced", lambda f: f["name"]).alias("stored"),
+    )
 
 
-def process_log(spark: SparkSession, base: str) -> DataFrame:
+def process_log(spark: SparkSession, base: str, program: stages.Program = stages.run_command) -> DataFrame:
     """Text process log of every stage run."""
-    return stages.process_log(tool_stage(spark, base))
+    return stages.process_log(tool_stage(spark, base, program))
