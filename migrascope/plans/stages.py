@@ -10,7 +10,8 @@ from migrascope.sources.tables import write_by_hash_prefix
 
 
 def parsed_tools(spark: SparkSession, base: str) -> DataFrame:
-    return stages.parse_tools(load(spark, base, "tool_defs"))
+    """Parsed stage definitions, cached: the table is small and is read by every size check and join."""
+    return stages.parse_tools(load(spark, base, "tool_defs")).cache()
 
 
 def stores(spark: SparkSession, base: str) -> DataFrame:
