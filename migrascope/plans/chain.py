@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from migrascope.operators import catalog, fidelity, manifest, rules, status
 from migrascope.plans import status as status_plans
+from migrascope.plans.files import parsed_lines_sql
 from migrascope.plans.validation import latest_reports
 from migrascope.sources import load, scratch_dir
 from migrascope.sources.tables import write_by_hash_prefix
@@ -102,3 +103,55 @@ def workflow_report(spark: SparkSession, base: str, out_dir: str | None = None)
     reported = spark.read.parquet(f"{target}/reports").select(F.col("queue").alias("hash"))
     art.join(reported, "hash", "left_anti").write.mode("overwrite").parquet(f"{target}/catalogue")
     return report
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names) stating what the jobs
+# above return; the test suite compares each job with its statement.
+
+_STAGE_LINES = parsed_lines_sql("stage_lines", "result_id, stage, stage_no, written_at") + """,
+p as (select * from parsed where hash is not null)"""
+
+STAGE_CHAIN_SQL = _STAGE_LINES + """,
+last as (
+  select * from (
+    select *, row_number() over (partition by hash, stage_no order by written_at desc, result_id desc) as rn from p
+  ) where rn = 1
+)
+select hash, stage_no::int as stage_no, stage, coalesce(success, false) as success, len(files)::int as files,
+       bool_and(coalesce(success, false)) over (
+         partition by hash order by stage_no rows between unbounded preceding and current row) as chain_ok,
+       (max(stage_no) over (partition by hash))::int as last_stage
+from last
+"""
+
+STAGE_LATENCY_SQL = _STAGE_LINES + """,
+first as (select hash, stage_no, min(written_at) as t from p group by hash, stage_no)
+select a.hash, a.stage_no::int as stage_no, (epoch_us(a.t) - epoch_us(b.t)) / 1000000.0 as seconds
+from first a join first b on b.hash = a.hash and b.stage_no = a.stage_no - 1
+where a.stage_no > 1
+"""
+
+STAGE_FAN_IN_SQL = _STAGE_LINES + """,
+names(no, name) as (
+  values (1, 'migrate'), (2, 'extract_original'), (3, 'extract_derived'), (4, 'compare_features'), (5, 'validate')
+),
+hashes as (select distinct hash from p),
+done as (select distinct hash, stage_no from p where stage_no between 1 and 5),
+missing as (
+  select h.hash, coalesce(list_sort(list(n.name) filter (where d.hash is null)), []::varchar[]) as missing
+  from hashes h cross join names n left join done d on d.hash = h.hash and d.stage_no = n.no
+  group by h.hash
+),
+outs as (
+  select hash, count(distinct f)::bigint as outputs
+  from (select hash, unnest(files) as f from p where stage_no between 1 and 5) where f <> '' group by hash
+),
+per as (
+  select hash, count(distinct stage_no) filter (where stage_no between 1 and 5)::int as stages_done,
+         bool_or(stage_no = 6) as report_written
+  from p group by hash
+)
+select per.hash, stages_done, m.missing, len(m.missing) = 0 as ready, report_written,
+       coalesce(o.outputs, 0)::bigint as outputs
+from per join missing m on m.hash = per.hash left join outs o on o.hash = per.hash
+"""

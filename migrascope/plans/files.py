@@ -263,3 +263,81 @@ select line_id,
             else 'HDFS' end as backend
 from input_lists where line <> ''
 """
+
+
+def parsed_lines_sql(table: str, cols: str, where: str = "true") -> str:
+    """A ``parsed`` CTE over ``table``: ``cols``, then ``files``, ``success`` and ``hash`` of each line.
+
+    Trailing commas go first (Java's split drops trailing empty tokens), then tokens are trimmed of
+    characters <= U+0020; the last ``SUCCESS:`` and ``HASH:`` tags win, every other token is a file.
+    """
+    return rf"""
+with k as (select {cols}, regexp_replace(line, ',+$', '') as kept from {table} where {where}),
+t as (
+  select {cols},
+         case when kept = '' then []::varchar[]
+              else list_transform(string_split(kept, ','),
+                                  lambda x: regexp_replace(x, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')) end as toks
+  from k
+),
+tags as (
+  select {cols},
+         list_filter(toks, lambda x: not (starts_with(x, 'HASH:') or starts_with(x, 'SUCCESS:'))) as files,
+         list_filter(toks, lambda x: starts_with(x, 'SUCCESS:'))[-1] as last_flag,
+         list_filter(toks, lambda x: starts_with(x, 'HASH:'))[-1] as last_hash
+  from t
+),
+parsed as (
+  select {cols}, files,
+         case when last_flag is not null then coalesce(lower(substr(last_flag, 9)) = 'true', false) end as success,
+         substr(last_hash, 6) as hash
+  from tags
+)"""
+
+
+_INPUT_LINES = parsed_lines_sql("input_lists", "line_id", "line <> ''")
+
+MANIFEST_PARSE_SQL = _INPUT_LINES + """
+select line_id, files, success, hash from parsed
+"""
+
+MANIFEST_EMIT_SQL = _INPUT_LINES + """
+select line_id,
+       case when len(files) = 0 and coalesce(hash, '') <> '' then chr(9) || 'SUCCESS:false, HASH:' || hash
+            else array_to_string(list_transform(files, lambda f: f || ', '), '') || chr(9) || 'SUCCESS:'
+                 || case when coalesce(success, false) then 'true' else 'false' end || ', '
+                 || case when coalesce(hash, '') <> '' then 'HASH:' || hash || ',' else '' end
+       end as emitted
+from parsed
+"""
+
+_EXPLODED = _INPUT_LINES + """,
+exploded as (
+  select line_id, unnest(range(len(files)))::int as pos, unnest(files) as file from parsed where len(files) > 0
+  union all
+  select line_id, null::int as pos, null::varchar as file from parsed where len(files) = 0
+)"""
+
+MANIFEST_EXPLODE_SQL = _EXPLODED + """
+select line_id, pos, file from exploded
+"""
+
+PATH_BASENAME_SQL = _EXPLODED + """
+select line_id, pos, string_split(file, '/')[-1] as basename from exploded where file is not null
+"""
+
+DEDUPE_IN_LINE_SQL = _EXPLODED + """
+select line_id, pos, file, basename from (
+  select line_id, pos, file, string_split(file, '/')[-1] as basename,
+         row_number() over (partition by line_id, string_split(file, '/')[-1] order by pos) as rn
+  from exploded where file is not null
+) where rn = 1
+"""
+
+HASH_VALID_SQL = """
+with inputs as (""" + _INPUT_LINES + """ select hash from parsed),
+stages as (""" + parsed_lines_sql("stage_lines", "result_id") + """ select hash from parsed),
+hashes as (select hash from inputs union all select hash from stages)
+select hash, regexp_full_match(hash, '[0-9a-fA-F]{32}') as valid, count(*)::bigint as lines
+from hashes where hash is not null group by hash
+"""
