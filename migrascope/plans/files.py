@@ -341,3 +341,37 @@ hashes as (select hash from inputs union all select hash from stages)
 select hash, regexp_full_match(hash, '[0-9a-fA-F]{32}') as valid, count(*)::bigint as lines
 from hashes where hash is not null group by hash
 """
+
+PAYLOAD_JOIN_SQL = _EXPLODED + """
+select e.line_id, e.pos, e.file, p.path is not null as found, p.length, md5(p.content) as md5
+from exploded e left join payloads p on p.path = e.file
+where e.file is not null
+"""
+
+UNLISTED_PAYLOADS_SQL = _EXPLODED + """,
+listed as (
+  select distinct file as path from exploded
+  where file is not null and file <> '' and not starts_with(file, 'http')
+),
+stored as (select path from payloads where not ends_with(path, '.jp2'))
+select coalesce(l.path, s.path) as path, case when s.path is null then 'missing_payload' else 'unlisted' end as side
+from listed l full join stored s on s.path = l.path
+where l.path is null or s.path is null
+"""
+
+DUPLICATE_MIGRATIONS_SQL = _EXPLODED + """,
+listed as (select distinct file as path from exploded where file is not null),
+m as (select l.path, md5(p.content) as md5, p.length from listed l join payloads p on p.path = l.path)
+select md5, count(*)::bigint as listed, ((count(*) - 1) * min(length))::bigint as wasted_bytes,
+       list_sort(list(path)) as paths
+from m group by md5 having count(*) >= 2
+"""
+
+OUTPUT_NAMING_SQL = parsed_lines_sql("stage_lines", "result_id") + """,
+ex as (
+  select result_id, unnest(range(len(files)))::int as pos, unnest(files) as file from parsed where len(files) > 0
+)
+select result_id, pos,
+       string_split(file, '/')[-1] || case when ends_with(file, '.error') then '.error' else '.zip' end as stored
+from ex where file <> ''
+"""

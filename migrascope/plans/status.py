@@ -115,7 +115,7 @@ def late_arrivals(spark: SparkSession, base: str, late_after_seconds: int = 3600
 # Reference SQL (DuckDB dialect, tables registered as views under their names) stating what the jobs
 # above return; the test suite compares each job with its statement.
 
-_PARSED_CTE = """
+PARSED_MESSAGES_CTE = """
 with m as (select distinct * from status_messages),
 p as (
   select msg_id, queue, seq, sent_at, arrived_at, message,
@@ -138,7 +138,7 @@ latest as (
 )
 """
 
-STATUS_PARSE_SQL = _PARSED_CTE + "select msg_id, queue, seq, kind, flag, stage, file from parsed"
+STATUS_PARSE_SQL = PARSED_MESSAGES_CTE + "select msg_id, queue, seq, kind, flag, stage, file from parsed"
 
 BOOL_PARSE_SQL = """
 select msg_id, string_split(message, ':')[2] as flag_text,
@@ -146,15 +146,15 @@ select msg_id, string_split(message, ':')[2] as flag_text,
 from (select distinct msg_id, message from status_messages) where starts_with(message, 'SUCCESS:')
 """
 
-STATUS_LATEST_SQL = _PARSED_CTE + "select queue, stage, flag, seq, messages from latest"
+STATUS_LATEST_SQL = PARSED_MESSAGES_CTE + "select queue, stage, flag, seq, messages from latest"
 
-WORKFLOW_VERDICT_SQL = _PARSED_CTE + """
+WORKFLOW_VERDICT_SQL = PARSED_MESSAGES_CTE + """
 select q.queue, coalesce(bool_and(l.flag), true) as verdict, count(*) filter (where not l.flag) as failed_stages
 from (select distinct queue from status_messages) q left join latest l on l.queue = q.queue
 group by q.queue
 """
 
-STICKY_SUCCESS_SQL = _PARSED_CTE + """
+STICKY_SUCCESS_SQL = PARSED_MESSAGES_CTE + """
 , known as (
   select queue, stage, flag,
          case stage when 'migrate' then 1 when 'extract_original' then 2 when 'extract_derived' then 3
@@ -166,14 +166,14 @@ select queue, stage_no::int as stage_no, stage, flag as own,
 from known where stage_no is not null
 """
 
-STAGE_FAILURE_SUMMARY_SQL = _PARSED_CTE + """
+STAGE_FAILURE_SUMMARY_SQL = PARSED_MESSAGES_CTE + """
 select (date '1970-01-01' + (epoch_us(sent_at) // 86400000000)::int) as day, stage,
        count(*) as hashes, count(*) filter (where not flag) as failed,
        count(*) filter (where not flag) / count(*) as fail_rate
 from latest group by 1, 2
 """
 
-QUEUE_HOTSPOTS_SQL = _PARSED_CTE + """
+QUEUE_HOTSPOTS_SQL = PARSED_MESSAGES_CTE + """
 , per as (
   select queue, count(*) as messages, count(*) filter (where kind = 'file') as file_msgs,
          count(*) filter (where kind = 'status') as status_msgs
@@ -185,3 +185,33 @@ select queue, rank::int as rank, messages, share, file_msgs, status_msgs from (
   from per
 ) where rank <= 20
 """
+
+REPORT_RENDER_SQL = PARSED_MESSAGES_CTE + """
+select queue,
+       '<report><hash>' || queue || '</hash>'
+       || string_agg('<xmljob><name>' || replace(replace(replace(stage, '&', '&amp;'), '<', '&lt;'), '>', '&gt;')
+                     || '</name><success>' || case when flag then 'true' else 'false' end || '</success></xmljob>',
+                     '' order by stage)
+       || '<success>' || case when bool_and(flag) then 'true' else 'false' end || '</success></report>' as xml
+from latest group by queue
+"""
+
+LATE_ARRIVALS_SQL = PARSED_MESSAGES_CTE + """,
+s as (select * from parsed where kind = 'status' and stage is not null),
+w as (
+  select queue, stage, msg_id from (
+    select queue, stage, msg_id,
+           row_number() over (partition by queue, stage order by seq desc, msg_id desc) as rn
+    from s
+  ) where rn = 1
+),
+l as (select * from s where epoch_us(arrived_at) - epoch_us(sent_at) > 3600000000)
+select l.msg_id, l.queue, l.stage, ((epoch_us(l.arrived_at) - epoch_us(l.sent_at)) // 1000000)::bigint as delay_seconds,
+       coalesce(l.msg_id = w.msg_id, false) as wins,
+       coalesce(l.msg_id = w.msg_id, false) and exists (
+         select 1 from s o
+         where o.queue = l.queue and o.stage = l.stage and o.msg_id <> l.msg_id
+           and o.arrived_at < l.arrived_at and o.flag <> l.flag
+       ) as overturned
+from l left join w on w.queue = l.queue and w.stage = l.stage
+"""

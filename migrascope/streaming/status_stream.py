@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from migrascope.operators import status
+from migrascope.plans.status import PARSED_MESSAGES_CTE
 from migrascope.sources.tables import checkpoint_root
 
 EVENT_COLUMNS = ["msg_id", "queue", "seq", "kind", "flag", "stage", "sent_at", "arrived_at"]
@@ -185,5 +186,21 @@ def status_stream_verdict(spark: SparkSession, base: str) -> DataFrame:
     return current_verdicts(spark, folder)
 
 
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names) stating what the streams
+# above leave behind once the whole table has been read; the test suite compares each job with it.
+
+STREAM_STATUS_SQL = PARSED_MESSAGES_CTE + """
+select msg_id, queue, seq, kind, flag, stage, sent_at, arrived_at from parsed
+"""
+
+STATUS_STREAM_VERDICT_SQL = PARSED_MESSAGES_CTE + """
+select queue, count(*)::int as stages,
+       coalesce(list_sort(list(stage) filter (where not flag)), []::varchar[]) as failed,
+       bool_and(flag) as verdict
+from latest group by queue
+"""
+
+
 # Ship this module's task-side helpers with the stateful function itself, so executors need no installed copy.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
