@@ -53,7 +53,7 @@ def read_stream(spark: SparkSession, source: str, max_files_per_trigger: int | N
 def state_dir(spark: SparkSession, job: str, source: str) -> str:
     """Checkpoint and output folder of ``job`` over ``source``; the same inputs resume the same state."""
     key = hashlib.sha1(f"{job}:{source}".encode()).hexdigest()[:16]
-    return f"{checkpoint_root(spark)}/migrascope-streams/{job}-v1-{key}"
+    return f"{checkpoint_root(spark)}/migrascope-streams/{job}-v2-{key}"
 
 
 def ingest_events(spark: SparkSession, source: str, target: str | None = None, available_now: bool = True,
