@@ -86,3 +86,49 @@ def psnr_quantiles(spark: SparkSession, base: str, accuracy: int = 10_000) -> Da
     return joined.groupBy("day").agg(F.count("*").alias("n"), q.alias("q")).select(
         "day", "n", F.col("q")[0].alias("p05"), F.col("q")[1].alias("p50"), F.col("q")[2].alias("p95")
     )
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names) stating what the jobs
+# above return; the test suite compares each job with its statement.
+
+# A decimal Java double literal with characters <= U+0020 around it (the same form as JAVA_DOUBLE_PATTERN).
+_JAVA_DOUBLE_RE = r"[\x00-\x20]*[+-]?(NaN|Infinity|(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?[fFdD]?)[\x00-\x20]*"
+
+PSNR_PARSE_SQL = r"""
+with s as (
+  select sidecar_id, hash, text, string_split(text, chr(10))[1] as first from sidecars where ends_with(name, '.psnr')
+),
+m as (select *, coalesce(regexp_full_match(first, '""" + _JAVA_DOUBLE_RE + r"""'), false) as parsed from s)
+select sidecar_id, hash,
+       case when text is null then null
+            when parsed then cast(regexp_replace(regexp_replace(first, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'),
+                                                 '[fFdD]$', '') as double)
+            else 0.0 end as psnr,
+       parsed
+from m
+"""
+
+PSNR_PAIRS_SQL = """
+with r as (
+  select *, row_number() over (partition by hash, role order by raster_id) as rn from rasters
+  where role in ('original', 'derived')
+),
+j as (
+  select o.hash, o.pixels as a, d.pixels as b, o.max_value as peak
+  from r o join r d on d.hash = o.hash and d.role = 'derived' and d.rn = 1
+  where o.role = 'original' and o.rn = 1
+),
+c as (select *, a is not null and b is not null and len(a) = len(b) and len(a) > 0 as comparable from j),
+e as (
+  select hash, peak, comparable, len(a) as n,
+         case when comparable then list_avg(list_transform(list_zip(a, b),
+                                            lambda p: ((p[1] - p[2])::double) * ((p[1] - p[2])::double))) end as mse
+  from c
+)
+select hash, case when comparable then n end::int as n, mse,
+       case when not comparable then null
+            when mse = 0 then 'Infinity'::double
+            else 10 * log10((peak::double * peak) / mse) end as psnr,
+       comparable
+from e
+"""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from migrascope.functions import basename, checksum_by_name, hash_is_valid, key_name
 from migrascope.operators import manifest, routing
-from migrascope.sources import load
+from migrascope.sources import load, scratch_dir
 
 
 def parsed_lines(spark: SparkSession, base: str) -> DataFrame:
@@ -184,31 +184,42 @@ def unlisted_payloads(spark: SparkSession, base: str) -> DataFrame:
     return both.select("path", side.alias("side")).where(F.col("side").isNotNull())
 
 
-def sink_route(spark: SparkSession, base: str, min_length: int = 200) -> DataFrame:
-    """Destination of every migrated output by backend and success."""
+def sink_route(spark: SparkSession, base: str, min_length: int = 200, out_dir: str | None = None) -> DataFrame:
+    """Destination of every migrated output by backend and success; the outputs are written where routed.
+
+    The output bytes go to one table partitioned by ``route``: the backend's own folder, or ``quarantine``
+    for failed Fedora outputs (see :func:`write_routed_outputs`).  The returned decisions carry no bytes.
+    """
     lines = manifest.non_empty_lines(load(spark, base, "input_lists"))
     parsed = manifest.parse(lines, keep=["line_id", "line"])
     rows = manifest.explode_files(
         parsed.withColumn("backend", routing.backend_of_line(F.col("line"))), ["line_id", "backend"]
     ).where(F.col("file").isNotNull() & (F.col("file") != ""))
     outputs = load(spark, base, "payloads").where(F.col("path").endswith(".jp2")).select(
-        F.col("path").alias("_out"), F.col("length").alias("_len")
+        F.col("path").alias("_out"), F.col("length").alias("_len"), F.col("content").alias("_content")
     )
     joined = rows.join(outputs, F.concat(F.col("file"), F.lit(".jp2")) == F.col("_out"), "left")
     success = F.coalesce(F.col("_len") > min_length, F.lit(False))
     loc = routing.locator(F.col("file"))
-    return joined.select(
+    routed = joined.select(
         "line_id", "pos", "backend", success.alias("success"),
         routing.destination(F.col("backend"), success, F.col("file"), loc).alias("destination"),
+        F.col("_content").alias("content"),
     )
+    write_routed_outputs(routed, out_dir or scratch_dir(spark, "sink_route"))
+    return routed.drop("content")
 
 
 def write_routed_outputs(routed: DataFrame, out_dir: str) -> None:
-    """Write the routing decisions split by outcome: delivered outputs per backend, and quarantine."""
-    quarantined = routed.where((F.col("backend") == "Fedora") & ~F.col("success"))
-    delivered = routed.where(~((F.col("backend") == "Fedora") & ~F.col("success")))
-    delivered.write.mode("overwrite").partitionBy("backend").parquet(f"{out_dir}/delivered")
-    quarantined.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    """Write routed outputs in one pass, partitioned by ``route``.
+
+    ``route`` is ``quarantine`` for failed Fedora outputs and the backend otherwise, so delivered outputs
+    land under ``route=<backend>`` and failed repository outputs under ``route=quarantine``.
+    """
+    quarantined = (F.col("backend") == "Fedora") & ~F.col("success")
+    routed.withColumn("route", F.when(quarantined, F.lit("quarantine")).otherwise(F.col("backend"))).write.mode(
+        "overwrite"
+    ).partitionBy("route").parquet(out_dir)
 
 
 def output_naming(spark: SparkSession, base: str) -> DataFrame:
@@ -375,3 +386,42 @@ select result_id, pos,
        string_split(file, '/')[-1] || case when ends_with(file, '.error') then '.error' else '.zip' end as stored
 from ex where file <> ''
 """
+
+_FEDORA = "http://fedora.repo.invalid:8080/fedora/get/"
+_WEBDAV = "https://dav.store.invalid/webdav/"
+
+LOCATOR_PARSE_SQL = _EXPLODED + f"""
+, r as (select line_id, pos, file, substr(file, {len(_FEDORA) + 1}) as rest from exploded)
+select line_id, pos,
+       case when starts_with(file, '{_FEDORA}') then 'Fedora' else 'WebDAV' end as backend,
+       case when starts_with(file, '{_FEDORA}') then split_part(rest, '/', 1) end as pid,
+       case when starts_with(file, '{_FEDORA}') and strpos(rest, '/') > 0 then split_part(rest, '/', 2) end as datastream,
+       case when starts_with(file, '{_WEBDAV}') then substr(file, {len(_WEBDAV) + 1}) end as member
+from r where starts_with(file, '{_FEDORA}') or starts_with(file, '{_WEBDAV}')
+"""
+
+SINK_ROUTE_SQL = parsed_lines_sql("input_lists", "line_id, line", "line <> ''") + f""",
+b as (
+  select line_id, files,
+         case when contains(line, '{_FEDORA}') then 'Fedora' when contains(line, '{_WEBDAV}') then 'WebDAV'
+              else 'HDFS' end as backend
+  from parsed
+),
+ex as (
+  select line_id, backend, unnest(range(len(files)))::int as pos, unnest(files) as file from b where len(files) > 0
+),
+j as (
+  select ex.*, coalesce(d.length > 200, false) as success, string_split(file, '/')[-1] || '.jp2' as name,
+         case when starts_with(file, '{_FEDORA}') then substr(file, {len(_FEDORA) + 1}) end as rest
+  from ex left join payloads d on d.path = ex.file || '.jp2'
+  where file <> ''
+)
+select line_id, pos, backend, success,
+       case when backend = 'Fedora' and success
+              then '{_FEDORA}' || split_part(rest, '/', 1) || ':'
+                   || case when strpos(rest, '/') > 0 then split_part(rest, '/', 2) end
+            when backend = 'Fedora' then '/quarantine/' || name
+            when backend = 'HDFS' then '/migrated/' || name
+            else '{_WEBDAV}migrated/' || name end as destination
+from j
+"""

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from migrascope.operators import fidelity, manifest, rules
+from migrascope.plans.files import parsed_lines_sql
 from migrascope.plans.validation import latest_reports
 from migrascope.sources import load, scratch_dir
 
@@ -128,3 +129,26 @@ def result_log_sorted(spark: SparkSession, base: str, out_dir: str | None = None
     stored = spark.read.parquet(f"{target}/ranked")
     stored.orderBy("rank").select("log_line").write.mode("overwrite").text(f"{target}/text")
     return stored
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names) stating what the jobs
+# above return; the test suite compares each job with its statement.
+
+RESULT_LOG_SORTED_SQL = parsed_lines_sql("input_lists", "line_id", "line <> ''") + """,
+f as (select line_id, files[1] as file from parsed),
+j as (
+  select f.line_id, f.file, coalesce(md5(o.content), '') as h, d.path is not null as has_out, d.length as out_len
+  from f left join payloads o on o.path = f.file left join payloads d on d.path = f.file || '.jp2'
+),
+kv as (
+  select line_id,
+         case when has_out then file || '.jp2, ' else '' end as key,
+         case when has_out then 'SUCCESS:' || case when out_len > 200 then 'true' else 'false' end || ', '
+                                || case when h <> '' then 'HASH:' || h || ',' else '' end
+              when h <> '' then 'SUCCESS:false, HASH:' || h
+              else 'SUCCESS:false, ' end as value
+  from j
+)
+select line_id, key || chr(9) || value as log_line, row_number() over (order by key, value, line_id)::bigint as rank
+from kv
+"""
