@@ -75,6 +75,19 @@ def stage_latency(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def stage_latency_profile(spark: SparkSession, base: str, accuracy: int = 10_000) -> DataFrame:
+    """Per stage: how many hashes reached it from the stage before, and how long that took.
+
+    ``n`` and ``max_seconds`` are exact; ``p50``/``p95`` are approximate percentiles (relative rank error
+    at most ``1 / accuracy``) from one partial aggregate per stage, so no stage's values are gathered in
+    one place.
+    """
+    q = F.percentile_approx("seconds", [0.5, 0.95], accuracy)
+    return stage_latency(spark, base).groupBy("stage_no").agg(
+        F.count("*").alias("n"), q.alias("q"), F.max("seconds").alias("max_seconds"),
+    ).select("stage_no", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"), "max_seconds")
+
+
 def workflow_report(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Report stage per hash: latest stage statuses, latest validity and SSIM into one verdict.
 

@@ -45,8 +45,11 @@ def located(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def native_migration_qa(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
-    """Verdict of every listed file; writes the result log, verdict table and quarantine."""
+def native_verdicts(spark: SparkSession, base: str) -> DataFrame:
+    """Per non-empty file-list line: the original's hash, output checks, validity, rules, PSNR and verdict.
+
+    A pure plan (nothing written): the shared core of :func:`native_migration_qa` and the roll-ups.
+    """
     loc = located(spark, base)
     latest = latest_reports(spark, base).select("hash", "report_id", "xml")
     checked = rules.failures(latest)
@@ -63,11 +66,16 @@ def native_migration_qa(spark: SparkSession, base: str, out_dir: str | None = No
     psnr_v = F.when(checked_row, F.col("psnr"))
     ssim_ok = F.when(F.coalesce("has_ssim", F.lit(False)), fidelity.above(F.col("ssim"), fidelity.SSIM_LIMIT)).otherwise(F.lit(True))
     verdict = checked_row & F.coalesce(valid, F.lit(False)) & F.coalesce(failures == 0, F.lit(False)) & fidelity.above(psnr_v, fidelity.PSNR_LIMIT) & ssim_ok
-    result = j.select(
+    return j.select(
         "line_id", "file", "hash", "output_ok", valid.alias("valid"), failures.alias("rule_failures"),
         psnr_v.alias("psnr"), F.coalesce(verdict, F.lit(False)).alias("verdict"),
         "output_exists", "output_length",
     )
+
+
+def native_migration_qa(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Verdict of every listed file; writes the result log, verdict table and quarantine."""
+    result = native_verdicts(spark, base)
     target = out_dir or scratch_dir(spark, "native_migration_qa")
     result.write.mode("overwrite").parquet(f"{target}/verdicts")
     stored = spark.read.parquet(f"{target}/verdicts")
@@ -77,6 +85,27 @@ def native_migration_qa(spark: SparkSession, base: str, out_dir: str | None = No
     return stored.drop("output_exists", "output_length")
 
 
+def list_qa_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per file list: how many of its lines were checked, found, migrated plausibly and passed.
+
+    Shows which batch of a migration is failing and at which step.  One partial aggregate per list over
+    the native job's per-line verdicts; ``pass_rate`` is passed lines over non-empty lines.
+    """
+    lists = load(spark, base, "input_lists").select("line_id", "list_name")
+    v = native_verdicts(spark, base).join(lists, "line_id")
+    agg = v.groupBy("list_name").agg(
+        F.count("*").alias("lines"),
+        F.count("file").alias("with_file"),
+        F.count("hash").alias("with_payload"),
+        F.count(F.when(F.col("output_exists"), 1)).alias("outputs"),
+        F.count(F.when(F.col("output_ok"), 1)).alias("outputs_plausible"),
+        F.count(F.when(F.col("valid"), 1)).alias("valid"),
+        F.count(F.when(F.col("rule_failures") == 0, 1)).alias("conforming"),
+        F.count(F.when(F.col("verdict"), 1)).alias("passed"),
+    )
+    return agg.withColumn("pass_rate", F.col("passed") / F.col("lines"))
+
+
 def result_log(located_rows: DataFrame) -> DataFrame:
     """Result line ``key TAB value`` per processed line and its rank in key order.
 

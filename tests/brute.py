@@ -1091,3 +1091,17 @@ def psnr_values_by_day(base):
         if h in first and v is not None and math.isfinite(v):
             days[first[h].astimezone(datetime.timezone.utc).date()].append(v)
     return {d: sorted(vs) for d, vs in days.items()}
+
+
+def list_qa_summary(base):
+    names = {r["line_id"]: r["list_name"] for r in table(base, "input_lists")}
+    by = defaultdict(lambda: [0] * 8)
+    for r in native_rows(base):
+        c = by[names[r["line_id"]]]
+        flags = [True, r["file"] is not None, r["hash"] is not None, r["output"] is not None, r["output_ok"],
+                 r["valid"] is True, r["rule_failures"] == 0, r["verdict"]]
+        for i, f in enumerate(flags):
+            c[i] += bool(f)
+    out = [(n, *c, c[7] / c[0]) for n, c in by.items()]
+    return frame(out, ["list_name", "lines", "with_file", "with_payload", "outputs", "outputs_plausible", "valid",
+                       "conforming", "passed", "pass_rate"])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import bisect
+from collections import defaultdict
 
 import pytest
 
@@ -41,6 +42,7 @@ CASES = [
     ("psnr_pairs", fidelity.psnr_pairs, brute.psnr_pairs, ["hash"]),
     ("native_migration_qa", native.native_migration_qa, brute.native_migration_qa, ["line_id"]),
     ("result_log_sorted", native.result_log_sorted, brute.result_log_sorted, ["line_id"]),
+    ("list_qa_summary", native.list_qa_summary, brute.list_qa_summary, ["list_name"]),
     ("stage_chain", chain.stage_chain, brute.stage_chain, ["hash", "stage_no"]),
     ("stage_fan_in", chain.stage_fan_in, brute.stage_fan_in, ["hash"]),
     ("stage_latency", chain.stage_latency, brute.stage_latency, ["hash", "stage_no"]),
@@ -89,3 +91,21 @@ def test_psnr_quantiles_within_rank_tolerance(spark, data_root, folder):
             assert lo < hi, f"{day} {col}={v} is not one of the values"
             exact = q * n
             assert lo - 0.01 * n - 1 <= exact <= hi + 0.01 * n + 1, (day, col, v, lo, hi, n)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_stage_latency_profile_within_rank_tolerance(spark, data_root, folder):
+    """Counts and maxima are exact; each percentile's rank is within 1% of n of the exact rank."""
+    base = f"{data_root}/{folder}"
+    want = defaultdict(list)
+    for r in brute.stage_latency(base).itertuples(index=False):
+        want[r.stage_no].append(r.seconds)
+    got = {r["stage_no"]: r for r in chain.stage_latency_profile(spark, base).collect()}
+    assert set(got) == set(want)
+    for stage_no, values in want.items():
+        values.sort()
+        row, n = got[stage_no], len(values)
+        assert row["n"] == n and row["max_seconds"] == values[-1]
+        for q, col in [(0.5, "p50"), (0.95, "p95")]:
+            lo, hi = bisect.bisect_left(values, row[col]), bisect.bisect_right(values, row[col])
+            assert lo < hi and lo - 0.01 * n - 1 <= q * n <= hi + 0.01 * n + 1, (stage_no, col, row[col], lo, hi, n)
