@@ -8,13 +8,14 @@ from pyspark.sql import Column, functions as F
 _JAVA_TRIM_CHARS = "".join(chr(c) for c in range(0x21))
 
 # A decimal Java double literal: optional sign, NaN, Infinity, or digits with optional point, exponent
-# and type suffix, with characters <= U+0020 allowed around it.
+# and type suffix, with characters <= U+0020 allowed around it.  Anchored with \A and \z: in Java's
+# regular expressions ``$`` also matches before a final line terminator.
 JAVA_DOUBLE_PATTERN = (
-    r"^[\x00-\x20]*[+-]?(NaN|Infinity|(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?[fFdD]?)[\x00-\x20]*$"
+    r"\A[\x00-\x20]*[+-]?(NaN|Infinity|(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?[fFdD]?)[\x00-\x20]*\z"
 )
 
-# A content hash: exactly 32 hexadecimal characters, nothing around them.
-HASH_PATTERN = r"^[0-9a-fA-F]{32}$"
+# A content hash: exactly 32 hexadecimal characters, nothing around them (not even a final newline).
+HASH_PATTERN = r"\A[0-9a-fA-F]{32}\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -29,7 +29,7 @@ def relativize_line(line: Column) -> Column:
     t = java_trim(line)
     opens = t.startswith(OPEN_TAG)
     path = F.regexp_extract(t, f"^{OPEN_TAG}(.*){CLOSE_TAG}", 1)
-    name = F.substring_index(F.regexp_replace(path, "/+$", ""), "/", -1)
+    name = F.substring_index(F.regexp_replace(path, r"/+\z", ""), "/", -1)
     return (
         F.when(opens & t.rlike(f"^{OPEN_TAG}.*{CLOSE_TAG}"), F.concat(F.lit(OPEN_TAG), name, F.lit(CLOSE_TAG)))
         .when(opens, t)

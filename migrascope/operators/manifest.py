@@ -20,7 +20,7 @@ def non_empty_lines(lines: DataFrame, line: str = "line") -> DataFrame:
 def tokens(line: Column) -> Column:
     """Tokens of one line: split on ``,``, trailing exactly-empty tokens dropped (as Java's split does),
     every token trimmed of characters <= U+0020."""
-    kept = F.regexp_replace(line, ",+$", "")
+    kept = F.regexp_replace(line, r",+\z", "")
     return F.when(kept == "", F.array().cast("array<string>")).otherwise(
         F.transform(F.split(kept, ",", -1), lambda t: java_trim(t))
     )
