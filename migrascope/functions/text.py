@@ -40,13 +40,17 @@ def basename(c: Column | str) -> Column:
     return F.substring_index(_col(c), "/", -1)
 
 
+# First two non-empty ``.``-separated pieces of a name, and whatever follows them.
+_KEY_PIECES = r"(?s)\A\.*([^.]+)\.+([^.]+).*\z"
+
+
 def key_name(c: Column | str) -> Column:
-    """Key-file name: first two non-empty ``.``-separated pieces joined by ``.``; fewer pieces keep the name."""
-    name = _col(c)
-    pieces = F.filter(F.split(name, r"\.", -1), lambda p: p != F.lit(""))
-    return F.when(F.size(pieces) < 2, name).otherwise(
-        F.concat(F.element_at(pieces, 1), F.lit("."), F.element_at(pieces, 2))
-    )
+    """Key-file name: first two non-empty ``.``-separated pieces joined by ``.``; fewer pieces keep the name.
+
+    One regular-expression replacement: a name with fewer than two pieces does not match and is returned
+    as it is.
+    """
+    return F.regexp_replace(_col(c), _KEY_PIECES, "$1.$2")
 
 
 def hash_is_valid(c: Column | str) -> Column:

@@ -85,13 +85,13 @@ def raster_psnr(rasters: DataFrame) -> DataFrame:
         F.zip_with(a, b, lambda x, y: (x.cast("double") - y.cast("double")) * (x.cast("double") - y.cast("double"))),
         F.lit(0.0), lambda acc, v: acc + v,
     )
-    mse = F.when(comparable, sq / n)
-    peak = F.col("o.max_value").cast("double")
-    psnr = F.when(mse == 0, F.lit(float("inf"))).otherwise(10 * F.log10(peak * peak / mse))
-    return pairs.select(
-        "hash",
-        F.when(comparable, n).cast("int").alias("n"),
-        mse.alias("mse"),
-        F.when(comparable, psnr).alias("psnr"),
+    # The squared error is computed in its own projection: the PSNR reads it twice, and an expression
+    # with lambdas is not shared between uses, so inlining it would walk the pixels three times.
+    errors = pairs.select(
+        "hash", F.col("o.max_value").cast("double").alias("_peak"),
+        F.when(comparable, n).cast("int").alias("n"), F.when(comparable, sq / n).alias("mse"),
         comparable.alias("comparable"),
     )
+    mse, peak = F.col("mse"), F.col("_peak")
+    psnr = F.when(mse == 0, F.lit(float("inf"))).otherwise(10 * F.log10(peak * peak / mse))
+    return errors.select("hash", "n", "mse", F.when(F.col("comparable"), psnr).alias("psnr"), "comparable")
