@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from migrascope.functions import basename, java_bool, java_trim
+from migrascope.functions import basename, java_trim
 
 
 def non_empty_lines(lines: DataFrame, line: str = "line") -> DataFrame:
@@ -37,8 +37,10 @@ def tag_columns(toks: Column) -> tuple[Column, Column, Column]:
     files = F.filter(toks, lambda t: ~(t.startswith("HASH:") | t.startswith("SUCCESS:")))
     last_hash = F.try_element_at(hashes, F.lit(-1))
     last_flag = F.try_element_at(flags, F.lit(-1))
-    hash_ = F.when(last_hash.isNotNull(), last_hash.substr(F.lit(6), F.length(last_hash)))
-    success = F.when(last_flag.isNotNull(), java_bool(last_flag.substr(F.lit(9), F.length(last_flag))))
+    # Each filtered array is referenced once: null propagates through substr and the comparison, so a
+    # line without the tag gives null, and otherwise the flag is true only for 'true' in any case.
+    hash_ = F.substr(last_hash, F.lit(6))
+    success = F.lower(F.substr(last_flag, F.lit(9))) == F.lit("true")
     return files, success, hash_
 
 
