@@ -112,6 +112,29 @@ def late_arrivals(spark: SparkSession, base: str, late_after_seconds: int = 3600
     return cand.select("msg_id", "queue", "stage", "delay_seconds", wins.alias("wins"), overturned.alias("overturned"))
 
 
+def arrival_lag_daily(spark: SparkSession, base: str, late_after_seconds: int = 3600,
+                      accuracy: int = 10_000) -> DataFrame:
+    """Per UTC day of sending: messages, how many arrived late, and how long arrival took.
+
+    Shows broker trouble (a day whose messages piled up) before it turns into reports that missed a
+    status.  Delays are ``arrived_at - sent_at`` in seconds over distinct messages; ``late`` counts
+    delays over ``late_after_seconds``.  ``p50``/``p95`` are approximate (rank error at most
+    ``1 / accuracy``); counts and the maximum are exact.  One partial aggregate per day.
+    """
+    m = status.distinct_messages(load(spark, base, "status_messages").select("msg_id", "sent_at", "arrived_at"))
+    delay = (F.unix_micros("arrived_at") - F.unix_micros("sent_at")) / F.lit(1_000_000.0)
+    d = m.select(utc_day(F.col("sent_at")).alias("day"), delay.alias("delay"))
+    q = F.percentile_approx("delay", [0.5, 0.95], accuracy)
+    return d.groupBy("day").agg(
+        F.count("*").alias("messages"),
+        F.count(F.when(F.col("delay") > late_after_seconds, 1)).alias("late"),
+        q.alias("q"), F.max("delay").alias("max_delay"),
+    ).select(
+        "day", "messages", "late", (F.col("late") / F.col("messages")).alias("late_share"),
+        F.col("q")[0].alias("p50_delay"), F.col("q")[1].alias("p95_delay"), "max_delay",
+    )
+
+
 # Reference SQL (DuckDB dialect, tables registered as views under their names) stating what the jobs
 # above return; the test suite compares each job with its statement.
 
