@@ -158,8 +158,11 @@ def maintain_verdicts(spark: SparkSession, source: str, target: str | None = Non
     q1 = first.start()
     if available_now:
         q1.awaitTermination()
+    # A replayed upstream batch rewrites its change files; the files it removed may already be listed here.
+    # Skipping them is safe: the rewritten files hold the same rows and arrive as new files.
     folded = (
-        spark.readStream.schema(CHANGE_SCHEMA).option("recursiveFileLookup", "true").parquet(changes)
+        spark.readStream.schema(CHANGE_SCHEMA).option("recursiveFileLookup", "true")
+        .option("ignoreMissingFiles", "true").parquet(changes)
         .groupBy("queue")
         .applyInPandasWithState(fold_queue, VERDICT_SCHEMA, QUEUE_STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
     )
