@@ -89,14 +89,6 @@ def stage_state(stream: DataFrame) -> DataFrame:
     )
 
 
-def verdict_rows(stage_rows: DataFrame) -> DataFrame:
-    """Per queue from its latest stage rows: stage count, sorted failed stages and the verdict."""
-    return stage_rows.groupBy("queue").agg(
-        F.count_distinct("stage").cast("int").alias("stages"),
-        F.sort_array(F.collect_list(F.when(~F.col("flag"), F.col("stage")))).alias("failed"),
-    ).withColumn("verdict", F.size("failed") == 0)
-
-
 CHANGE_SCHEMA = "queue string, stage string, seq bigint, msg_id bigint, flag boolean"
 VERDICT_SCHEMA = "queue string, stages int, failed array<string>, verdict boolean"
 QUEUE_STATE_SCHEMA = "latest string"
