@@ -1,5 +1,6 @@
-"""Restartable Structured Streaming jobs over the status queues."""
+"""Restartable Structured Streaming jobs over the status queues, and publishing to them."""
 
+from migrascope.streaming.publish import publish_events, stage_messages
 from migrascope.streaming.status_stream import (
     current_verdicts,
     ingest_events,
@@ -8,4 +9,12 @@ from migrascope.streaming.status_stream import (
     stream_status,
 )
 
-__all__ = ["current_verdicts", "ingest_events", "maintain_verdicts", "status_stream_verdict", "stream_status"]
+__all__ = [
+    "current_verdicts",
+    "ingest_events",
+    "maintain_verdicts",
+    "publish_events",
+    "stage_messages",
+    "status_stream_verdict",
+    "stream_status",
+]

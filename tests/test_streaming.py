@@ -84,3 +84,28 @@ def test_event_stream_with_a_redelivery_horizon(spark, data_root, scratch):
     query.awaitTermination()
     got = spark_rows(spark.read.parquet(events).select(*status_stream.EVENT_COLUMNS))
     assert_same(got, brute.stream_status(base), ["msg_id"])
+
+
+def test_published_stage_results_drive_the_verdict_stream(spark, scratch):
+    from migrascope.streaming.publish import publish_events
+
+    # Made up for the test: stage results of three items, one published twice with a changed outcome.
+    first = spark.createDataFrame(
+        [("h1", "migrate", True, ["/t/k-h1.dir/a.jp2"]), ("h1", "validate", True, []),
+         ("h2", "migrate", True, ["/t/k-h2.dir/b.jp2", "/t/k-h2.dir/b.log"]), ("h2", "validate", False, None),
+         ("h3", "migrate", False, [])],
+        "hash string, stage string, success boolean, stored array<string>",
+    )
+    queue = os.path.join(scratch, "queue")
+    publish_events(first, queue)
+    state = os.path.join(scratch, "state")
+    status_stream.maintain_verdicts(spark, queue, state)
+    rerun = spark.createDataFrame([("h3", "migrate", True, ["/t/k-h3.dir/c.jp2"])],
+                                  "hash string, stage string, success boolean, stored array<string>")
+    publish_events(rerun, queue)
+    status_stream.maintain_verdicts(spark, queue, state)
+    got = {r["queue"]: (r["stages"], list(r["failed"]), r["verdict"])
+           for r in status_stream.current_verdicts(spark, state).collect()}
+    assert got == {"h1": (2, [], True), "h2": (2, ["validate"], False), "h3": (1, [], True)}
+    files = spark.read.parquet(queue).where("message like 'FILE:%'").count()
+    assert files == 4
