@@ -1,5 +1,5 @@
 """Readers for the input tables and raw file lists."""
 
-from migrascope.sources.tables import load, read_file_list_text, scratch_dir, checkpoint_root
+from migrascope.sources.tables import checkpoint_root, load, read_file_list_text, read_payloads, scratch_dir
 
-__all__ = ["load", "read_file_list_text", "scratch_dir", "checkpoint_root"]
+__all__ = ["checkpoint_root", "load", "read_file_list_text", "read_payloads", "scratch_dir"]

@@ -37,6 +37,23 @@ def read_file_list_text(spark: SparkSession, path: str) -> DataFrame:
     ).where(F.col("line") != "")
 
 
+def read_payloads(spark: SparkSession, root: str, pattern: str | None = None) -> DataFrame:
+    """Files below ``root`` as a payload table ``(path, modification_time, length, content)``.
+
+    Spark's ``binaryFile`` source lists the folder tree on the executors' file system (any Hadoop URI)
+    and reads each file whole; ``pattern`` (a glob such as ``*.tif``) narrows the files by name.  Jobs
+    select only the columns they need, so listings that never touch ``content`` do not read the bytes.
+    Spark's file sources skip zero-length files, so an empty file is absent here: a job that must tell
+    an empty output from a missing one needs the storage listing itself.
+    """
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    if pattern:
+        reader = reader.option("pathGlobFilter", pattern)
+    return reader.load(root).select(
+        "path", F.col("modificationTime").alias("modification_time"), "length", "content"
+    )
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and written tables.
 
