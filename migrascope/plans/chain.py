@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from migrascope.operators import catalog, fidelity, manifest, rules, status
+from migrascope.plans import bundles
 from migrascope.plans import status as status_plans
 from migrascope.plans.files import parsed_lines_sql
 from migrascope.plans.validation import latest_reports
@@ -91,8 +92,9 @@ def stage_latency_profile(spark: SparkSession, base: str, accuracy: int = 10_000
 def workflow_report(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Report stage per hash: latest stage statuses, latest validity and SSIM into one verdict.
 
-    Writes the report document per hash and, for reported hashes, retires their catalogue rows into a
-    rewritten catalogue table.
+    Writes the report document per hash, then a bundle per reported hash with stored files (marker from
+    this verdict, the report as ``report.xml``), and only then retires the reported hashes' catalogue rows
+    into a rewritten catalogue table.
     """
     latest = status_plans.latest_status(spark, base).select("queue", "stage", "flag").cache()
     queues = load(spark, base, "status_messages").select(F.col("queue")).distinct()
@@ -112,9 +114,13 @@ def workflow_report(spark: SparkSession, base: str, out_dir: str | None = None)
     target = out_dir or scratch_dir(spark, "workflow_report")
     docs = status.render_reports(latest, report.select(F.col("hash").alias("queue"), "verdict"))
     docs.write.mode("overwrite").parquet(f"{target}/reports")
+    written = spark.read.parquet(f"{target}/reports").select(F.col("queue").alias("hash"), "xml")
+    # Bundle every reported hash that has stored files, marked by this verdict, before retiring its files.
+    marks = report.select("hash", F.when(F.col("verdict"), "SUCCESS").otherwise("FAILURE").alias("marker"))
+    reported_files = bundles.catalogue(spark, base).join(written.select("hash"), "hash", "left_semi")
+    bundles.write_bundles(spark, base, reported_files, marks, f"{target}/bundles", reports=written)
     art = load(spark, base, "artifacts")
-    reported = spark.read.parquet(f"{target}/reports").select(F.col("queue").alias("hash"))
-    art.join(reported, "hash", "left_anti").write.mode("overwrite").parquet(f"{target}/catalogue")
+    art.join(written.select("hash"), "hash", "left_anti").write.mode("overwrite").parquet(f"{target}/catalogue")
     return report
 
 
