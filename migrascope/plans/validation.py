@@ -61,11 +61,15 @@ def profile_conform(spark: SparkSession, base: str) -> DataFrame:
 def malformed_report_quarantine(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Reports whose XML is null, empty or malformed, with the reason.
 
-    Writes the quarantined reports and the readable ones to two separate tables; the readable table is
-    what later rule checks read.
+    The reports are checked once and written in one pass into two separate tables, the folders
+    ``reports/state=quarantine`` and ``reports/state=readable``; the readable table is what later rule
+    checks read.
     """
     r = rules.with_xml_state(reports(spark, base))
     target = out_dir or scratch_dir(spark, "report_quarantine")
-    r.where(F.col("xml_reason").isNotNull()).drop("xml_ok").write.mode("overwrite").parquet(f"{target}/quarantine")
-    r.where(F.col("xml_reason").isNull()).drop("xml_ok", "xml_reason").write.mode("overwrite").parquet(f"{target}/readable")
-    return spark.read.parquet(f"{target}/quarantine").select("report_id", "hash", F.col("xml_reason").alias("reason"))
+    state = F.when(F.col("xml_reason").isNotNull(), "quarantine").otherwise("readable")
+    checked = r.drop("xml_ok").withColumn("state", state)
+    checked.write.mode("overwrite").partitionBy("state").parquet(f"{target}/reports")
+    # Read back with the known schema, so a state without rows (no folder) reads as empty.
+    quarantined = spark.read.schema(checked.schema).parquet(f"{target}/reports").where(F.col("state") == "quarantine")
+    return quarantined.select("report_id", "hash", F.col("xml_reason").alias("reason"))
