@@ -8,6 +8,7 @@ from migrascope.operators import catalog, fidelity, manifest, rules, status
 from migrascope.plans import bundles
 from migrascope.plans import status as status_plans
 from migrascope.plans.files import parsed_lines_sql
+from migrascope.plans.native import native_verdicts
 from migrascope.plans.validation import latest_reports
 from migrascope.sources import load, scratch_dir
 from migrascope.sources.tables import write_by_hash_prefix
@@ -89,14 +90,9 @@ def stage_latency_profile(spark: SparkSession, base: str, accuracy: int = 10_000
     ).select("stage_no", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"), "max_seconds")
 
 
-def workflow_report(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
-    """Report stage per hash: latest stage statuses, latest validity and SSIM into one verdict.
-
-    Writes the report document per hash, then a bundle per reported hash with stored files (marker from
-    this verdict, the report as ``report.xml``), and only then retires the reported hashes' catalogue rows
-    into a rewritten catalogue table.
-    """
-    latest = status_plans.latest_status(spark, base).select("queue", "stage", "flag").cache()
+def workflow_verdicts(spark: SparkSession, base: str, latest: DataFrame | None = None) -> DataFrame:
+    """Report-stage verdict per hash (a pure plan): latest stage statuses, latest validity and SSIM."""
+    latest = latest if latest is not None else status_plans.latest_status(spark, base).select("queue", "stage", "flag")
     queues = load(spark, base, "status_messages").select(F.col("queue")).distinct()
     st = latest.groupBy("queue").agg(F.bool_and("flag").alias("_ok"), F.count("*").alias("_n"))
     valid = rules.valid_flag(latest_reports(spark, base).select("hash", "report_id", "xml")).select(
@@ -107,10 +103,21 @@ def workflow_report(spark: SparkSession, base: str, out_dir: str | None = None)
     out = queues.join(st, "queue", "left").join(valid, "queue", "left").join(ssim, "queue", "left")
     statuses_ok = F.coalesce("_ok", F.lit(True))
     verdict = statuses_ok & F.coalesce(F.col("valid"), F.lit(True)) & F.coalesce(F.col("ssim") > 0.9, F.lit(True)) & F.coalesce(~F.isnan("ssim"), F.lit(True))
-    report = out.select(
+    return out.select(
         F.col("queue").alias("hash"), F.coalesce("_n", F.lit(0)).cast("int").alias("stages"),
         statuses_ok.alias("statuses_ok"), "valid", "ssim", verdict.alias("verdict"),
-    ).cache()
+    )
+
+
+def workflow_report(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Report stage per hash: latest stage statuses, latest validity and SSIM into one verdict.
+
+    Writes the report document per hash, then a bundle per reported hash with stored files (marker from
+    this verdict, the report as ``report.xml``), and only then retires the reported hashes' catalogue rows
+    into a rewritten catalogue table.
+    """
+    latest = status_plans.latest_status(spark, base).select("queue", "stage", "flag").cache()
+    report = workflow_verdicts(spark, base, latest).cache()
     target = out_dir or scratch_dir(spark, "workflow_report")
     docs = status.render_reports(latest, report.select(F.col("hash").alias("queue"), "verdict"))
     docs.write.mode("overwrite").parquet(f"{target}/reports")
@@ -124,6 +131,32 @@ def workflow_report(spark: SparkSession, base: str, out_dir: str | None = None)
     return report
 
 
+def verdict_reconcile(spark: SparkSession, base: str) -> DataFrame:
+    """Per hash: the native per-file verdict against the report stage's verdict, and whether they agree.
+
+    The two pipelines check different things (output plausibility, encode rules and PSNR in the native
+    job; stage statuses and SSIM in the report stage), so disagreements point at checks one of them
+    lacks.  ``native_lines`` counts listed lines whose original has this hash; ``native_verdict`` holds
+    when every such line passed.  ``outcome`` is ``agree``, ``disagree``, ``native_only`` or
+    ``report_only``.  Both sides are per-hash aggregates joined on the hash.
+    """
+    native = native_verdicts(spark, base).where(F.col("hash").isNotNull()).groupBy("hash").agg(
+        F.count("*").alias("native_lines"), F.bool_and("verdict").alias("native_verdict")
+    )
+    report = workflow_verdicts(spark, base).select("hash", F.col("verdict").alias("report_verdict"))
+    j = native.join(report, "hash", "full_outer")
+    outcome = (
+        F.when(F.col("report_verdict").isNull(), "native_only")
+        .when(F.col("native_verdict").isNull(), "report_only")
+        .when(F.col("native_verdict") == F.col("report_verdict"), "agree")
+        .otherwise("disagree")
+    )
+    return j.select(
+        "hash", F.coalesce("native_lines", F.lit(0)).cast("long").alias("native_lines"), "native_verdict",
+        "report_verdict", outcome.alias("outcome"),
+    )
+
+
 # Reference SQL (DuckDB dialect, tables registered as views under their names) stating what the jobs
 # above return; the test suite compares each job with its statement.
 

@@ -1105,3 +1105,19 @@ def list_qa_summary(base):
     out = [(n, *c, c[7] / c[0]) for n, c in by.items()]
     return frame(out, ["list_name", "lines", "with_file", "with_payload", "outputs", "outputs_plausible", "valid",
                        "conforming", "passed", "pass_rate"])
+
+
+def verdict_reconcile(base):
+    native = defaultdict(list)
+    for r in native_rows(base):
+        if r["hash"] is not None:
+            native[r["hash"]].append(r["verdict"])
+    report = {r[0]: r[5] for r in workflow_report(base).itertuples(index=False)}
+    out = []
+    for h in set(native) | set(report):
+        nv = all(native[h]) if h in native else None
+        rv = report.get(h)
+        outcome = ("native_only" if rv is None else "report_only" if nv is None
+                   else "agree" if nv == rv else "disagree")
+        out.append((h, len(native.get(h, [])), nv, rv, outcome))
+    return frame(out, ["hash", "native_lines", "native_verdict", "report_verdict", "outcome"])

@@ -44,6 +44,7 @@ CASES = [
     ("native_migration_qa", native.native_migration_qa, brute.native_migration_qa, ["line_id"]),
     ("result_log_sorted", native.result_log_sorted, brute.result_log_sorted, ["line_id"]),
     ("list_qa_summary", native.list_qa_summary, brute.list_qa_summary, ["list_name"]),
+    ("verdict_reconcile", chain.verdict_reconcile, brute.verdict_reconcile, ["hash"]),
     ("stage_chain", chain.stage_chain, brute.stage_chain, ["hash", "stage_no"]),
     ("stage_fan_in", chain.stage_fan_in, brute.stage_fan_in, ["hash"]),
     ("stage_latency", chain.stage_latency, brute.stage_latency, ["hash", "stage_no"]),
