@@ -184,26 +184,25 @@ where a.stage_no > 1
 """
 
 STAGE_FAN_IN_SQL = _STAGE_LINES + """,
-names(no, name) as (
-  values (1, 'migrate'), (2, 'extract_original'), (3, 'extract_derived'), (4, 'compare_features'), (5, 'validate')
-),
-hashes as (select distinct hash from p),
-done as (select distinct hash, stage_no from p where stage_no between 1 and 5),
-missing as (
-  select h.hash, coalesce(list_sort(list(n.name) filter (where d.hash is null)), []::varchar[]) as missing
-  from hashes h cross join names n left join done d on d.hash = h.hash and d.stage_no = n.no
-  group by h.hash
-),
 outs as (
   select hash, count(distinct f)::bigint as outputs
   from (select hash, unnest(files) as f from p where stage_no between 1 and 5) where f <> '' group by hash
 ),
 per as (
-  select hash, count(distinct stage_no) filter (where stage_no between 1 and 5)::int as stages_done,
+  select hash, list(distinct stage_no) filter (where stage_no between 1 and 5) as done,
          bool_or(stage_no = 6) as report_written
   from p group by hash
+),
+m as (
+  select hash, report_written, coalesce(done, []) as done,
+         list_sort(list_transform(
+           list_filter([{'no': 1, 'name': 'migrate'}, {'no': 2, 'name': 'extract_original'},
+                        {'no': 3, 'name': 'extract_derived'}, {'no': 4, 'name': 'compare_features'},
+                        {'no': 5, 'name': 'validate'}], lambda s: not list_contains(coalesce(done, []), s.no)),
+           lambda s: s.name)) as missing
+  from per
 )
-select per.hash, stages_done, m.missing, len(m.missing) = 0 as ready, report_written,
+select m.hash, len(done)::int as stages_done, missing, len(missing) = 0 as ready, report_written,
        coalesce(o.outputs, 0)::bigint as outputs
-from per join missing m on m.hash = per.hash left join outs o on o.hash = per.hash
+from m left join outs o on o.hash = m.hash
 """
