@@ -139,8 +139,10 @@ def maintain_verdicts(spark: SparkSession, source: str, target: str | None = Non
     def write_verdicts(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{base}/verdicts/batch_id={batch_id}")
 
-    # The change folder must exist before the second stream lists it.
+    # The change folder must exist before the second stream lists it, and the verdict table before it is
+    # read, even when no status message has arrived yet.
     spark.createDataFrame([], CHANGE_SCHEMA).write.mode("append").parquet(f"{changes}/batch_id=-1")
+    spark.createDataFrame([], VERDICT_SCHEMA).write.mode("append").parquet(f"{base}/verdicts/batch_id=-1")
 
     first = (
         stage_state(read_stream(spark, source, max_files_per_trigger)).writeStream.outputMode("update")
@@ -171,7 +173,7 @@ def maintain_verdicts(spark: SparkSession, source: str, target: str | None = Non
 
 def current_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Latest verdict per queue over every committed micro-batch of :func:`maintain_verdicts`."""
-    v = spark.read.parquet(f"{folder}/verdicts")
+    v = spark.read.schema(VERDICT_SCHEMA + ", batch_id int").parquet(f"{folder}/verdicts")
     return v.groupBy("queue").agg(F.max(F.struct("batch_id", "stages", "failed", "verdict")).alias("w")).select(
         "queue", F.col("w.stages").alias("stages"), F.col("w.failed").alias("failed"), F.col("w.verdict").alias("verdict")
     )

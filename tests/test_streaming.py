@@ -109,3 +109,19 @@ def test_published_stage_results_drive_the_verdict_stream(spark, scratch):
     assert got == {"h1": (2, [], True), "h2": (2, ["validate"], False), "h3": (1, [], True)}
     files = spark.read.parquet(queue).where("message like 'FILE:%'").count()
     assert files == 4
+
+
+def test_verdicts_of_a_queue_without_status_messages(spark, scratch):
+    from migrascope.streaming.publish import publish_events
+
+    # Made up for the test: a queue holding only a stored-file message of one item.
+    rows = spark.createDataFrame([("h1", "migrate", True, ["/t/k-h1.dir/a.jp2"])],
+                                 "hash string, stage string, success boolean, stored array<string>")
+    queue = os.path.join(scratch, "queue")
+    publish_events(rows, queue)
+    only_files = spark.read.parquet(queue).where("message like 'FILE:%'")
+    files_queue = os.path.join(scratch, "files-queue")
+    only_files.write.parquet(files_queue)
+    state = os.path.join(scratch, "state")
+    status_stream.maintain_verdicts(spark, files_queue, state)
+    assert status_stream.current_verdicts(spark, state).count() == 0
