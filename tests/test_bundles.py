@@ -99,3 +99,17 @@ def test_report_stage_bundles_reported_hashes_before_retiring(spark, data_root,
             assert "manifest-md5.txt" in names
     left = {r["hash"] for r in spark.read.parquet(os.path.join(target, "catalogue")).select("hash").collect()}
     assert left == stored - set(verdicts)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_retire_records_how_many_rows_it_removed(spark, data_root, folder, scratch):
+    from migrascope.plans import catalogue
+
+    base = f"{data_root}/{folder}"
+    target = os.path.join(scratch, "retire")
+    kept = catalogue.artifact_retire(spark, base, target).count()
+    rows = brute.table(base, "artifacts")
+    reported = {r["hash"] for r in rows if r["name"].endswith(".report.xml")}
+    assert kept == sum(r["hash"] not in reported for r in rows)
+    [recorded] = spark.read.json(os.path.join(target, "retired_count")).collect()
+    assert recorded["retired"] == len(rows) - kept > 0
