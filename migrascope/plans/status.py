@@ -65,15 +65,16 @@ def stage_failure_summary(spark: SparkSession, base: str) -> DataFrame:
 def queue_hotspots(spark: SparkSession, base: str, top: int = 20) -> DataFrame:
     """The ``top`` queues by distinct messages, their share of all traffic and counts by kind.
 
-    Counting is one partial aggregate per queue; only the per-queue counts reach the final ranking.
+    Counting is one partial aggregate per queue; the total is the sum of those counts (so the messages
+    are read and de-duplicated once), and only the per-queue counts reach the final top-k ranking.
     """
     parsed = parsed_messages(spark, base)
     per_queue = parsed.groupBy("queue").agg(
         F.count("*").alias("messages"),
         F.count(F.when(F.col("kind") == "file", 1)).alias("file_msgs"),
         F.count(F.when(F.col("kind") == "status", 1)).alias("status_msgs"),
-    )
-    total = parsed.count()
+    ).cache()
+    total = per_queue.agg(F.sum("messages")).first()[0]
     ranked = per_queue.orderBy(F.col("messages").desc(), F.col("queue").asc()).limit(top)
     # The window runs over the ``top`` ranked rows only.
     w = Window.orderBy(F.col("messages").desc(), F.col("queue").asc())
