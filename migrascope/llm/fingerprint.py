@@ -12,7 +12,6 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
@@ -86,16 +85,18 @@ def add_fingerprints(
     return rows.mapInArrow(run, schema)
 
 
-def _likeness(a: pd.Series, b: pd.Series) -> pd.Series:
-    def one(x: str, y: str) -> float:
+def likeness_column(a: pa.Array, b: pa.Array) -> pa.Array:
+    """Estimated Jaccard likeness of fingerprints row by row; see :func:`likeness`."""
+
+    def one(x: str | None, y: str | None) -> float:
         if not x or not y:
-            return float(x == y)
+            return float(not x and not y)
         same = np.mean(np.frombuffer(x.encode(), np.uint8) == np.frombuffer(y.encode(), np.uint8))
         return float(max(0.0, (same - 1 / 16) / (1 - 1 / 16)))
 
-    return pd.Series([one(x, y) for x, y in zip(a.fillna(""), b.fillna(""))], dtype=float)
+    return pa.array([one(x, y) for x, y in zip(a.to_pylist(), b.to_pylist())], pa.float64())
 
 
 def likeness(a: Column, b: Column) -> Column:
     """Estimated Jaccard likeness of two fingerprints, 0 to 1; two empty ones are alike, one empty is not."""
-    return F.pandas_udf(_likeness, DoubleType())(a, b)
+    return F.arrow_udf(likeness_column, DoubleType())(a, b)
