@@ -14,6 +14,7 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
+_PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -55,22 +56,30 @@ def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
     return mix((total[ends] - total[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
 
 
+def token_ranges(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray | None = None):
+    """Tokens of each text: lower-cased bytes, start and end of every token, and the token count before each row.
+
+    A token is a run of bytes that are not in the table ``breaks``: by default those of ASCII letters and
+    digits and of all other characters beyond ASCII.  Tokens never reach across rows.
+    """
+    inside = np.zeros(len(data) + 1, bool)
+    inside[:-1] = ~(_PUNCTUATION if breaks is None else breaks)[data]
+    begins, closes = inside[:-1].copy(), inside[:-1] & ~inside[1:]
+    begins[1:] &= ~inside[:-2]
+    held = offsets[:-1] < offsets[1:]
+    first, last = offsets[:-1][held], offsets[1:][held] - 1
+    begins[first], closes[last] = inside[first], inside[last]
+    starts, ends = np.flatnonzero(begins), np.flatnonzero(closes) + 1
+    return _LOWER[data], starts, ends, np.searchsorted(starts, offsets)
+
+
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words of each text and the word count before each row, plus the total.
 
     A word is a run of bytes other than ASCII white space; A-Z count as a-z.
     """
-    inside = np.zeros(len(data) + 1, bool)
-    inside[:-1] = ~_SPACE[data]
-    begins = inside[:-1].copy()
-    begins[1:] &= ~inside[:-2]
-    first = offsets[:-1][offsets[:-1] < offsets[1:]]
-    begins[first] = inside[first]
-    starts = np.flatnonzero(begins)
-    closes = inside[:-1] & ~inside[1:]
-    closes[offsets[1:][offsets[1:] > offsets[:-1]] - 1] = inside[offsets[1:][offsets[1:] > offsets[:-1]] - 1]
-    ends = np.flatnonzero(closes) + 1
-    return range_hashes(_LOWER[data], starts, ends), np.searchsorted(starts, offsets)
+    values, starts, ends, bounds = token_ranges(data, offsets, _SPACE)
+    return range_hashes(values, starts, ends), bounds
 
 
 def shingle_hashes(words: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
