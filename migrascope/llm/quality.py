@@ -23,8 +23,6 @@ from migrascope.sources.tables import load
 
 #: Labelled rows that the model is fitted on, at most: those with the smallest hash of their id.
 FIT_ROWS = 8_000
-#: Bytes of one text that dictionary training and calibration see, so that their sample stays bounded.
-FIT_BYTES = 16 << 10
 DICTIONARY_BYTES = 64 << 10
 BLOCK_BYTES = 256
 #: Score from which a document counts as good.
@@ -67,7 +65,7 @@ class CompressionClassifier:
 
 def _dictionary(texts: list[str]) -> bytes:
     """Dictionary of some texts: trained where they suffice for it, else their own first bytes."""
-    samples = [t.encode()[i : i + 1024] for t in texts for i in range(0, len(t.encode()), 1024)]
+    samples = [data[i : i + 1024] for data in map(str.encode, texts) for i in range(0, len(data), 1024)]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
     except zstandard.ZstdError:
@@ -88,14 +86,15 @@ def _calibrate(differences: np.ndarray, labels: np.ndarray) -> tuple[float, floa
 def learn_quality(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> CompressionClassifier:
     """Fit a classifier on rows of (text, label): label 1 is good text, 0 is bad, null is left out.
 
-    At most ``fit_rows`` rows are used: three of four for the dictionaries, the others to calibrate.  Without
-    texts of both labels every text gets the share of good ones as its score.
+    At most ``fit_rows`` rows are used: of either label three of four for the dictionaries, the others to
+    calibrate.  Without texts of both labels every text gets the share of good ones as its score.
     """
-    seen = F.substring("text", 1, FIT_BYTES)
-    rows = labelled.where("label is not null").select(seen.alias("text"), "label").limit(fit_rows).toLocalIterator()
+    rows = labelled.where("label is not null").select("text", "label").limit(fit_rows).toLocalIterator()
     texts: dict[tuple[int, int], list[str]] = {(part, label): [] for part in (0, 1) for label in (0, 1)}
-    for i, row in enumerate(rows):
-        texts[int(i % 4 == 3), int(row.label)].append(row.text or "")
+    for row in rows:
+        label = int(row.label)
+        calibrates = len(texts[0, label]) > 3 * len(texts[1, label])
+        texts[int(calibrates), label].append(row.text or "")
     bad, good = (_dictionary(texts[0, label]) for label in (0, 1))
     model = CompressionClassifier(bad, good)
     pairs = [(model.difference(t), label) for label in (0, 1) for t in texts[1, label]]
