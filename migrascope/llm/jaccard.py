@@ -28,8 +28,11 @@ PERCENT = 80
 #: Minimum hashes in a band, and how rarely linked documents may miss each other in all bands.
 BAND_HASHES = 5
 MISS = 1e-10
-#: Pivots of a region, about; a region of so few documents is compared in full.
+#: Pivots of a region, about, four times as many at each of the next two levels; a region of so few documents
+#: is compared in full.
 PIVOTS = 64
+#: Cells to which a document is copied, on average, before a region is no longer divided.
+MOST_COPIES = 4
 #: Bytes of shingle sets that one group of rows holds.
 BLOCK_BYTES = 16 << 20
 
@@ -143,14 +146,15 @@ def _region_links(cells: DataFrame, percent: int, root: str) -> DataFrame:
             F.sum(F.col("open").cast("long")).alias("waiting"),
             F.ceil(F.sum(F.octet_length("shingles")) / BLOCK_BYTES).cast("int").alias("blocks"),
         )
-        chance = F.pmod(F.xxhash64("id", F.lit(level)), F.lit(1 << 32)) * F.col("waiting") < float(PIVOTS << 32)
-        rows = cells.join(sizes, "cell").withColumn("chosen", F.col("open") & ((F.col("waiting") <= PIVOTS) | chance))
+        pivots = PIVOTS * 4 ** min(level, 2)
+        chance = F.pmod(F.xxhash64("id", F.lit(level)), F.lit(1 << 32)) * F.col("waiting") < float(pivots << 32)
+        rows = cells.join(sizes, "cell").withColumn("chosen", F.col("open") & ((F.col("waiting") <= pivots) | chance))
         block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
         members = rows.select("cell", block.alias("block"), F.lit(False).alias("pivot"), "id", "shingles")
-        pivots = rows.where("chosen").select(
+        chosen = rows.where("chosen").select(
             "cell", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.lit(True).alias("pivot"), "id", "shingles"
         )
-        measured = members.union(pivots).groupBy("cell", "block").applyInArrow(
+        measured = members.union(chosen).groupBy("cell", "block").applyInArrow(
             _measure(percent), "cell long, id long, own long, near array<long>, links array<long>"
         )
         measured.write.parquet(f"{at}/measured")
@@ -158,7 +162,7 @@ def _region_links(cells: DataFrame, percent: int, root: str) -> DataFrame:
         links = measured.select(F.col("id").alias("a"), F.explode("links").alias("b")).where("a <> b").distinct()
         found = links if found is None else found.union(links)
 
-        large = sizes.where(F.col("waiting") > PIVOTS).select("cell")
+        large = sizes.where(F.col("waiting") > pivots).select("cell")
         if large.isEmpty():
             return found
         # In a large cell, whoever was no pivot and is not in the cell's largest group stays open.
@@ -171,9 +175,12 @@ def _region_links(cells: DataFrame, percent: int, root: str) -> DataFrame:
         counts = state.groupBy("cell", "group").count()
         largest = counts.groupBy("cell").agg(F.max_by("group", F.struct("count", "group")).alias("largest"))
         state = state.join(largest, "cell").withColumn("open", ~F.col("chosen") & F.col("open") & (F.col("group") != F.col("largest")))
-        target = F.when(F.col("open"), F.col("near")).otherwise(F.array("own"))
-        spread = state.select(F.explode(target).alias("pivot"), "cell", "id", "shingles", "open")
-        spread = spread.select(F.xxhash64("cell", "pivot").alias("cell"), "id", "shingles", "open")
+        # Where the open documents lie near most pivots, cells would only be copies: the region stays whole.
+        copies = state.where("open").groupBy("cell").agg((F.avg(F.size("near")) > MOST_COPIES).alias("whole"))
+        target = F.when(F.col("whole"), F.array("cell")).when(F.col("open"), F.col("near")).otherwise(F.array("own"))
+        spread = state.join(copies, "cell").select(F.explode(target).alias("pivot"), "cell", "whole", "id", "shingles", "open")
+        split = F.when(F.col("whole"), F.col("cell")).otherwise(F.xxhash64("cell", "pivot"))
+        spread = spread.select(split.alias("cell"), "id", "shingles", "open")
         busy = spread.where("open").select("cell").distinct()
         cells, level = spread.join(busy, "cell", "left_semi"), level + 1
 
