@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from migrascope.functions import guarded_xpath, strip_doctype, xml_well_formed
 from migrascope.functions.xml import with_xpath_fields
-from migrascope.operators.dimensions import join_dimension
 
 
 @dataclass(frozen=True)
@@ -219,32 +218,27 @@ def report_settings(reports: DataFrame, xml: str = "xml") -> DataFrame:
 def profile_mismatches(settings: DataFrame, entries: DataFrame) -> DataFrame:
     """Per (report, profile): sorted failing profile keys and ``conforms``.
 
-    Report settings become ``(report_id, key, actual)`` rows and are joined to the profile entries on
-    ``key`` (an equi-join; the entry table is broadcast when its size check passes), then compared per key.
+    Each profile's entries are packed into one row and compared with a report's settings inside the row, so
+    reports are not shuffled and a profile without comparable keys keeps its row.
     """
     text_keys = _PROFILE_TEXT_KEYS
-    kv = F.array(*(
-        [F.struct(F.lit(k).alias("key"), F.col(k).alias("actual"), F.lit(None).cast("string").alias("other"))
-         for k in text_keys]
-        + [F.struct(F.lit("codeBlockSize").alias("key"), F.col("codeBlockWidth").alias("actual"),
-                    F.col("codeBlockHeight").alias("other")),
-           F.struct(F.lit("transformation").alias("key"),
-                    F.element_at(F.split(F.col("transformation"), " ", -1), -1).alias("actual"),
-                    F.lit(None).cast("string").alias("other")),
-           F.struct(F.lit("compressionRates").alias("key"), F.col("layers").alias("actual"),
-                    F.lit(None).cast("string").alias("other")),
-           F.struct(F.lit("precincts").alias("key"), F.col("precincts").alias("actual"),
-                    F.lit(None).cast("string").alias("other"))]
-    ))
-    long = settings.select("report_id", F.inline(kv))
-    joined = join_dimension(long, entries, "key")
-    key, actual, other, value = F.col("key"), F.col("actual"), F.col("other"), F.col("value")
-    ok = (
-        F.when(key == "codeBlockSize", (actual == value) & (other == value))
-        .when(key == "compressionRates",
-              F.coalesce(F.size(F.split(value, ",", -1)) == actual.try_cast("int"), F.lit(False)))
-        .otherwise(actual == value)
+    profiles = entries.groupBy("profile_id").agg(F.collect_list(F.struct("key", "value")).alias("entries"))
+
+    def fails(entry: Column) -> Column:
+        key, value = entry["key"], entry["value"]
+        levels = F.size(F.split(value, ",", -1)) == F.col("layers").try_cast("int")
+        ok = (
+            F.when(key == "codeBlockSize", (F.col("codeBlockWidth") == value) & (F.col("codeBlockHeight") == value))
+            .when(key == "transformation", F.element_at(F.split(F.col("transformation"), " ", -1), -1) == value)
+            .when(key == "compressionRates", levels)
+            .when(key == "precincts", F.col("precincts") == value)
+        )
+        for name in text_keys:
+            ok = ok.when(key == name, F.col(name) == value)
+        known = key.isin(*text_keys, "codeBlockSize", "transformation", "compressionRates", "precincts")
+        return known & ~F.coalesce(ok, F.lit(False))
+
+    failing = F.sort_array(F.transform(F.filter("entries", fails), lambda e: e["key"]))
+    return settings.crossJoin(profiles).select("report_id", "profile_id", failing.alias("mismatches")).withColumn(
+        "conforms", F.size("mismatches") == 0
     )
-    return joined.groupBy("report_id", "profile_id").agg(
-        F.sort_array(F.collect_list(F.when(~F.coalesce(ok, F.lit(False)), key))).alias("mismatches")
-    ).withColumn("conforms", F.size("mismatches") == 0)

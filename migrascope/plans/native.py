@@ -11,7 +11,7 @@ shared.  Report and sidecar lookups are keyed by hash after their own partial ag
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from migrascope.operators import fidelity, manifest, rules
 from migrascope.plans.files import parsed_lines_sql
@@ -130,24 +130,23 @@ def result_log(located_rows: DataFrame) -> DataFrame:
 def rank_by(df: DataFrame, order: list[str]) -> DataFrame:
     """1-based global rank by ``order`` without moving all rows into one task.
 
-    Rows are range partitioned and sorted; each partition's row count is taken, the counts are turned
-    into start offsets (one small row per partition), and each row's rank is its offset plus its
-    position inside the partition.
+    Rows are range partitioned, sorted and written once with their partition and position.  Counts and
+    offsets (one small row per partition) come from that written table, so they always fit its rows.
     """
-    from pyspark.sql import Window
-
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sorted_ = df.repartitionByRange(n, *order).sortWithinPartitions(*order).withColumn("_part", F.spark_partition_id())
-    local = Window.partitionBy("_part").orderBy(*order)
-    within = sorted_.withColumn("_pos", F.row_number().over(local))
-    counts = within.groupBy("_part").agg(F.count("*").alias("_cnt"))
-    offsets = counts.select(
-        "_part",
-        (F.sum("_cnt").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
-    ).select("_part", F.coalesce("_off", F.lit(0)).alias("_off"))
-    return within.join(F.broadcast(offsets), "_part").select(
-        *df.columns, (F.col("_off") + F.col("_pos")).cast("long").alias("rank")
+    spark = df.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path = scratch_dir(spark, "rank") + "/sorted"
+    # The id holds the partition in its upper bits and the position in the partition in its lower 33 bits.
+    df.repartitionByRange(n, *order).sortWithinPartitions(*order).withColumn(
+        "_at", F.monotonically_increasing_id()
+    ).write.parquet(path)
+    placed = spark.read.parquet(path).withColumn("_part", F.shiftright("_at", 33))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = placed.groupBy("_part").agg(F.count("*").alias("_cnt")).select(
+        "_part", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off")
     )
+    position = F.col("_at").bitwiseAND(F.lit((1 << 33) - 1)) + 1
+    return placed.join(F.broadcast(offsets), "_part").select(*df.columns, (F.col("_off") + position).cast("long").alias("rank"))
 
 
 def result_log_sorted(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:

@@ -57,21 +57,15 @@ def state_dir(spark: SparkSession, job: str, source: str) -> str:
 
 
 def ingest_events(spark: SparkSession, source: str, target: str | None = None, available_now: bool = True,
-                  max_files_per_trigger: int | None = None, redelivery_horizon: str | None = None):
+                  max_files_per_trigger: int | None = None):
     """Start the event ingestion stream; returns ``(query, event_table_path)``.
 
-    By default every ``msg_id`` ever seen stays in the de-duplication state, so a copy is dropped however
-    late it comes.  ``redelivery_horizon`` (for example ``"7 days"``) bounds that state for endless
-    streams: ids are kept until the arrival-time watermark has passed them by the horizon, and rows that
-    arrive later than the horizon behind the newest arrival are dropped by the watermark.  Copies of a
-    message share its arrival time, so within the horizon the result is the same.
+    Every ``msg_id`` ever seen stays in the de-duplication state, so a copy is dropped however late it
+    comes and no message is lost.
     """
     base = target or state_dir(spark, "events", source)
     stream = status.parse_message(read_stream(spark, source, max_files_per_trigger))
-    if redelivery_horizon:
-        parsed = stream.withWatermark("arrived_at", redelivery_horizon).dropDuplicatesWithinWatermark(["msg_id"])
-    else:
-        parsed = stream.dropDuplicates(["msg_id"])
+    parsed = stream.dropDuplicates(["msg_id"])
     query = (
         parsed.select(*EVENT_COLUMNS).writeStream.format("parquet")
         .option("checkpointLocation", f"{base}/checkpoint").option("path", f"{base}/events")

@@ -71,21 +71,6 @@ def test_event_stream_resumes_exactly_once(spark, data_root, scratch):
     assert_same(got, brute.stream_status(base), ["msg_id"])
 
 
-def test_event_stream_with_a_redelivery_horizon(spark, data_root, scratch):
-    """With a horizon longer than the table's arrival span, the bounded state drops exactly the copies."""
-    base = f"{data_root}/sf0.01"
-    src = os.path.join(scratch, "queue")
-    os.makedirs(src)
-    names = split_with_copies(base, src)
-    publish(names)
-    state = os.path.join(scratch, "state")
-    query, events = status_stream.ingest_events(spark, src, state, max_files_per_trigger=1,
-                                                redelivery_horizon="400 days")
-    query.awaitTermination()
-    got = spark_rows(spark.read.parquet(events).select(*status_stream.EVENT_COLUMNS))
-    assert_same(got, brute.stream_status(base), ["msg_id"])
-
-
 def test_published_stage_results_drive_the_verdict_stream(spark, scratch):
     from migrascope.streaming.publish import publish_events
 
