@@ -35,6 +35,8 @@ PIVOTS = 64
 MOST_COPIES = 4
 #: Bytes of shingle sets that one group of rows holds.
 BLOCK_BYTES = 16 << 20
+#: Bits of the table that tells which documents may have a neighbour: 8 MB, whatever the number of documents.
+MARKS = 1 << 26
 
 
 def _sets(column: pa.Array, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -82,6 +84,19 @@ def _describe(docs: DataFrame, words: int, bands: int) -> DataFrame:
     return docs.mapInArrow(run, "id long, size long, low long, high long, bands array<long>")
 
 
+def _marked(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose id is in ``ids``, and a few others: their hashes meet in a table of :data:`MARKS` bits.
+
+    The table is broadcast, so texts without a neighbour never cross the network.
+    """
+    place = F.pmod(F.xxhash64("id"), F.lit(MARKS)) + 1
+    spot = F.bitmap_bit_position(place)
+    table = ids.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(spot).alias("marks"))
+    byte = F.conv(F.hex(F.substring(F.col("marks"), (spot / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = docs.withColumn("part", F.bitmap_bucket_number(place)).join(F.broadcast(table), "part")
+    return found.where(F.getbit(byte, (spot % 8).cast("int")) == 1).select(*docs.columns)
+
+
 def _with_sets(docs: DataFrame, words: int) -> DataFrame:
     """(region, id, shingles) of rows (region, id, text)."""
 
@@ -213,7 +228,7 @@ def near_duplicates(
     regions = connected_components(keyed.join(shared, ["band", "hash"]).select("a", F.col("name").alias("b")))
 
     members = regions.select(F.col("component").alias("region"), F.col("node").alias("id"))
-    cells = _with_sets(docs.join(members, "id").select("region", "id", "text"), shingle_words).where("octet_length(shingles) > 0")
+    cells = _with_sets(_marked(docs, members).join(members, "id").select("region", "id", "text"), shingle_words).where("octet_length(shingles) > 0")
     groups = connected_components(_region_links(cells, percent, root))
 
     named = described.join(classes.select("size", "low", "high", "name"), ["size", "low", "high"], "left")

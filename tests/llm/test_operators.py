@@ -45,6 +45,14 @@ def linked_groups(rows, size, percent):
     return {i: (len(sets[i]), root[i]) for i in sets}
 
 
+def test_marks_keep_all_members(spark, monkeypatch):
+    docs, ids = spark.range(-500, 20_000), spark.range(-500, 20_000, 7)
+    kept = {r.id for r in jaccard._marked(docs, ids).collect()}
+    assert kept >= {r.id for r in ids.collect()} and len(kept) < 3000
+    monkeypatch.setattr(jaccard, "MARKS", 64)  # full table: nothing is sifted out, nothing is lost
+    assert jaccard._marked(docs, ids).count() == 20_500
+
+
 @pytest.mark.parametrize("pivots", [64, 3])
 def test_near_duplicates(spark, monkeypatch, pivots):
     monkeypatch.setattr(jaccard, "PIVOTS", pivots)  # few pivots: regions are divided and joined again
