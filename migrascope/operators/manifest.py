@@ -60,7 +60,7 @@ def emit_columns(files: Column, success: Column, hash_: Column) -> tuple[Column,
     """(key, value) of a result line rendered from parsed parts.
 
     key is ``f, `` for each file; value is ``SUCCESS:<b>, `` then ``HASH:<h>,`` when the hash is set.  A
-    line with no files but a hash takes the early-failure form: empty key, ``SUCCESS:false, HASH:<h>``.
+    failed line with no files but a hash takes the early-failure form: empty key, ``SUCCESS:false, HASH:<h>``.
     """
     key = F.array_join(F.transform(files, lambda f: F.concat(f, F.lit(", "))), "")
     has_hash = hash_.isNotNull() & (hash_ != "")
@@ -69,7 +69,7 @@ def emit_columns(files: Column, success: Column, hash_: Column) -> tuple[Column,
         F.lit("SUCCESS:"), flag, F.lit(", "),
         F.when(has_hash, F.concat(F.lit("HASH:"), hash_, F.lit(","))).otherwise(F.lit("")),
     )
-    early = (F.size(files) == 0) & has_hash
+    early = (F.size(files) == 0) & has_hash & ~F.coalesce(success, F.lit(False))
     key = F.when(early, F.lit("")).otherwise(key)
     value = F.when(early, F.concat(F.lit("SUCCESS:false, HASH:"), hash_)).otherwise(value)
     return key, value

@@ -61,9 +61,7 @@ def destination(backend: Column, success: Column, file: Column, loc: Column,
     )
 
 
-def stored_output_name(file: Column) -> Column:
-    """Stored name of a workflow job's output: base name plus ``.error`` for failures, else ``.zip``."""
-    base = basename(file)
-    return F.when(file.endswith(".error"), F.concat(base, F.lit(".error"))).otherwise(
-        F.concat(base, F.lit(".zip"))
-    )
+def stored_output_name(input_path: Column, name: Column) -> Column:
+    """Stored name of a workflow run's output: the input's base name, with ``.error`` if ``name`` ends so, else ``.zip``."""
+    ending = F.when(name.endswith(".error"), ".error").otherwise(".zip")
+    return F.concat(F.substring_index(input_path, "/", -1), ending)

@@ -109,16 +109,22 @@ def escape_xml(c):
                      F.lit(">"), F.lit("&gt;"))
 
 
-def render_reports(latest_rows: DataFrame, verdict_rows: DataFrame) -> DataFrame:
-    """Report document per queue: each stage's name and success in byte order, then the verdict."""
-    jobs = latest_rows.groupBy("queue").agg(
-        F.sort_array(F.collect_list(F.struct("stage", "flag"))).alias("jobs")
+def job_elements(latest_rows: DataFrame) -> DataFrame:
+    """``(queue, jobs, jobs_ok)``: an element with name and success of each stage, in byte order; all succeeded."""
+    stages = latest_rows.groupBy("queue").agg(
+        F.sort_array(F.collect_list(F.struct("stage", "flag"))).alias("stages"), F.bool_and("flag").alias("jobs_ok")
     )
-    body = F.array_join(F.transform(F.coalesce("jobs", F.array()), lambda j: F.concat(
+    elements = F.transform("stages", lambda j: F.concat(
         F.lit("<xmljob><name>"), escape_xml(j["stage"]), F.lit("</name><success>"),
         F.when(j["flag"], "true").otherwise("false"), F.lit("</success></xmljob>"),
-    )), "")
-    return verdict_rows.join(jobs, "queue", "left").select(
+    ))
+    return stages.select("queue", F.array_join(elements, "").alias("jobs"), "jobs_ok")
+
+
+def render_reports(latest_rows: DataFrame, verdict_rows: DataFrame) -> DataFrame:
+    """Report document per queue: each stage's name and success in byte order, then the verdict."""
+    body = F.coalesce("jobs", F.lit(""))
+    return verdict_rows.join(job_elements(latest_rows), "queue", "left").select(
         "queue",
         F.concat(
             F.lit("<report><hash>"), F.col("queue"), F.lit("</hash>"), body,

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from migrascope.functions import utc_day
-from migrascope.operators import fidelity, rules
+from migrascope.operators import fidelity, rules, status
+from migrascope.plans.status import latest_status
 from migrascope.plans.validation import latest_reports
 from migrascope.sources import load
 
@@ -58,6 +59,24 @@ def migration_verdict(spark: SparkSession, base: str, profile: str = DEFAULT_PRO
     )
 
 
+def migration_report(spark: SparkSession, base: str) -> DataFrame:
+    """Report document per status queue: output validity, profile match, SSIM match and every stage's success.
+
+    A check without a report or sidecar is left out, so every false verdict has its reason in the document.
+    """
+    queues = load(spark, base, "status_messages").select(F.col("queue").alias("hash")).distinct()
+    checks = migration_verdict(spark, base).select("hash", "valid", "profile_ok")
+    ssim = fidelity.gate(sidecars(spark, base)).where("has_ssim").select("hash", "ssim_ok")
+    jobs = status.job_elements(latest_status(spark, base)).withColumnRenamed("queue", "hash")
+    rows = queues.join(checks, "hash", "left").join(ssim, "hash", "left").join(jobs, "hash", "left")
+    elements = {"jpylyzerSaysOutputValid": "valid", "outputMatchesInputProfile": "profile_ok", "ssimImageMatches": "ssim_ok"}
+    parts = [F.concat(F.lit(f"<{tag}>"), F.col(c).cast("string"), F.lit(f"</{tag}>")) for tag, c in elements.items()]
+    document = F.concat_ws("", F.lit("<migrationReport>"), *parts, "jobs", F.lit("</migrationReport>"))
+    passed = [F.coalesce(c, F.lit(True)) for c in (*elements.values(), "jobs_ok")]
+    verdict = passed[0] & passed[1] & passed[2] & passed[3]
+    return rows.select("hash", "valid", "profile_ok", "ssim_ok", document.alias("document"), verdict.alias("verdict"))
+
+
 def migration_verdict_strict(spark: SparkSession, base: str, psnr_limit: float = fidelity.STRICT_PSNR_LIMIT) -> DataFrame:
     """Workflow-form verdict per reported hash: valid, no rule failures and PSNR above the limit."""
     latest = latest_reports(spark, base).select("hash", "report_id", "xml")

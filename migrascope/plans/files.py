@@ -222,13 +222,6 @@ def write_routed_outputs(routed: DataFrame, out_dir: str) -> None:
     ).partitionBy("route").parquet(out_dir)
 
 
-def output_naming(spark: SparkSession, base: str) -> DataFrame:
-    """Stored name of each workflow job's output (``.error`` for failures, else ``.zip``)."""
-    parsed = manifest.parse(load(spark, base, "stage_lines"), keep=["result_id"])
-    rows = manifest.explode_files(parsed, ["result_id"]).where(F.col("file").isNotNull() & (F.col("file") != ""))
-    return rows.select("result_id", "pos", routing.stored_output_name(F.col("file")).alias("stored"))
-
-
 # Reference SQL (DuckDB dialect, tables registered as views under their names) stating what the jobs
 # above return; the test suite compares each job with its statement.
 
@@ -314,7 +307,7 @@ select line_id, files, success, hash from parsed
 
 MANIFEST_EMIT_SQL = _INPUT_LINES + """
 select line_id,
-       case when len(files) = 0 and coalesce(hash, '') <> '' then chr(9) || 'SUCCESS:false, HASH:' || hash
+       case when len(files) = 0 and coalesce(hash, '') <> '' and not coalesce(success, false) then chr(9) || 'SUCCESS:false, HASH:' || hash
             else array_to_string(list_transform(files, lambda f: f || ', '), '') || chr(9) || 'SUCCESS:'
                  || case when coalesce(success, false) then 'true' else 'false' end || ', '
                  || case when coalesce(hash, '') <> '' then 'HASH:' || hash || ',' else '' end
@@ -378,15 +371,6 @@ select md5, count(*)::bigint as listed, ((count(*) - 1) * min(length))::bigint a
 from m group by md5 having count(*) >= 2
 """
 
-OUTPUT_NAMING_SQL = parsed_lines_sql("stage_lines", "result_id") + """,
-ex as (
-  select result_id, unnest(range(len(files)))::int as pos, unnest(files) as file from parsed where len(files) > 0
-)
-select result_id, pos,
-       string_split(file, '/')[-1] || case when ends_with(file, '.error') then '.error' else '.zip' end as stored
-from ex where file <> ''
-"""
-
 _FEDORA = "http://fedora.repo.invalid:8080/fedora/get/"
 _WEBDAV = "https://dav.store.invalid/webdav/"
 

@@ -85,6 +85,20 @@ def native_migration_qa(spark: SparkSession, base: str, out_dir: str | None = No
     return stored.drop("output_exists", "output_length")
 
 
+def retry_list(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Contents that no listed path has passed with yet, one path each; also written as a file list for the next run."""
+    rows = native_verdicts(spark, base).where(F.col("hash").isNotNull())
+    open_ = rows.groupBy("hash").agg(
+        F.min("file").alias("path"), F.count("*").alias("lines"), F.bool_or("output_ok").alias("output_ok"),
+        F.bool_or("verdict").alias("passed"),
+    ).where(~F.col("passed")).drop("passed")
+    target = out_dir or scratch_dir(spark, "retry_list")
+    open_.write.mode("overwrite").parquet(f"{target}/open")
+    stored = spark.read.parquet(f"{target}/open")
+    stored.select("path").write.mode("overwrite").text(f"{target}/file_list")
+    return stored
+
+
 def list_qa_summary(spark: SparkSession, base: str) -> DataFrame:
     """Per file list: how many of its lines were checked, found, migrated plausibly and passed.
 

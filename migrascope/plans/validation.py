@@ -36,6 +36,13 @@ def rule_failures(spark: SparkSession, base: str) -> DataFrame:
     return rules.failures(reports(spark, base).select("report_id", "xml")).select("report_id", "failures", "conforms")
 
 
+def encode_settings_line(spark: SparkSession, base: str) -> DataFrame:
+    """Log line per report: whether the migrated output matched the encode settings (unreadable: false)."""
+    checked = rules.failures(reports(spark, base).select("report_id", "xml"))
+    matched = F.when(F.col("conforms"), "true").otherwise("false")
+    return checked.select("report_id", F.concat(F.lit("Output JP2 matched encode settings: "), matched).alias("line"))
+
+
 def rule_rows(spark: SparkSession, base: str) -> DataFrame:
     """Per readable report and rule: nodes fired, nodes failed and the rule's message."""
     return rules.rule_rows(reports(spark, base).select("report_id", "xml"))

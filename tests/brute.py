@@ -8,10 +8,12 @@ from __future__ import annotations
 
 import datetime
 import hashlib
+import io
 import math
 import os
 import re
 import xml.etree.ElementTree as ET
+import zipfile
 import zlib
 from collections import defaultdict
 
@@ -98,7 +100,7 @@ def manifest_emit(base):
     for r in lines(base):
         files, s, h = parse_line(r["line"])
         has_hash = h is not None and h != ""
-        if not files and has_hash:
+        if not files and has_hash and not s:
             key, value = "", "SUCCESS:false, HASH:" + h
         else:
             key = "".join(f + ", " for f in files)
@@ -211,14 +213,57 @@ def sink_route(base):
     return frame(out, ["line_id", "pos", "backend", "success", "destination"])
 
 
+def stored_name(r):
+    return r["input_path"].split("/")[-1] + (".error" if r["name"].endswith(".error") else ".zip")
+
+
 def output_naming(base):
+    rows = [(r["output_id"], stored_name(r)) for r in table(base, "workflow_outputs") if r["content"] is not None]
+    return frame(rows, ["output_id", "stored"])
+
+
+def workflow_job_results(base):
     out = []
-    for r in table(base, "stage_lines"):
-        for i, f in enumerate(parse_line(r["line"])[0]):
-            if f == "":
-                continue
-            out.append((r["result_id"], i, basename(f) + (".error" if f.endswith(".error") else ".zip")))
-    return frame(out, ["result_id", "pos", "stored"])
+    for r in table(base, "workflow_outputs"):
+        ok, stored = r["content"] is not None, None
+        if ok:
+            stored = stored_name(r)
+            ok = not r["name"].lower().endswith(".error")
+            if "zip" in r["name"].lower() and zipfile.is_zipfile(io.BytesIO(r["content"])):
+                ok = ok and "FAILURE" not in zipfile.ZipFile(io.BytesIO(r["content"])).namelist()
+        key = "" if stored is None else stored + ", "
+        out.append((r["output_id"], ok, stored, f"{key}\tSUCCESS:{str(ok).lower()}, "))
+    return frame(out, ["output_id", "success", "stored", "log_line"])
+
+
+def encode_settings_line(base):
+    rows = rule_failures(base).itertuples(index=False)
+    return frame([(r.report_id, f"Output JP2 matched encode settings: {str(r.conforms).lower()}") for r in rows], ["report_id", "line"])
+
+
+def retry_list(base):
+    groups = defaultdict(list)
+    for r in native_migration_qa(base).itertuples(index=False):
+        if r.hash is not None:
+            groups[r.hash].append(r)
+    rows = [(h, min((r.file for r in g), key=str.encode), len(g), any(r.output_ok for r in g))
+            for h, g in groups.items() if not any(r.verdict for r in g)]
+    return frame(rows, ["hash", "path", "lines", "output_ok"])
+
+
+def migration_report(base):
+    checks = {r.hash: r for r in migration_verdict(base).itertuples(index=False)}
+    ssim = first_by_hash(ssim_rows(base), 2)
+    jobs = {r.queue: r.xml for r in report_render(base).itertuples(index=False)}
+    out = []
+    for q in {r["queue"] for r in table(base, "status_messages")}:
+        flags = [checks[q].valid, checks[q].profile_ok] if q in checks else [None, None]
+        flags.append(above(ssim[q], 0.9) if q in ssim else None)
+        names = ["jpylyzerSaysOutputValid", "outputMatchesInputProfile", "ssimImageMatches"]
+        doc = "".join(f"<{n}>{str(f).lower()}</{n}>" for n, f in zip(names, flags) if f is not None)
+        doc += "".join(re.findall("<xmljob>.*?</xmljob>", jobs.get(q, ""), re.S))
+        out.append((q, *flags, f"<migrationReport>{doc}</migrationReport>", ">false</" not in doc.replace("<name>false</name>", "")))
+    return frame(out, ["hash", "valid", "profile_ok", "ssim_ok", "document", "verdict"])
 
 
 def duplicate_migrations(base):

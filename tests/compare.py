@@ -12,7 +12,7 @@ import pandas as pd
 
 TABLES = [
     "payloads", "input_lists", "stage_lines", "status_messages", "validator_reports", "sidecars", "rasters",
-    "transfers", "artifacts", "tool_defs", "profiles",
+    "transfers", "artifacts", "tool_defs", "profiles", "workflow_outputs",
 ]
 
 

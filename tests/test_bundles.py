@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import hashlib
 import io
 import os
 import zipfile
@@ -12,6 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from migrascope.operators.bundle import verify_zips
 from migrascope.plans import bundles
 from tests import brute
 from tests.compare import assert_same
@@ -47,6 +49,26 @@ def _zip(names: list[str]) -> bytes:
     return buf.getvalue()
 
 
+def test_verified_bundles_name_every_fault(spark):
+    """The bundle is made up for the test; the bytes of one entry are damaged on purpose."""
+    md5 = {name: hashlib.md5(name.encode()).hexdigest() for name in ("good", "upper", "spoilt", "lost", "other")}
+    listed = {"good": md5["good"], "upper": md5["upper"].upper(), "spoilt": md5["spoilt"], "lost": md5["lost"], "other": md5["good"]}
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as zf:
+        zf.writestr("manifest-md5.txt", "".join(f"{m}  data/{n}\n" for n, m in listed.items()) + "a remark\n")
+        for name in ("good", "upper", "spoilt", "other", "extra"):
+            zf.writestr(f"data/{name}", name)
+    whole = buf.getvalue().replace(b"data/spoiltspoilt", b"data/spoiltSPOILT")
+    rows = [(1, whole), (2, whole[:-40]), (3, b""), (4, None)]
+    got = {(r.key, r.name): r for r in verify_zips(spark.createDataFrame(rows, "key long, zip binary")).collect()}
+    assert set(got) == {(1, n) for n in (*listed, "extra")} | {(2, ""), (3, "")}
+    assert {n for (k, n), r in got.items() if r.ok} == {"good", "upper"}
+    assert got[1, "spoilt"].crc_ok is False and got[1, "spoilt"].actual_md5 == hashlib.md5(b"SPOILT").hexdigest()
+    assert (got[1, "lost"].actual_md5, got[1, "lost"].crc_ok) == (None, None)
+    assert (got[1, "extra"].listed_md5, got[1, "extra"].crc_ok, got[1, "other"].crc_ok) == (None, True, True)
+    assert tuple(got[3, ""])[2:] == (None, None, None, False)
+
+
 def test_archive_verdict_reasons(spark, scratch):
     # Made up for the test: originals and outputs covering each way an archive can fail or pass.
     t = datetime.datetime(2026, 3, 2, tzinfo=datetime.timezone.utc)

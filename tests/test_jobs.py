@@ -8,7 +8,7 @@ from collections import defaultdict
 
 import pytest
 
-from migrascope.plans import bundles, catalogue, chain, fidelity, files, native, stages, status, validation
+from migrascope.plans import bundles, catalogue, chain, fidelity, files, native, stages, status, validation, workflow
 from migrascope.streaming import status_stream
 from tests import brute
 from tests.compare import assert_same, spark_rows
@@ -23,7 +23,11 @@ CASES = [
     ("locator_parse", files.locator_parse, brute.locator_parse, ["line_id", "pos"]),
     ("payload_join", files.payload_join, brute.payload_join, ["line_id", "pos"]),
     ("sink_route", files.sink_route, brute.sink_route, ["line_id", "pos"]),
-    ("output_naming", files.output_naming, brute.output_naming, ["result_id", "pos"]),
+    ("output_naming", workflow.output_naming, brute.output_naming, ["output_id"]),
+    ("workflow_job_results", workflow.workflow_job_results, brute.workflow_job_results, ["output_id"]),
+    ("encode_settings_line", validation.encode_settings_line, brute.encode_settings_line, ["report_id"]),
+    ("retry_list", native.retry_list, brute.retry_list, ["hash"]),
+    ("migration_report", fidelity.migration_report, brute.migration_report, ["hash"]),
     ("duplicate_migrations", files.duplicate_migrations, brute.duplicate_migrations, ["md5"]),
     ("unlisted_payloads", files.unlisted_payloads, brute.unlisted_payloads, ["path"]),
     ("xml_extract", validation.xml_extract, brute.xml_extract, ["report_id"]),
