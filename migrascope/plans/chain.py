@@ -90,6 +90,34 @@ def stage_latency_profile(spark: SparkSession, base: str, accuracy: int = 10_000
     ).select("stage_no", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"), "max_seconds")
 
 
+def verdict_history(spark: SparkSession, base: str) -> DataFrame:
+    """Per hash, its first verdict and every later change as stages ran again.
+
+    A verdict is true while the newest result of every stage is.  It can only turn false when no stage had
+    failed before, so the failed stages are those whose results failed at that very moment.
+    """
+    lines = parsed_stage_lines(spark, base).where("hash <> ''").select(
+        "hash", "stage", F.col("written_at").alias("at"), F.coalesce("success", F.lit(False)).alias("flag"),
+        F.struct(F.lit(0).alias("source"), F.col("result_id").cast("long").alias("first"), F.lit(0).cast("long").alias("second")).alias("rank"),
+    )
+    messages = status_plans.parsed_messages(spark, base).where("kind = 'status' and stage is not null").select(
+        F.col("queue").alias("hash"), "stage", F.col("sent_at").alias("at"), F.coalesce("flag", F.lit(False)).alias("flag"),
+        F.struct(F.lit(1).alias("source"), F.col("seq").cast("long").alias("first"), F.col("msg_id").cast("long").alias("second")).alias("rank"),
+    )
+    newest = lines.union(messages).groupBy("hash", "stage", "at").agg(F.max_by("flag", "rank").alias("flag"))
+    before = F.lag("flag", 1, True).over(Window.partitionBy("hash", "stage").orderBy("at"))
+    moments = newest.withColumn("before", before).groupBy("hash", "at").agg(
+        F.sum(F.col("before").cast("int") - F.col("flag").cast("int")).alias("more"),
+        F.sort_array(F.collect_list(F.when(~F.col("flag"), F.col("stage")))).alias("failed"),
+    )
+    by_time = Window.partitionBy("hash").orderBy("at")
+    judged = moments.withColumn("verdict", F.sum("more").over(by_time) == 0)
+    changes = judged.withColumn("last", F.lag("verdict").over(by_time)).where("last is null or last <> verdict")
+    return changes.select(
+        "hash", F.row_number().over(by_time).alias("change_no"), F.col("at").alias("changed_at"), "verdict", "failed"
+    )
+
+
 def workflow_verdicts(spark: SparkSession, base: str, latest: DataFrame | None = None) -> DataFrame:
     """Report-stage verdict per hash (a pure plan): latest stage statuses, latest validity and SSIM."""
     latest = latest if latest is not None else status_plans.latest_status(spark, base).select("queue", "stage", "flag")

@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime
 import hashlib
 import io
+import itertools
 import math
 import os
 import re
@@ -850,6 +851,27 @@ def report_render(base):
     return frame(out, ["queue", "xml"])
 
 
+def verdict_history(base):
+    """Replays every hash's results in order of time and judges it after each moment."""
+    events = defaultdict(list)
+    for r in table(base, "stage_lines"):
+        _, success, h = parse_line(r["line"])
+        if h:
+            events[h].append((r["written_at"], 0, r["result_id"], 0, r["stage"], bool(success)))
+    for r in status_parsed(base):
+        if r["kind"] == "status" and r["stage"] is not None:
+            events[r["queue"]].append((r["sent_at"], 1, r["seq"], r["msg_id"], r["stage"], bool(r["flag"])))
+    out = []
+    for h, found in events.items():
+        state, verdict, n = {}, None, 0
+        for at, group in itertools.groupby(sorted(found, key=lambda e: e[:4]), key=lambda e: e[0]):
+            state.update((e[4], e[5]) for e in group)
+            if all(state.values()) != verdict:
+                verdict, n = all(state.values()), n + 1
+                out.append((h, n, at, verdict, sorted((s for s, ok in state.items() if not ok), key=str.encode)))
+    return frame(out, ["hash", "change_no", "changed_at", "verdict", "failed"])
+
+
 def late_arrivals(base):
     parsed = [r for r in status_parsed(base) if r["kind"] == "status" and r["stage"] is not None]
     latest = latest_status(base)

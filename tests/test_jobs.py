@@ -52,6 +52,7 @@ CASES = [
     ("stage_chain", chain.stage_chain, brute.stage_chain, ["hash", "stage_no"]),
     ("stage_fan_in", chain.stage_fan_in, brute.stage_fan_in, ["hash"]),
     ("stage_latency", chain.stage_latency, brute.stage_latency, ["hash", "stage_no"]),
+    ("verdict_history", chain.verdict_history, brute.verdict_history, ["hash", "change_no"]),
     ("workflow_report", chain.workflow_report, brute.workflow_report, ["hash"]),
     ("report_render", status.report_render, brute.report_render, ["queue"]),
     ("late_arrivals", status.late_arrivals, brute.late_arrivals, ["msg_id"]),
