@@ -15,7 +15,7 @@ from migrascope.functions.text import (
     utc_day,
 )
 from migrascope.functions.checksum import checksum_by_name, md5_hex
-from migrascope.functions.xml import guarded_xpath, strip_doctype, xml_state, xml_well_formed
+from migrascope.functions.xml import guarded_xpath, strip_doctype, without_external_dtd, xml_state, xml_well_formed
 
 __all__ = [
     "basename",
@@ -31,5 +31,6 @@ __all__ = [
     "strip_doctype",
     "utc_day",
     "xml_state",
+    "without_external_dtd",
     "xml_well_formed",
 ]

@@ -3,8 +3,8 @@
 Spark's ``xpath_*`` functions take a literal path and raise on text that is not well-formed XML, failing
 the whole job.  Every XPath here is therefore evaluated only under ``when(well_formed, ...)``; the
 well-formedness flag comes from an Arrow-batched pandas UDF running the expat parser (a small per-row
-helper, no document leaves its task).  External DOCTYPE lines are removed first so that no DTD is ever
-fetched over the network.
+helper, no document leaves its task).  References to external DTDs are removed first so that
+none is ever fetched over the network.
 """
 
 from __future__ import annotations
@@ -44,6 +44,16 @@ def strip_doctype(c: Column) -> Column:
     return F.regexp_replace(c, _DOCTYPE, "")
 
 
+# The start of a document up to the name in its DOCTYPE declaration, and the external DTD named after it.
+_PROLOG = r"(?s)^((?:\s++|<\?.*?\?>|<!--.*?-->)*+<!DOCTYPE\s+[^\s\[>]+)"
+_EXTERNAL_DTD = r"""\s+(?:SYSTEM|PUBLIC\s+(?:"[^"]*"|'[^']*'))\s+(?:"[^"]*"|'[^']*')"""
+
+
+def without_external_dtd(c: Column) -> Column:
+    """The document without the reference to an external DTD, which XPath functions would fetch; the rest stays."""
+    return F.when(c.contains("<!DOCTYPE"), F.regexp_replace(c, _PROLOG + _EXTERNAL_DTD, "$1")).otherwise(c)
+
+
 def xml_state(c: Column) -> Column:
     """``'null'``, ``'empty'``, ``'malformed'`` or ``'ok'`` for an XML text column."""
     return (

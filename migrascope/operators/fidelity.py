@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from migrascope.functions import java_double, java_double_matches
-from migrascope.functions.xml import with_xpath_fields, xml_well_formed
+from migrascope.functions.xml import with_xpath_fields, without_external_dtd, xml_well_formed
 
 PSNR_SUFFIX = ".psnr"
 SSIM_SUFFIX = ".siftcomp.xml"
@@ -27,7 +27,7 @@ def psnr_values(sidecars: DataFrame) -> DataFrame:
 
 def ssim_values(sidecars: DataFrame) -> DataFrame:
     """``.siftcomp.xml`` sidecars: ``/comparison/task/ssim`` as a number, null when unreadable or absent."""
-    df = sidecars.where(F.col("name").endswith(SSIM_SUFFIX))
+    df = sidecars.where(F.col("name").endswith(SSIM_SUFFIX)).withColumn("text", without_external_dtd(F.col("text")))
     df = df.withColumn("_ok", F.coalesce(xml_well_formed(F.col("text")), F.lit(False)))
     df = with_xpath_fields(df, F.col("_ok"), "text", ["boolean(/comparison/task/ssim)", "/comparison/task/ssim"], "_v")
     v = F.col("_v")

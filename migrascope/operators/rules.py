@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from migrascope.functions import guarded_xpath, strip_doctype, xml_well_formed
+from migrascope.functions import guarded_xpath, strip_doctype, without_external_dtd, xml_well_formed
 from migrascope.functions.xml import with_xpath_fields
 
 
@@ -61,7 +61,7 @@ def with_xml_state(reports: DataFrame, xml: str = "xml") -> DataFrame:
     if "xml_ok" in reports.columns:
         return reports
     ok = xml_well_formed(F.col(xml))
-    df = reports.withColumn("xml_ok", F.coalesce(ok, F.lit(False)))
+    df = reports.withColumn(xml, without_external_dtd(F.col(xml))).withColumn("xml_ok", F.coalesce(ok, F.lit(False)))
     reason = (
         F.when(F.col(xml).isNull(), F.lit("null"))
         .when(F.col(xml) == "", F.lit("empty"))

@@ -72,7 +72,7 @@ def malformed_report_quarantine(spark: SparkSession, base: str, out_dir: str | N
     ``reports/state=quarantine`` and ``reports/state=readable``; the readable table is what later rule
     checks read.
     """
-    r = rules.with_xml_state(reports(spark, base))
+    r = rules.with_xml_state(reports(spark, base).withColumn("_text", F.col("xml")), "_text").drop("_text")
     target = out_dir or scratch_dir(spark, "report_quarantine")
     state = F.when(F.col("xml_reason").isNotNull(), "quarantine").otherwise("readable")
     checked = r.drop("xml_ok").withColumn("state", state)
