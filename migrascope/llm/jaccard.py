@@ -148,11 +148,12 @@ def _measure(percent: int):
 def _region_links(cells: DataFrame, percent: int, root: str) -> DataFrame:
     """Links (a, b) that connect, within each cell, all documents that chains of links connect.
 
-    ``cells``: (cell, id, shingles).  Documents that a found group already holds need no comparison among
-    each other; the others ("open") are compared with everything in their cells.
+    ``cells``: (cell, id, shingles).  Former pivots are "settled": everything in their cell was compared with
+    them.  The members of a cell's largest group need no comparison among each other either, as long as that
+    group is the cell's largest; all others are "open" and are compared with everything in their cells.
     """
     spark = cells.sparkSession
-    cells, level, found = cells.withColumn("open", F.lit(True)), 0, None
+    cells, level, found = cells.withColumns({"open": F.lit(True), "settled": F.lit(False)}), 0, None
     while True:
         at = f"{root}/level-{level}"
         cells.write.parquet(f"{at}/cells")
@@ -180,22 +181,23 @@ def _region_links(cells: DataFrame, percent: int, root: str) -> DataFrame:
         large = sizes.where(F.col("waiting") > pivots).select("cell")
         if large.isEmpty():
             return found
-        # In a large cell, whoever was no pivot and is not in the cell's largest group stays open.
+        # In a large cell, whoever was never a pivot and is not in the cell's largest group is open, also if it
+        # was in the largest group of the cell before: two groups that both stayed closed would never meet.
         groups = connected_components(found)
         state = (
             rows.join(large, "cell", "left_semi").join(measured, ["cell", "id"])
             .join(groups, F.col("id") == F.col("node"), "left")
-            .withColumn("group", F.coalesce("component", "id"))
+            .withColumns({"group": F.coalesce("component", "id"), "settled": F.col("settled") | F.col("chosen")})
         )
         counts = state.groupBy("cell", "group").count()
         largest = counts.groupBy("cell").agg(F.max_by("group", F.struct("count", "group")).alias("largest"))
-        state = state.join(largest, "cell").withColumn("open", ~F.col("chosen") & F.col("open") & (F.col("group") != F.col("largest")))
+        state = state.join(largest, "cell").withColumn("open", ~F.col("settled") & (F.col("group") != F.col("largest")))
         # Where the open documents lie near most pivots, cells would only be copies: the region stays whole.
         copies = state.where("open").groupBy("cell").agg((F.avg(F.size("near")) > MOST_COPIES).alias("whole"))
         target = F.when(F.col("whole"), F.array("cell")).when(F.col("open"), F.col("near")).otherwise(F.array("own"))
-        spread = state.join(copies, "cell").select(F.explode(target).alias("pivot"), "cell", "whole", "id", "shingles", "open")
+        spread = state.join(copies, "cell").select(F.explode(target).alias("pivot"), "cell", "whole", "id", "shingles", "open", "settled")
         split = F.when(F.col("whole"), F.col("cell")).otherwise(F.xxhash64("cell", "pivot"))
-        spread = spread.select(split.alias("cell"), "id", "shingles", "open")
+        spread = spread.select(split.alias("cell"), "id", "shingles", "open", "settled")
         busy = spread.where("open").select("cell").distinct()
         cells, level = spread.join(busy, "cell", "left_semi"), level + 1
 

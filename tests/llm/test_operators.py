@@ -68,6 +68,20 @@ def test_near_duplicates(spark, monkeypatch, pivots):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == linked_groups(rows, 4, 85)
 
 
+def test_groups_that_are_largest_at_different_levels_still_meet(spark, scratch, monkeypatch):
+    monkeypatch.setattr(jaccard, "PIVOTS", 3)
+    pick, texts = random.Random(0), [[f"w{k}" for k in range(40)]]
+    while len(texts) < 30:  # each text is an edit of an earlier one
+        text = list(pick.choice(texts))
+        text[pick.randrange(40)] = f"x{pick.randrange(10**6)}"
+        texts.append(text)
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    assert {group for _, group in linked_groups(rows, 4, 80).values()} == {0}
+    cells = jaccard._with_sets(spark.createDataFrame([(1, *r) for r in rows], "region long, id long, text string"), 4)
+    groups = connected_components(jaccard._region_links(cells, 80, scratch)).collect()
+    assert {r.node: r.component for r in groups} == dict.fromkeys(range(30), 0)
+
+
 def test_near_duplicates_of_odd_rows(spark):
     got = jaccard.near_duplicates(spark.createDataFrame(ODD, SCHEMA)).collect()
     assert sorted((r.doc_id or 0, r.n_shingles, r.component_id or 0) for r in got) == [
