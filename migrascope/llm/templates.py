@@ -73,8 +73,8 @@ def _templates(column: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
         yield first, np.searchsorted(groups, bounds), tokens, value, (kind == 0)[groups]
 
 
-def _windows(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Per slice: the row, hash and placeholder values (``WINDOW`` columns, 0 for plain words) of each window."""
+def _windows(column: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
+    """Per slice: row, place in the text, hash and placeholder values (``WINDOW`` columns, 0 for words) of each window."""
     for first, bounds, tokens, values, plain in _templates(column):
         counts = np.maximum(np.diff(bounds) - WINDOW + 1, 0)
         row = np.repeat(np.arange(len(counts)), counts)
@@ -85,32 +85,33 @@ def _windows(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndar
         hashes = np.zeros(len(at), np.uint64)
         for k in range(WINDOW):
             hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + tokens[at + k]
-        yield first + row, mix(hashes), np.where(plain, np.uint64(0), values)[at[:, None] + np.arange(WINDOW)]
+        yield first + row, at - bounds[row], mix(hashes), np.where(plain, np.uint64(0), values)[at[:, None] + np.arange(WINDOW)]
 
 
 def template_windows(rows: DataFrame, key: str, text: str, sieve: np.ndarray | None = None) -> DataFrame:
-    """(key, window, slots) of each template window; ``slots`` are the values of its placeholders, in order.
+    """(key, at, window, slots) of each template window: its first token's number, its hash and its placeholders' values.
 
     With ``sieve``, a table of bits, only windows whose bit is set are returned.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, hashes, slots in _windows(batch.column(1)):
+            for row, at, hashes, slots in _windows(batch.column(1)):
                 if sieve is not None:
                     bit = hashes >> np.uint64(64 - FILTER_BITS)
                     hit = (sieve[(bit >> np.uint64(3)).astype(np.int64)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
-                    row, hashes, slots = row[hit], hashes[hit], slots[hit]
+                    row, at, hashes, slots = row[hit], at[hit], hashes[hit], slots[hit]
                 filled = slots != 0
                 lists = pa.ListArray.from_arrays(
                     np.concatenate(([0], np.cumsum(filled.sum(1)))).astype(np.int32), pa.array(slots[filled].view(np.int64))
                 )
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(row)), pa.array(hashes.view(np.int64)), lists], ["key", "window", "slots"]
+                    [batch.column(0).take(pa.array(row)), pa.array(at.astype(np.int64)), pa.array(hashes.view(np.int64)), lists],
+                    ["key", "at", "window", "slots"],
                 )
 
     return rows.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).mapInArrow(
-        run, "key long, window long, slots array<long>"
+        run, "key long, at long, window long, slots array<long>"
     )
 
 
@@ -124,38 +125,59 @@ def _sieve(windows: DataFrame) -> np.ndarray:
     return table
 
 
+def _occurrences(met: DataFrame) -> DataFrame:
+    """``met`` once for each stretch of the document that may be one occurrence of the item, named in ``part``.
+
+    Windows of one occurrence start equally far from their places in the item, or nearly so if words were put
+    in or left out.  These distances are cut into ranges of growing width, each also shifted by half of it; the
+    widest holds the item's length.  The whole document, part (0, 0, 0), is one more stretch.
+    """
+    widths = F.transform(F.sequence(F.lit(0), F.ceil(F.log(4.0, "span")).cast("int")), lambda k: F.pow(F.lit(4), k).cast("long"))
+    wide = met.withColumn("width", F.explode(F.concat(F.array(F.lit(0).cast("long")), widths)))
+    placed = wide.withColumn("shift", F.explode(F.array_distinct(F.array(F.lit(0).cast("long"), F.floor(F.col("width") / 2)))))
+    place = F.when(F.col("width") > 0, F.floor((F.col("at") - F.col("item_at") + F.col("shift")) / F.col("width"))).otherwise(0)
+    return placed.withColumn("part", F.struct("width", "shift", place.alias("place")))
+
+
 def find_contamination(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Documents that hold benchmark items (item_id, text): (doc_id, item_id, coverage, changed_values).
 
     ``coverage`` is the share of the item's template windows that the document has; ``changed_values`` tells
-    whether placeholders were given other values.  A document is reported for an item when it covers half of
-    the windows and its values are consistent.  Items with fewer than eight template tokens, and null and
-    empty texts, have no windows and match nothing; repeated rows count once; rows without an id are left out.
+    whether placeholders were given other values where the document holds most of the item.  A document is
+    reported for an item when it, or one occurrence in it, covers half of the windows with consistent values:
+    an item may stand there several times, each time with values of its own.  Items with fewer than eight
+    template tokens, and null and empty texts, have no windows and match nothing; repeated rows count once;
+    rows without an id are left out.
     """
     items = template_windows(benchmark, "item_id", "text").where("key is not null").distinct()
     held = template_windows(docs, key, text, _sieve(items)).where("key is not null").distinct()
-    items = items.withColumnsRenamed({"key": "item_id", "slots": "item_slots"})
-    size = items.groupBy("item_id").agg(F.count_distinct("window").alias("windows"))
-    met = held.join(items, "window")
-    pairs = met.groupBy("key", "item_id").agg(F.count_distinct("window").alias("met"))
+    items = items.withColumnsRenamed({"key": "item_id", "at": "item_at", "slots": "item_slots"})
+    size = items.groupBy("item_id").agg(
+        F.count_distinct("window").alias("windows"), (F.max("item_at") - F.min("item_at") + WINDOW).alias("span")
+    )
+    met = held.join(items, "window").join(size, "item_id")
+    part = ["key", "item_id", "windows", "part"]
+    met = _occurrences(met).select(*part, "window", "item_slots", "slots").distinct()
+    enough = F.col("met") >= COVERAGE * F.col("windows")
+    pairs = met.groupBy(*part).agg(F.count_distinct("window").alias("met")).where(enough)
 
     # Each value of the item should be exchanged for one value only: the commonest partner counts as right.
-    slots = met.select("key", "item_id", F.explode(F.arrays_zip("item_slots", "slots")).alias("slot"))
-    exchange = slots.groupBy("key", "item_id", "slot.item_slots", "slot.slots").count()
-    values = exchange.groupBy("key", "item_id", "item_slots").agg(
+    slots = met.select(*part, F.explode(F.arrays_zip("item_slots", "slots")).alias("slot"))
+    exchange = slots.groupBy(*part, "slot.item_slots", "slot.slots").count()
+    values = exchange.groupBy(*part, "item_slots").agg(
         F.sum("count").alias("all"), F.max("count").alias("right"),
         F.max(F.col("slots") != F.col("item_slots")).alias("changed"),
     )
-    checked = values.groupBy("key", "item_id").agg(
-        (F.sum("right") / F.sum("all")).alias("consistent"), F.max("changed").alias("changed_values")
-    )
+    checked = values.groupBy(*part).agg((F.sum("right") / F.sum("all")).alias("consistent"), F.max("changed").alias("changed"))
+    found = pairs.join(checked, part, "left").withColumn("changed", F.coalesce("changed", F.lit(False)))
+    whole = F.max(F.when(F.col("part.width") == 0, F.col("met")))
+    good = F.coalesce("consistent", F.lit(1.0)) >= CONSISTENT
+    # Of the consistent stretches, the one that covers most tells about the values; of equal ones, an unchanged one.
+    changed = F.min_by("changed", F.when(good, F.struct(-F.col("met"), "changed")))
     return (
-        pairs.join(size, "item_id").join(checked, ["key", "item_id"], "left")
-        .where((F.col("met") >= COVERAGE * F.col("windows")) & (F.coalesce("consistent", F.lit(1.0)) >= CONSISTENT))
-        .select(
-            F.col("key").alias("doc_id"), "item_id", (F.col("met") / F.col("windows")).alias("coverage"),
-            F.coalesce("changed_values", F.lit(False)).alias("changed_values"),
-        )
+        found.groupBy("key", "item_id", "windows").agg(whole.alias("met"), changed.alias("changed_values"), F.max(good).alias("good"))
+        .where("good")
+        .select(F.col("key").alias("doc_id"), "item_id", (F.col("met") / F.col("windows")).alias("coverage"), "changed_values")
     )
 
 

@@ -136,6 +136,18 @@ def test_contamination(spark):
     assert templates.find_contamination(spark.createDataFrame([], SCHEMA), items).count() == 0
 
 
+def test_contamination_by_several_forms_of_one_item(spark):
+    question = "If Anna has 12 apples and gives Peter 5 kg of them every single morning, how many apples does Anna still own after 3 days?"
+    changed = question.replace("Anna", "Maria").replace("12", "40").replace("Peter", "Tom").replace(" 5 ", " 7 ").replace("3", "9")
+    again = changed.replace("Maria", "Olga").replace("40", "66").replace("Tom", "Hans").replace("every single", "every other single")
+    drill = "then the red train to Rome leaves at 7 and so " * 2 + "then the red train to Oslo leaves at 9 and so on it goes"
+    docs = [(1, f"{question} {changed}"), (2, f"{changed} Now the next one. {again}"), (3, f"We read: {drill}"), (4, changed)]
+    items = spark.createDataFrame([(1, question), (2, drill)], "item_id long, text string")
+    got = templates.find_contamination(spark.createDataFrame(docs, SCHEMA), items).collect()
+    assert {(r.doc_id, r.item_id, r.changed_values) for r in got} == {(1, 1, False), (2, 1, True), (3, 2, False), (4, 1, True)}
+    assert all(r.coverage > 0.8 for r in got)
+
+
 @pytest.mark.parametrize("learn, score", [(toxicity.learn_toxicity, toxicity.score_toxicity), (quality.learn_quality, quality.score_quality)])
 def test_classifiers(spark, learn, score):
     pick = random.Random(6)
