@@ -3,7 +3,8 @@
 Pages of one host share a template.  Each page's elements are reduced to a small tree in which siblings of
 one kind are one node; the trees of a host are aligned with its commonest tree by simple tree matching.
 Nodes that hold the same text on nearly all pages are template, the varying ones are content, unless their
-names or tags say that they are menus, adverts, comments or the like.
+names or tags say that they are menus, adverts, comments or the like.  Where too few pages tell, an article
+element decides.
 """
 
 from __future__ import annotations
@@ -19,7 +20,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from migrascope.sources.tables import load, scratch_dir
 
-#: A node is template if it occurs on this many pages and has at most this share of different texts.
+#: A node seen on this many pages with different content is template if it has one text, or at most this share
+#: of different texts; else it is content.
 TEMPLATE_PAGES = 5
 TEMPLATE_SHARE = 0.1
 
@@ -111,8 +113,11 @@ class _Page(HTMLParser):
         self.line.append(data)
 
 
-def main_text(page: _Page, template: set[int]) -> str:
-    """Text of the blocks outside ``template`` and boilerplate elements; of the article alone if there is one."""
+def main_text(page: _Page, template: set[int], varying: set[int]) -> str:
+    """Text of the blocks outside ``template`` and boilerplate elements.
+
+    If the page has an article, blocks outside it count only if their nodes are known to be ``varying``.
+    """
     dropped, inside = [False] * len(page.nodes), [False] * len(page.nodes)
     for i, (parent, tag, names) in enumerate(page.nodes[1:], 1):
         words = set(names.split())
@@ -120,7 +125,7 @@ def main_text(page: _Page, template: set[int]) -> str:
         header = not inside[i] and (tag == "header" or words & HEADER_NAMES)
         dropped[i] = dropped[parent] or tag in BOILERPLATE_TAGS or bool(words & BOILERPLATE_NAMES or header)
     article = any(inside[n] and not dropped[n] for n, _ in page.blocks)
-    good = lambda n: not dropped[n] and (inside[n] if article else n not in template)
+    good = lambda n: not dropped[n] and n not in template and (inside[n] or not article or n in varying)
     return " ".join(text for n, text in page.blocks if good(n))
 
 
@@ -167,25 +172,31 @@ def match_trees(a: list, b: list) -> dict[int, int]:
 
 
 def _shapes(pages: DataFrame) -> DataFrame:
-    """(host, page, shape, texts) of rows (host, page, html): the reduced tree, and a hash of each node's text."""
+    """(host, page, shape, content, texts) of rows (host, page, html).
+
+    That is the reduced tree, a hash of what the page says as far as it can tell alone, and one of each node's text.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            shapes, texts = [], []
+            shapes, contents, texts = [], [], []
             for html in batch.column(2):
                 page = _Page(html.as_py() or "")
                 held: dict[int, str] = {}
                 for node, text in page.blocks:
                     held[node] = held.get(node, "") + "\n" + text
                 shapes.append(json.dumps(page.nodes))
+                contents.append(main_text(page, set(), set()))
                 texts.append(list(held.items()))
             kind = pa.map_(pa.int32(), pa.string())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(shapes), pa.array(texts, kind)], ["host", "page", "shape", "texts"]
+                [batch.column(0), batch.column(1), pa.array(shapes), pa.array(contents, pa.string()), pa.array(texts, kind)],
+                ["host", "page", "shape", "content", "texts"],
             )
 
-    parsed = pages.mapInArrow(run, "host string, page long, shape string, texts map<int,string>")
-    return parsed.withColumn("texts", F.transform_values("texts", lambda _, text: F.xxhash64(text)))
+    parsed = pages.mapInArrow(run, "host string, page long, shape string, content string, texts map<int,string>")
+    hashed = F.transform_values("texts", lambda _, text: F.xxhash64(text))
+    return parsed.withColumns({"content": F.xxhash64("content"), "texts": hashed})
 
 
 def _aligned(shapes: DataFrame) -> DataFrame:
@@ -203,7 +214,10 @@ def _aligned(shapes: DataFrame) -> DataFrame:
 
 
 def template_nodes(pages: DataFrame, root: str) -> DataFrame:
-    """(host, page, template): the template nodes of each different page (host, page, html) that has any."""
+    """(host, page, template, varying): the nodes of each different page (host, page, html) that its host tells about.
+
+    Pages with the same content count once, so an article copied to many pages does not become template.
+    """
     spark = pages.sparkSession
     _shapes(pages).dropDuplicates(["host", "page"]).write.parquet(f"{root}/shapes")
     parsed = spark.read.parquet(f"{root}/shapes")
@@ -212,13 +226,19 @@ def template_nodes(pages: DataFrame, root: str) -> DataFrame:
     _aligned(counts.join(common, "host")).write.parquet(f"{root}/slots")
     placed = (
         parsed.join(spark.read.parquet(f"{root}/slots"), ["host", "shape"])
-        .select("host", "page", "slots", F.explode("texts").alias("node", "text"))
-        .select("host", "page", "node", "text", F.col("slots")[F.col("node")].alias("slot"))
+        .select("host", "page", "content", "slots", F.explode("texts").alias("node", "text"))
+        .select("host", "page", "content", "node", "text", F.col("slots")[F.col("node")].alias("slot"))
         .where("slot is not null")
     )
-    seen = placed.groupBy("host", "slot").agg(F.count("*").alias("pages"), F.approx_count_distinct("text").alias("texts"))
-    constant = seen.where((F.col("pages") >= TEMPLATE_PAGES) & (F.col("texts") <= TEMPLATE_SHARE * F.col("pages")))
-    return placed.join(constant, ["host", "slot"]).groupBy("host", "page").agg(F.collect_set("node").alias("template"))
+    seen = placed.groupBy("host", "slot").agg(
+        F.approx_count_distinct("content").alias("pages"), F.approx_count_distinct("text").alias("texts")
+    )
+    constant = (F.col("texts") == 1) | (F.col("texts") <= TEMPLATE_SHARE * F.col("pages"))
+    told = seen.where(F.col("pages") >= TEMPLATE_PAGES).select("host", "slot", constant.alias("constant"))
+    return placed.join(told, ["host", "slot"]).groupBy("host", "page").agg(
+        F.collect_set(F.when(F.col("constant"), F.col("node"))).alias("template"),
+        F.collect_set(F.when(~F.col("constant"), F.col("node"))).alias("varying"),
+    )
 
 
 def extract_text(pages: DataFrame, url: str = "url", html: str = "html", output: str = "text") -> DataFrame:
@@ -237,14 +257,14 @@ def extract_text(pages: DataFrame, url: str = "url", html: str = "html", output:
         scratch_dir(spark, "extract_text"),
     )
     joined = keyed.join(found, (F.col("__host") == F.col("host")) & (F.col("__page") == F.col("page")), "left")
-    joined = joined.select(*(F.col(f"`{c}`") for c in kept), F.col("template").alias("__template"))
-    fields = [f for f in joined.schema.fields[:-1] if f.name != output]
+    joined = joined.select(*(F.col(f"`{c}`") for c in kept), F.col("template").alias("__template"), F.col("varying").alias("__varying"))
+    fields = [f for f in joined.schema.fields[:-2] if f.name != output]
     names = [f.name for f in fields]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = zip(batch.column(kept.index(html)), batch.column(len(kept)))
-            texts = [main_text(_Page(h.as_py() or ""), set(t.as_py() or ())) for h, t in rows]
+            rows = zip(batch.column(kept.index(html)), batch.column(len(kept)), batch.column(len(kept) + 1))
+            texts = [main_text(_Page(h.as_py() or ""), set(t.as_py() or ()), set(v.as_py() or ())) for h, t, v in rows]
             columns = [batch.column(kept.index(n)) for n in names]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(texts, pa.string())], [*names, output])
 

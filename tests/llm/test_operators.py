@@ -204,3 +204,11 @@ def test_page_text(spark):
     got = {r.page_id: r.text for r in wrapper.extract_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
     assert got[7] == "Head 7 Café & more 7 End line" and len(got) == 33
     assert (got[50], got[51], got[52]) == ("", "", "Only this")
+
+
+def test_page_text_by_template_inside_and_outside_the_article(spark):
+    page = "<body><div class='top'>Since 1990</div><div class='lead'>{0}</div><article><p>{1}</p><div>Tell your friends</div></article><div class='ad'>{2}</div>"
+    rows = [(i, f"http://a.example/{i}", page.format(f"Lead {i}", f"Story {i}", i)) for i in range(6)]
+    rows += [(i, f"http://b.example/{i}", f"<article><p>One story</p></article><div class='ad'>{i}</div>") for i in range(10, 40)]
+    got = {r.page_id: r.text for r in wrapper.extract_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
+    assert got == {i: f"Lead {i} Story {i}" for i in range(6)} | dict.fromkeys(range(10, 40), "One story")
