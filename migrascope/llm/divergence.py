@@ -57,11 +57,13 @@ def _counted(docs: DataFrame) -> DataFrame:
 
 def _share(count: str, total: str, terms: str) -> Column:
     """Smoothed share of a count in billionths, at least 1."""
-    return F.expr(f"1 + (cast(1000000000 as decimal(10, 0)) * cast({count} + 1 as decimal(19, 0))) div ({total} + {terms})")
+    exact = "cast(1000000000 as decimal(10, 0)) * cast({0} + 1 as decimal(19, 0))".format(count)
+    scaled = f"if({count} < 9000000000, 1000000000 * ({count} + 1) div ({total} + {terms}), {exact} div ({total} + {terms}))"
+    return F.expr(f"1 + {scaled}")
 
 
-def _divergence() -> Column:
-    return F.expr("((p - q) * (p - q)) div q")
+def _divergence(p: str = "p", q: str = "q") -> Column:
+    return F.expr(f"(({p} - {q}) * ({p} - {q})) div {q}")
 
 
 def source_divergence(docs: DataFrame) -> DataFrame:
@@ -103,34 +105,33 @@ def source_divergence(docs: DataFrame) -> DataFrame:
 def _pairs(terms: DataFrame, cells: DataFrame, groups: DataFrame) -> DataFrame:
     """Divergence of each source from each other one of its language.
 
-    Cells are (count here, count there).  Terms that both use are counted by cell; all others follow from how
-    many terms each source uses how often, so they are never paired: each shared term is taken back from the
-    cells with a zero on one side.
+    Cells are (count here, count there).  Only terms that both sources use are paired; the cells with a zero on one
+    side follow from how many terms each source uses how often, less those that both use.
     """
-    def cell(here: object, there: object, terms: Column) -> Column:
-        column = lambda c: c if isinstance(c, Column) else F.lit(c)
-        return F.struct(column(here).cast("long").alias("here"), column(there).cast("long").alias("there"), terms.cast("decimal(20,0)").alias("terms"))
-
-    alike = terms.groupBy("lang", "uses").agg(F.count("*").alias("terms"))
-    both = _both(alike).groupBy("lang", "source", "item", "here", "there").agg(F.sum("terms").alias("terms"))
-    m, here, there = F.col("terms"), F.col("here"), F.col("there")
-    parts = both.select("lang", "source", "item", F.inline(F.array(cell(here, there, m), cell(here, 0, -m), cell(0, there, -m), cell(0, 0, m))))
-
+    pair = ["lang", "source", "item"]
     pairs = groups.alias("a").join(groups.alias("b"), F.expr("a.lang = b.lang and a.source <> b.source")).select(
         "a.lang", "a.source", F.col("b.source").alias("item"), F.col("a.n").alias("n"), F.col("b.n").alias("item_n"), "a.V",
         (F.col("a.V") - F.col("a.used") - F.col("b.used")).alias("unused"),
     )
+    unseen = pairs.where("V > 0").withColumn("p0", _share("0", "n", "V")).withColumn("q0", _share("0", "item_n", "V"))
+    neither = unseen.select(*pair, F.col("unused").alias("terms"), _divergence("p0", "q0").alias("value"))
+
+    both = _both(terms.groupBy("lang", "uses").agg(F.count("*").alias("terms"))).groupBy(*pair, "here", "there").agg(F.sum("terms").alias("terms"))
+    both = both.join(unseen, pair).withColumn("p", _share("here", "n", "V")).withColumn("q", _share("there", "item_n", "V"))
+    excess = _divergence() - _divergence("p", "q0") - _divergence("p0", "q") + _divergence("p0", "q0")
+
     counts = cells.groupBy("lang", "source", "count").agg(F.sum("terms").alias("terms"))
-    one = pairs.select("lang", "source", "item").join(counts, ["lang", "source"])
-    alone = one.select("lang", "source", "item", F.inline(F.array(cell(F.col("count"), 0, m))))
-    # The same counts seen from the other side.
-    beside = one.select("lang", F.col("item").alias("source"), F.col("source").alias("item"), F.inline(F.array(cell(0, F.col("count"), m))))
-    neither = pairs.select("lang", "source", "item", F.inline(F.array(cell(0, 0, F.col("unused")))))
-
-    all_cells = parts.union(alone).union(beside).union(neither).groupBy("lang", "source", "item", "here", "there").agg(F.sum("terms").alias("terms"))
-    valued = all_cells.where("terms > 0").join(pairs, ["lang", "source", "item"]).withColumn("p", _share("here", "n", "V")).withColumn("q", _share("there", "item_n", "V"))
-    sums = valued.groupBy("lang", "source", "item").agg(F.sum(F.col("terms") * _divergence().cast("decimal(19,0)")).alias("value"))
-    whole = pairs.select("lang", "source", "item").join(sums, ["lang", "source", "item"], "left").withColumn("value", F.coalesce("value", F.lit(0)))
+    one = unseen.join(counts, ["lang", "source"]).withColumn("p", _share("count", "n", "V"))
+    here = F.struct("source", "item", _divergence("p", "q0").alias("value"))
+    there = F.struct(F.col("item").alias("source"), F.col("source").alias("item"), _divergence("q0", "p").alias("value"))
+    alone = one.select("lang", "terms", F.inline(F.array(here, there))).select(*pair, "terms", "value")
+
+    # Summed in two halves, so that neither leaves the range of whole numbers.
+    half = 1_000_000_000
+    valued = both.select(*pair, "terms", excess.alias("value")).union(alone).union(neither)
+    high, low = (F.sum(F.col("terms") * F.expr(f"value {sign} {half}L")).cast("decimal(20,0)") for sign in ("div", "%"))
+    sums = valued.groupBy(*pair).agg((high * half + low).alias("value"))
+    whole = pairs.select(*pair).join(sums, pair, "left").withColumn("value", F.coalesce("value", F.lit(0)))
     order = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
     return whole.withColumn("part", F.lit("pair")).withColumn("rank", F.row_number().over(order))
 
