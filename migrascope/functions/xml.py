@@ -9,6 +9,7 @@ none is ever fetched over the network.
 
 from __future__ import annotations
 
+import re
 import sys
 
 from xml.parsers import expat
@@ -81,20 +82,24 @@ def guarded_xpath(ok: Column, func: str, doc: str, path: str) -> Column:
 FIELD_SEP = "\ue000\ue001"
 
 
-# The JDK's XPath compiler refuses expressions with more than 100 operators, so fields are evaluated in
-# chunks that stay well below that.
+# The JDK's XPath compiler refuses expressions with more than 100 operators or 10 groups in parentheses, so
+# fields are evaluated in chunks that stay below that.
 _CHUNK_CHARS = 360
+_CHUNK_GROUPS = 10
+_GROUP = re.compile(r"(?<![\w-])\s*\(")
 
 
 def _chunks(parts: list[str]) -> list[list[str]]:
     out: list[list[str]] = [[]]
-    size = 0
+    size = groups = 0
     for p in parts:
-        if out[-1] and size + len(p) > _CHUNK_CHARS:
+        more = len(_GROUP.findall(p))
+        if out[-1] and (size + len(p) > _CHUNK_CHARS or groups + more > _CHUNK_GROUPS):
             out.append([])
-            size = 0
+            size = groups = 0
         out[-1].append(p)
         size += len(p)
+        groups += more
     return out
 
 

@@ -94,7 +94,9 @@ def tool_stage(spark: SparkSession, base: str, program: stages.Program = stages.
     ready = stage_ready(spark, base).where("ready").select("hash", "key_file", "tool_id")
     runnable = expanded.join(ready, ["hash", "key_file", "tool_id"], "left_semi")
     target = out_dir or scratch_dir(spark, "tool_stage")
-    stages.run_stage(runnable, program).write.mode("overwrite").parquet(f"{target}/runs")
+    # Starting programs costs more than moving these short rows, so they are dealt evenly over all tasks.
+    tasks = max(spark.sparkContext.defaultParallelism * 4, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    stages.run_stage(runnable.repartition(tasks, "hash", "key_file", "tool_id"), program).write.mode("overwrite").parquet(f"{target}/runs")
     runs = spark.read.parquet(f"{target}/runs")
     write_by_hash_prefix(stages.stored_outputs(runs, store_dirs(spark, base)), f"{target}/stored")
     return runs.select(
@@ -103,6 +105,10 @@ def tool_stage(spark: SparkSession, base: str, program: stages.Program = stages.
     )
 
 
-def process_log(spark: SparkSession, base: str, program: stages.Program = stages.run_command) -> DataFrame:
-    """Text process log of every stage run."""
-    return stages.process_log(tool_stage(spark, base, program))
+def process_log(spark: SparkSession, base: str, program: stages.Program = stages.run_command, runs: str | None = None) -> DataFrame:
+    """Text log of every stage run.
+
+    ``runs`` is the folder that :func:`tool_stage` wrote its runs to (``<out_dir>/runs``): their logs are made
+    from it and no program runs again.  Without it the stages run first.
+    """
+    return stages.process_log(spark.read.parquet(runs) if runs else tool_stage(spark, base, program))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from migrascope.operators import rules
+from migrascope.operators import rule_tables, rules
 from migrascope.sources import load, scratch_dir
 
 
@@ -80,3 +80,14 @@ def malformed_report_quarantine(spark: SparkSession, base: str, out_dir: str | N
     # Read back with the known schema, so a state without rows (no folder) reads as empty.
     quarantined = spark.read.schema(checked.schema).parquet(f"{target}/reports").where(F.col("state") == "quarantine")
     return quarantined.select("report_id", "hash", F.col("xml_reason").alias("reason"))
+
+
+def rule_check_custom(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the table ``encode_rules`` to every well-formed report: nodes fired and failed per report and rule.
+
+    Below ``out_dir`` (by default a new folder under the shared checkpoint folder) it writes the ``results`` and
+    the ``rejected`` rules with the reason.
+    """
+    target = out_dir or scratch_dir(spark, "rule_check")
+    rule_tables.write_rule_results(reports(spark, base).select("report_id", "xml"), load(spark, base, "encode_rules"), target)
+    return spark.read.parquet(f"{target}/results")
