@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from migrascope.operators import catalog, fidelity, manifest, rules, status
+from migrascope.operators.scans import scan
 from migrascope.plans import bundles
 from migrascope.plans import status as status_plans
 from migrascope.plans.files import parsed_lines_sql
@@ -105,17 +106,20 @@ def verdict_history(spark: SparkSession, base: str) -> DataFrame:
         F.struct(F.lit(1).alias("source"), F.col("seq").cast("long").alias("first"), F.col("msg_id").cast("long").alias("second")).alias("rank"),
     )
     newest = lines.union(messages).groupBy("hash", "stage", "at").agg(F.max_by("flag", "rank").alias("flag"))
-    before = F.lag("flag", 1, True).over(Window.partitionBy("hash", "stage").orderBy("at"))
-    moments = newest.withColumn("before", before).groupBy("hash", "at").agg(
+    # A hash may have a large share of all results, so its history is scanned hour by hour.
+    hour = F.date_trunc("hour", "at")
+    known = scan(newest, ["hash", "stage"], hour, "at", previous={"before": "flag"}).withColumn("before", F.coalesce("before", F.lit(True)))
+    moments = known.groupBy("hash", "at").agg(
         F.sum(F.col("before").cast("int") - F.col("flag").cast("int")).alias("more"),
         F.sort_array(F.collect_list(F.when(~F.col("flag"), F.col("stage")))).alias("failed"),
     )
-    by_time = Window.partitionBy("hash").orderBy("at")
-    judged = moments.withColumn("verdict", F.sum("more").over(by_time) == 0)
-    changes = judged.withColumn("last", F.lag("verdict").over(by_time)).where("last is null or last <> verdict")
-    return changes.select(
-        "hash", F.row_number().over(by_time).alias("change_no"), F.col("at").alias("changed_at"), "verdict", "failed"
-    )
+    target = f"{scratch_dir(spark, 'verdict_history')}/moments"
+    moments.withColumn("one", F.lit(1)).write.parquet(target)  # each scan reads its rows twice
+    judged = scan(spark.read.parquet(target), ["hash"], hour, "at", running={"open": "more", "moment": "one"})
+    verdict = F.col("open") == 0
+    changes = judged.where((F.col("moment") == 1) | (verdict != (F.col("open") - F.col("more") == 0))).withColumn("verdict", verdict)
+    numbered = scan(changes, ["hash"], hour, "at", running={"change_no": "one"})
+    return numbered.select("hash", F.col("change_no").cast("int").alias("change_no"), F.col("at").alias("changed_at"), "verdict", "failed")
 
 
 def workflow_verdicts(spark: SparkSession, base: str, latest: DataFrame | None = None) -> DataFrame:

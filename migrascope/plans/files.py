@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from migrascope.functions import basename, checksum_by_name, hash_is_valid, key_name
 from migrascope.operators import manifest, routing
 from migrascope.sources import load, scratch_dir
+from migrascope.sources.storage import FolderBackend, StorageBackend, read_files, write_files
 
 
 def parsed_lines(spark: SparkSession, base: str) -> DataFrame:
@@ -210,6 +211,18 @@ def sink_route(spark: SparkSession, base: str, min_length: int = 200, out_dir: s
     return routed.drop("content")
 
 
+def storage_copy(spark: SparkSession, base: str, backend: StorageBackend | None = None) -> DataFrame:
+    """Copy every payload into a storage backend, then read it from there: location, length and MD5 of its bytes.
+
+    ``backend`` is by default a new folder under the shared checkpoint folder.
+    """
+    target = scratch_dir(spark, "storage_copy")
+    backend = backend or FolderBackend(f"{target}/files")
+    write_files(load(spark, base, "payloads"), backend).write.parquet(f"{target}/written")
+    back = read_files(spark.read.parquet(f"{target}/written"), backend)
+    return back.select("path", "location", F.octet_length("content").cast("long").alias("length"), F.md5("content").alias("md5"))
+
+
 def write_routed_outputs(routed: DataFrame, out_dir: str) -> None:
     """Write routed outputs in one pass, partitioned by ``route``.
 

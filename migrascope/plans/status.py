@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from migrascope.functions import utc_day
-from migrascope.operators import status
+from migrascope.operators import failures, status
 from migrascope.sources import load
 
 
@@ -53,6 +55,12 @@ def report_render(spark: SparkSession, base: str) -> DataFrame:
     return status.render_reports(latest, status.verdicts(queues, latest))
 
 
+def failure_causes(spark: SparkSession, base: str, needs: Mapping[str, Sequence[str]] = failures.STAGE_NEEDS) -> DataFrame:
+    """Per queue and stage of the graph ``needs``: its own result, its inherited one, and what first went wrong."""
+    queues = load(spark, base, "status_messages").select("queue")
+    return failures.failure_causes(queues, latest_status(spark, base), needs)
+
+
 def stage_failure_summary(spark: SparkSession, base: str) -> DataFrame:
     """Per UTC day of the winning message and stage: queues, failures and failure rate."""
     latest = latest_status(spark, base)
