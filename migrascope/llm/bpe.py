@@ -1,17 +1,19 @@
 """Byte-level BPE with Spark's higher-order functions.
 
-Texts are split into pieces and the different pieces of a group of texts are encoded once: a fold over each
-piece's bytes merges, step by step, the neighbours whose union has the lowest rank.  The ranks are a literal
-map.  Decoding looks the ids up in the reverse of that map and concatenates the binary pieces.
+Texts are split into pieces.  A fold over each different piece's bytes merges, step by step, the neighbours whose
+union has the lowest rank; the ranks are a literal map.  Widespread pieces are encoded once for all texts, rare
+ones once in each group of texts that has them.  Decoding looks the ids up in the reverse of that map and concatenates the binary pieces.
 """
 
 from __future__ import annotations
 
 import base64
 import hashlib
+import heapq
 import json
 import os
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -20,13 +22,18 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StringType
 
 from migrascope.llm.pieces import distinct_pieces, gather, split_pieces
-from migrascope.sources.tables import load
+from migrascope.llm.text import range_hashes, slices, utf8
+from migrascope.sources.tables import load, scratch_dir
 
 #: The rank map is kept in so many small maps, because Spark searches a map from its first entry.
 BUCKETS = 1 << 15
 NO_RANK = (1 << 31) - 1
 #: Bytes of text whose different pieces are encoded together.
-GROUP_BYTES = 32 << 20
+GROUP_BYTES = 16 << 20
+#: Pieces that are encoded once and sent to every task; about 40 bytes each.
+COMMON_PIECES = 1_000_000
+#: Longer pieces are merged outside of the fold.
+LONG_PIECE = 256
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -55,67 +62,138 @@ class RankMap:
         return F.coalesce(F.get(self.buckets, place)[piece], F.lit(NO_RANK))
 
     def encode(self, piece: Column) -> Column:
-        """Ids of one piece: array of int."""
-
-        def begin(parts: Column) -> Column:
-            pairs = F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(0)))
-            ranks = F.transform(pairs, lambda part, i: self.rank(F.concat(part, F.get(parts, i + 1))))
-            return F.struct(parts.alias("parts"), ranks.alias("ranks"))
+        """Ids of one piece: array of int.  Each step joins the leftmost neighbours whose union has the lowest rank."""
 
         def step(state: Column, _: Column) -> Column:
-            parts, ranks = state["parts"], state["ranks"]
+            parts = state["parts"]
+            unions = F.transform(F.slice(parts, 2, F.size(parts)), lambda part, i: F.concat(F.get(parts, i), part))
 
-            def merge(k: Column) -> Column:
-                union = F.array(F.concat(F.get(parts, k), F.get(parts, k + 1)))
-                merged = F.concat(F.slice(parts, 1, k), union, F.slice(parts, k + 3, F.size(parts)))
+            def merge(ranks: Column) -> Column:
+                lowest = F.array_min(ranks)
+                at = F.array_position(ranks, lowest).cast("int")
+                joined = _let(at, lambda k: F.concat(F.slice(parts, 1, k - 1), F.array(F.concat(F.get(parts, k - 1), F.get(parts, k))), F.slice(parts, k + 2, F.size(parts))))
+                done = F.coalesce(lowest == NO_RANK, F.lit(True))
+                return F.struct(F.when(done, parts).otherwise(joined).alias("parts"), done.alias("done"))
 
-                def renew(new: Column) -> Column:
-                    pair = lambda i: F.array(self.rank(F.concat(F.get(new, i), F.get(new, i + 1))))
-                    none = F.slice(ranks, 1, 0)
-                    left = F.when(k > 0, F.concat(F.slice(ranks, 1, k - 1), pair(k - 1))).otherwise(none)
-                    right = F.when(k + 1 < F.size(new), F.concat(pair(k), F.slice(ranks, k + 3, F.size(ranks)))).otherwise(none)
-                    return F.struct(new.alias("parts"), F.concat(left, right).alias("ranks"))
+            return F.when(state["done"], state).otherwise(_let(F.transform(unions, self.rank), merge))
 
-                return _let(merged, renew)
+        steps = F.sequence(F.lit(1), F.greatest(F.length(piece) - 1, F.lit(1)))
+        start = F.struct(F.split(piece, "").alias("parts"), (F.length(piece) < 2).alias("done"))
+        return F.aggregate(steps, start, step, lambda state: state["parts"])
+
+
+def merge_long(piece: bytes, ranks: dict[bytes, int]) -> list[bytes]:
+    """Tokens of a long piece, by the same merges; neighbours wait in a heap, so time grows little faster than length."""
+    parts: list[bytes | None] = [piece[i : i + 1] for i in range(len(piece))]
+    after, before = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
+    waiting: list[tuple[int, int, bytes]] = []
+
+    def offer(left: int) -> None:
+        if left >= 0 and after[left] < len(parts):
+            union = parts[left] + parts[after[left]]
+            if union in ranks:
+                heapq.heappush(waiting, (ranks[union], left, union))
+
+    for i in range(len(parts)):
+        offer(i)
+    while waiting:
+        _, left, union = heapq.heappop(waiting)
+        right = after[left]
+        if parts[left] is None or right >= len(parts) or parts[left] + parts[right] != union:
+            continue  # one of the two was merged with another neighbour
+        parts[left], parts[right] = union, None
+        after[left] = after[right]
+        if after[right] < len(parts):
+            before[after[right]] = left
+        offer(before[left])
+        offer(left)
+    return [part for part in parts if part is not None]
+
+
+@dataclass
+class Pieces:
+    """Encoded pieces: hashes in ascending order, and for each its ids and the bytes that they spell."""
+
+    hashes: np.ndarray
+    ids: np.ndarray
+    id_ends: np.ndarray
+    spelled: np.ndarray
+    spelled_ends: np.ndarray
+
+
+def _ends(sizes: np.ndarray) -> np.ndarray:
+    return np.concatenate(([0], np.cumsum(sizes))).astype(np.int64)
+
+
+def _encoded(pieces: list[bytes], coded: pa.ListArray, spelled: pa.BinaryArray) -> Pieces:
+    """Pack the columns of encoded pieces, ordered by hash."""
+    data = np.frombuffer(b"".join(pieces), np.uint8)
+    ends = _ends(np.fromiter(map(len, pieces), np.int64, len(pieces)))
+    hashes = range_hashes(data, ends[:-1], ends[1:])
+    order = np.argsort(hashes)
+    plain = np.frombuffer(b"".join(spelled.to_pylist()), np.uint8)
+    ids, id_ends = gather(coded.flatten().to_numpy(zero_copy_only=False).astype(np.uint32), _ends(pa.compute.list_value_length(coded).to_numpy(zero_copy_only=False)), order)
+    plain, plain_ends = gather(plain, _ends(pa.compute.binary_length(spelled).to_numpy(zero_copy_only=False)), order)
+    return Pieces(hashes[order], ids, id_ends, plain, plain_ends)
+
+
+class _Coder:
+    """Encoding and decoding of pieces as columns."""
 
-            lowest = F.coalesce(F.array_min(ranks), F.lit(NO_RANK))
-            return _let(lowest, lambda m: F.when(m == NO_RANK, state).otherwise(_let(F.array_position(ranks, m).cast("int") - 1, merge)))
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        self.ranks = RankMap(ranks)
+        self.tokens = F.from_json(F.lit(json.dumps([t.decode("latin-1") for t, _ in sorted(ranks.items(), key=lambda x: x[1])])), "array<string>")
 
-        steps = F.sequence(F.lit(1), F.greatest(F.length(piece) - 1, F.lit(1)))
-        folded = F.aggregate(steps, _let(F.split(piece, ""), begin), step, lambda s: F.transform(s["parts"], self.rank))
-        return _let(self.rank(piece), lambda whole: F.when(whole != NO_RANK, F.array(whole)).otherwise(folded))
-
-
-def _group(docs: DataFrame) -> DataFrame:
-    """Groups of rows (id, text): ids, the place of every piece among the group's different ones, and these."""
-
-    def packed(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-        table = pa.Table.from_batches(batches).combine_chunks()
-        text = table.column(1).combine_chunks() if table.column(1).num_chunks != 1 else table.column(1).chunk(0)
-        data, cuts, rows = split_pieces(text)
-        _, first, places = distinct_pieces(data, cuts)
-        raw = data.tobytes()
-        pieces = [raw[cuts[i] : cuts[i + 1]].decode("latin-1") for i in first]
-        one = lambda value, kind: pa.array([value], kind)
-        return pa.RecordBatch.from_arrays(
-            [
-                one(table.column(0).to_pylist(), pa.list_(pa.int64())), one(rows.astype(np.int64).tobytes(), pa.binary()),
-                one(places.astype(np.int32).tobytes(), pa.binary()), one(pieces, pa.list_(pa.string())),
-            ],
-            ["ids", "rows", "places", "pieces"],
-        )
+    def code(self, rows: DataFrame) -> DataFrame:
+        """Add ``coded`` (ids of every piece) and ``spelled`` (their bytes) to rows with ``pieces``."""
+        parts = rows.withColumn("coded", F.transform("pieces", lambda p: F.transform(self.ranks.encode(p), self.ranks.rank)))
+        spell = lambda ids: F.encode(F.array_join(F.transform(ids, lambda i: F.get(self.tokens, i)), ""), "ISO-8859-1")
+        return parts.withColumn("spelled", F.transform("coded", spell))
+
+
+def _common_pieces(docs: DataFrame, coder: _Coder) -> Pieces:
+    """Pieces that several tasks meet, encoded once: at most :data:`COMMON_PIECES`, the most widespread ones.
+
+    All others are encoded where they occur.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
+        seen = np.zeros(0, np.uint64)
         for batch in batches:
-            if held and sum(b.nbytes for b in held) + batch.nbytes > GROUP_BYTES:
-                yield packed(held)
-                held = []
-            held.append(batch)
-        if held:
-            yield packed(held)
-
-    return docs.mapInArrow(run, "ids array<long>, rows binary, places binary, pieces array<string>")
+            for part in _slices(batch):
+                data, cuts, _ = split_pieces(part.column(1))
+                hashes, first, _ = distinct_pieces(data, cuts)
+                first = first[~np.isin(hashes, seen) & (np.diff(cuts)[first] <= LONG_PIECE)]
+                seen = np.union1d(seen, hashes) if len(seen) < COMMON_PIECES else hashes
+                raw = data.tobytes()
+                yield pa.RecordBatch.from_arrays([pa.array([raw[cuts[i] : cuts[i + 1]].decode("latin-1") for i in first], pa.string())], ["piece"])
+
+    spark = docs.sparkSession
+    root = scratch_dir(spark, "pieces")
+    met = docs.mapInArrow(run, "piece string").groupBy("piece").agg(F.count("*").alias("tasks")).where("tasks > 1")
+    met.write.parquet(f"{root}/met")
+    met = spark.read.parquet(f"{root}/met")
+    least, total = None, 0
+    for row in met.groupBy("tasks").count().orderBy(F.desc("tasks")).toLocalIterator():
+        total += row["count"]
+        if total > COMMON_PIECES:
+            break
+        least = row.tasks
+    wanted = met.where(F.col("tasks") >= least) if least else met.limit(0)
+    # Each task unpacks the rank map, so there are no more of them than can run at once.
+    rows = wanted.repartition(spark.sparkContext.defaultParallelism, "piece").select(F.array("piece").alias("pieces"))
+    coder.code(rows).select(F.get("pieces", F.lit(0)).alias("piece"), F.get("coded", F.lit(0)).alias("coded"), F.get("spelled", F.lit(0)).alias("spelled")).write.parquet(f"{root}/coded")
+    table = spark.read.parquet(f"{root}/coded").toArrow().combine_chunks()
+    column = lambda name, kind: table.column(name).cast(kind).combine_chunks() if table.num_rows else pa.array([], kind)
+    flat = lambda c: c.chunk(0) if isinstance(c, pa.ChunkedArray) else c
+    return _encoded([p.encode("latin-1") for p in table.column("piece").to_pylist()], flat(column("coded", pa.list_(pa.int32()))), flat(column("spelled", pa.binary())))
+
+
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch (id, text) of about :data:`GROUP_BYTES` of text; a longer text is a part of its own."""
+    _, offsets = utf8(batch.column(1))
+    for first, last in slices(offsets, GROUP_BYTES):
+        yield batch.slice(first, last - first)
 
 
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -123,27 +201,57 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", k
 
     ``token_ids`` is binary: 4-byte little-endian numbers.  Whole texts are encoded, each match of the split
     pattern by itself and without special tokens; null and empty texts have no ids.  Every row gives a row,
-    repeated or not.  ``ranks`` must hold all single bytes.
+    repeated or not.  ``ranks`` must hold all single bytes.  Pieces of over 256 bytes, which a fold would copy at
+    every merge, are merged in the task.
     """
-    table = RankMap(ranks)
-    tokens = F.from_json(F.lit(json.dumps([t.decode("latin-1") for t, _ in sorted(ranks.items(), key=lambda x: x[1])])), "array<string>")
-    groups = _group(docs.select(F.col(key).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text")))
-    coded = groups.withColumn("coded", F.transform("pieces", table.encode))
-    spelled = coded.withColumn(
-        "spelled", F.transform("coded", lambda ids: F.encode(F.array_join(F.transform(ids, lambda i: F.get(tokens, i)), ""), "ISO-8859-1"))
-    )
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    spark = docs.sparkSession
+    coder = _Coder(ranks)
+    plain = docs.select(F.col(key).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    common = spark.sparkContext.broadcast(_common_pieces(plain, coder))
+    known_ranks = spark.sparkContext.broadcast(ranks)
+
+    def group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Groups of rows: which piece stands where, and the different pieces that are not common ones."""
+        for batch in batches:
+            for part in _slices(batch):
+                data, cuts, rows = split_pieces(part.column(1))
+                hashes, first, places = distinct_pieces(data, cuts)
+                held = common.value.hashes
+                at = np.minimum(np.searchsorted(held, hashes), max(len(held) - 1, 0))
+                new = held[at] != hashes if len(held) else np.ones(len(hashes), bool)
+                long = np.diff(cuts)[first] > LONG_PIECE
+                kind = np.where(long, -1, np.where(new, 0, 1))
+                raw = data.tobytes()
+                piece = lambda i: raw[cuts[i] : cuts[i + 1]]
+                # Common pieces come first, then the others, then the long ones.
+                order = np.argsort(-kind, kind="stable")
+                places = np.argsort(order)[places]
+                values = [
+                    part.column(0).to_pylist(), rows.astype(np.int64).tobytes(), places.astype(np.int32).tobytes(), at[order[kind[order] == 1]].astype(np.int32).tobytes(),
+                    [piece(i).decode("latin-1") for i in first[order[kind[order] == 0]]], [piece(i) for i in first[order[kind[order] == -1]]],
+                ]
+                kinds = [pa.list_(pa.int64()), pa.binary(), pa.binary(), pa.binary(), pa.list_(pa.string()), pa.list_(pa.binary())]
+                yield pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(values, kinds)], ["ids", "rows", "places", "common", "pieces", "long"])
+
+    groups = plain.mapInArrow(group, "ids array<long>, rows binary, places binary, common binary, pieces array<string>, long array<binary>")
+    coded = coder.code(groups).select("ids", "rows", "places", "common", "coded", "spelled", "long")
+
+    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(batch.num_rows):
-                ids, rows, places, coded, spelled = (batch.column(c).slice(at, 1).flatten() if c in (0, 3, 4) else batch.column(c)[at].as_py() for c in range(5))
-                rows, places = np.frombuffer(rows, np.int64), np.frombuffer(places, np.int32)
-                values = coded.flatten().to_numpy(zero_copy_only=False).astype(np.uint32)
-                sizes = pa.compute.list_value_length(coded).to_numpy(zero_copy_only=False)
-                found, cuts = gather(values, np.concatenate(([0], np.cumsum(sizes))).astype(np.int64), places)
-                plain = b"".join(spelled.to_pylist())
-                lengths = pa.compute.binary_length(spelled).to_numpy(zero_copy_only=False)
-                text, ends = gather(np.frombuffer(plain, np.uint8), np.concatenate(([0], np.cumsum(lengths))).astype(np.int64), places)
+                ids, coded, spelled = (batch.column(c).slice(at, 1).flatten() for c in (0, 4, 5))
+                rows, places, used = (np.frombuffer(batch.column(c)[at].as_py(), kind) for c, kind in ((1, np.int64), (2, np.int32), (3, np.int32)))
+                words = common.value
+                values, ends = gather(words.ids, words.id_ends, used)
+                plain, plain_ends = gather(words.spelled, words.spelled_ends, used)
+                long = [merge_long(p, known_ranks.value) for p in batch.column(6)[at].as_py()]
+                more = [known_ranks.value[t] for tokens in long for t in tokens]
+                values = np.concatenate((values, coded.flatten().to_numpy(zero_copy_only=False).astype(np.uint32), np.array(more, np.uint32)))
+                sizes = np.concatenate((np.diff(ends), pa.compute.list_value_length(coded).to_numpy(zero_copy_only=False), [len(t) for t in long])).astype(np.int64)
+                found, cuts = gather(values, _ends(sizes), places)
+                texts = [*spelled.to_pylist(), *(b"".join(tokens) for tokens in long)]
+                plain = np.concatenate((plain, np.frombuffer(b"".join(texts), np.uint8)))
+                text, ends = gather(plain, _ends(np.concatenate((np.diff(plain_ends), np.fromiter(map(len, texts), np.int64, len(texts))))), places)
                 for first in range(0, len(ids), 1000):
                     part = rows[first : first + 1001]
                     yield pa.RecordBatch.from_arrays(
@@ -155,8 +263,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", k
                         [key, "token_ids", "decoded"],
                     )
 
-    columns = spelled.select("ids", "rows", "places", "coded", "spelled")
-    return columns.mapInArrow(run, f"`{key}` long, token_ids binary, decoded binary")
+    return coded.mapInArrow(assemble, f"`{key}` long, token_ids binary, decoded binary")
 
 
 def _digest(ids: pa.Array) -> pa.Array:

@@ -6,6 +6,7 @@ import unicodedata
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 from migrascope.llm.text import range_hashes, utf8
@@ -72,7 +73,10 @@ def distinct_pieces(data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.
     for at in range(0, len(hashes), step):
         part = cuts[at : at + step + 1]
         hashes[at : at + step] = range_hashes(data[part[0] : part[-1]], part[:-1] - part[0], part[1:] - part[0])
-    return np.unique(hashes, return_index=True, return_inverse=True)
+    places, kinds = pd.factorize(hashes)
+    first = np.empty(len(kinds), np.int64)
+    first[places[::-1]] = np.arange(len(places) - 1, -1, -1)
+    return kinds, first, places
 
 
 def gather(values: np.ndarray, offsets: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

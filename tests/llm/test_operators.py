@@ -179,7 +179,8 @@ def test_byte_pairs(spark):
     tokens = [bytes([b]) for b in range(256)] + [b"th", b"he", b"the", b" the", b"in", b"ing", b"\xc3\xa9", b"aa", b"aaa"]
     ranks = {t: i for i, t in enumerate(tokens)}
     reference = tiktoken.Encoding("small", pat_str=pieces.PATTERN, mergeable_ranks=ranks, special_tokens={})
-    rows = ODD + [(10, "the thing in the café aaaaa aaaa"), (11, "\x00 é\n\n the"), (12, "ab " * 9000)]
+    rows = ODD + [(10, "the thing in the café aaaaa aaaa"), (11, "\x00 é\n\n the"), (12, "ab " * 9000), (13, "a" * 100_000), (14, "thingaheaa" * 80)]
+    rows += [(20 + i, f"the ting{i} aathe the ting{i % 3}") for i in range(40)]  # some pieces in several tasks
     got = bpe.encode_texts(spark.createDataFrame(rows, SCHEMA), ranks).collect()
     want = [(i or 0, reference.encode_ordinary(t or ""), (t or "").encode()) for i, t in rows]
     assert sorted((r.doc_id or 0, np.frombuffer(r.token_ids, np.uint32).tolist(), bytes(r.decoded)) for r in got) == sorted(want)
