@@ -12,14 +12,13 @@ import hashlib
 import heapq
 import json
 import os
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
-from pyspark.sql.types import StringType
 
 from migrascope.llm.pieces import distinct_pieces, gather, split_pieces
 from migrascope.llm.text import range_hashes, slices, utf8
@@ -29,7 +28,11 @@ from migrascope.sources.tables import load, scratch_dir
 BUCKETS = 1 << 15
 NO_RANK = (1 << 31) - 1
 #: Bytes of text whose different pieces are encoded together.
-GROUP_BYTES = 16 << 20
+GROUP_BYTES = 4 << 20
+#: Pieces of documents put together at once.
+PLACED_PIECES = 200_000
+#: Bytes of text searched for different pieces at once.
+SCAN_BYTES = 2 << 20
 #: Pieces that are encoded once and sent to every task; about 40 bytes each.
 COMMON_PIECES = 1_000_000
 #: Longer pieces are merged outside of the fold.
@@ -160,11 +163,14 @@ def _common_pieces(docs: DataFrame, coder: _Coder) -> Pieces:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(0, np.uint64)
         for batch in batches:
-            for part in _slices(batch):
+            for part in _slices(batch, SCAN_BYTES):
                 data, cuts, _ = split_pieces(part.column(1))
                 hashes, first, _ = distinct_pieces(data, cuts)
-                first = first[~np.isin(hashes, seen) & (np.diff(cuts)[first] <= LONG_PIECE)]
-                seen = np.union1d(seen, hashes) if len(seen) < COMMON_PIECES else hashes
+                new = ~_places(seen, hashes)[1]
+                if len(seen) > COMMON_PIECES:
+                    seen = seen[:0]
+                seen = np.sort(np.concatenate((seen, np.sort(hashes[new]))), kind="stable")  # two sorted runs
+                first = first[new & (np.diff(cuts)[first] <= LONG_PIECE)]
                 raw = data.tobytes()
                 yield pa.RecordBatch.from_arrays([pa.array([raw[cuts[i] : cuts[i + 1]].decode("latin-1") for i in first], pa.string())], ["piece"])
 
@@ -189,38 +195,44 @@ def _common_pieces(docs: DataFrame, coder: _Coder) -> Pieces:
     return _encoded([p.encode("latin-1") for p in table.column("piece").to_pylist()], flat(column("coded", pa.list_(pa.int32()))), flat(column("spelled", pa.binary())))
 
 
-def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Parts of a batch (id, text) of about :data:`GROUP_BYTES` of text; a longer text is a part of its own."""
+def _slices(batch: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch (id, text) with about ``size`` bytes of text; a longer text is a part of its own."""
     _, offsets = utf8(batch.column(1))
-    for first, last in slices(offsets, GROUP_BYTES):
+    for first, last in slices(offsets, size):
         yield batch.slice(first, last - first)
 
 
-def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", key: str = "doc_id") -> DataFrame:
+def _places(held: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each hash stands in the ascending ``held``, and whether it is there."""
+    if not len(held):
+        return np.zeros(len(hashes), np.int64), np.zeros(len(hashes), bool)
+    at = np.minimum(np.searchsorted(held, hashes), len(held) - 1)
+    return at, held[at] == hashes
+
+
+def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", key: str = "doc_id", measures: dict[str, Callable] | None = None) -> DataFrame:
     """(key, token_ids, decoded) of every row: the ids of its text, and the bytes that decoding them gives.
 
     ``token_ids`` is binary: 4-byte little-endian numbers.  Whole texts are encoded, each match of the split
     pattern by itself and without special tokens; null and empty texts have no ids.  Every row gives a row,
     repeated or not.  ``ranks`` must hold all single bytes.  Pieces of over 256 bytes, which a fold would copy at
-    every merge, are merged in the task.
+    every merge, are merged in the task.  ``measures`` adds string columns made from an Arrow array of ``token_ids``.
     """
-    spark = docs.sparkSession
+    spark, measures = docs.sparkSession, measures or {}
     coder = _Coder(ranks)
     plain = docs.select(F.col(key).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    common = spark.sparkContext.broadcast(_common_pieces(plain, coder))
+    pieces = _common_pieces(plain, coder)
+    known, common = spark.sparkContext.broadcast(pieces.hashes), spark.sparkContext.broadcast(replace(pieces, hashes=pieces.hashes[:0]))
     known_ranks = spark.sparkContext.broadcast(ranks)
 
     def group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Groups of rows: which piece stands where, and the different pieces that are not common ones."""
         for batch in batches:
-            for part in _slices(batch):
+            for part in _slices(batch, GROUP_BYTES):
                 data, cuts, rows = split_pieces(part.column(1))
                 hashes, first, places = distinct_pieces(data, cuts)
-                held = common.value.hashes
-                at = np.minimum(np.searchsorted(held, hashes), max(len(held) - 1, 0))
-                new = held[at] != hashes if len(held) else np.ones(len(hashes), bool)
-                long = np.diff(cuts)[first] > LONG_PIECE
-                kind = np.where(long, -1, np.where(new, 0, 1))
+                at, held = _places(known.value, hashes)
+                kind = np.where(np.diff(cuts)[first] > LONG_PIECE, -1, held.astype(int))
                 raw = data.tobytes()
                 piece = lambda i: raw[cuts[i] : cuts[i + 1]]
                 # Common pieces come first, then the others, then the long ones.
@@ -248,22 +260,19 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", k
                 more = [known_ranks.value[t] for tokens in long for t in tokens]
                 values = np.concatenate((values, coded.flatten().to_numpy(zero_copy_only=False).astype(np.uint32), np.array(more, np.uint32)))
                 sizes = np.concatenate((np.diff(ends), pa.compute.list_value_length(coded).to_numpy(zero_copy_only=False), [len(t) for t in long])).astype(np.int64)
-                found, cuts = gather(values, _ends(sizes), places)
                 texts = [*spelled.to_pylist(), *(b"".join(tokens) for tokens in long)]
                 plain = np.concatenate((plain, np.frombuffer(b"".join(texts), np.uint8)))
-                text, ends = gather(plain, _ends(np.concatenate((np.diff(plain_ends), np.fromiter(map(len, texts), np.int64, len(texts))))), places)
-                for first in range(0, len(ids), 1000):
-                    part = rows[first : first + 1001]
-                    yield pa.RecordBatch.from_arrays(
-                        [
-                            ids.slice(first, len(part) - 1),
-                            pa.array([found[cuts[a] : cuts[b]].tobytes() for a, b in zip(part, part[1:])], pa.binary()),
-                            pa.array([text[ends[a] : ends[b]].tobytes() for a, b in zip(part, part[1:])], pa.binary()),
-                        ],
-                        [key, "token_ids", "decoded"],
-                    )
+                value_ends, plain_ends = _ends(sizes), _ends(np.concatenate((np.diff(plain_ends), np.fromiter(map(len, texts), np.int64, len(texts)))))
+                for first, last in slices(rows, PLACED_PIECES):
+                    part = rows[first : last + 1] - rows[first]
+                    here = places[rows[first] : rows[last]]
+                    columns = [ids.slice(first, last - first)]
+                    for table, ends in ((values, value_ends), (plain, plain_ends)):
+                        found, cuts = gather(table, ends, here)
+                        columns.append(pa.array([found[cuts[a] : cuts[b]].tobytes() for a, b in zip(part, part[1:])], pa.binary()))
+                    yield pa.RecordBatch.from_arrays([*columns, *(measure(columns[1]) for measure in measures.values())], [key, "token_ids", "decoded", *measures])
 
-    return coded.mapInArrow(assemble, f"`{key}` long, token_ids binary, decoded binary")
+    return coded.mapInArrow(assemble, ", ".join([f"`{key}` long, token_ids binary, decoded binary", *(f"{name} string" for name in measures)]))
 
 
 def _digest(ids: pa.Array) -> pa.Array:
@@ -278,10 +287,10 @@ def document_tokens(spark: SparkSession, tables: str, vocabulary: str | None = N
     ``vocabulary`` is a file of ranks, by default the one for many languages in ``TOKENIZER_DIR``.
     """
     vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    coded = encode_texts(load(spark, tables, "documents"), read_ranks(vocabulary))
+    coded = encode_texts(load(spark, tables, "documents"), read_ranks(vocabulary), measures={"ids_sha256": _digest})
     return coded.select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
-        F.arrow_udf(_digest, StringType())(F.col("token_ids")).alias("ids_sha256"),
+        "ids_sha256",
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
