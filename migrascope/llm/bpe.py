@@ -60,29 +60,41 @@ class RankMap:
             buckets[xxhash.xxh64_intdigest(name.encode(), 42) % BUCKETS][name] = rank
         self.buckets = F.from_json(F.lit(json.dumps(buckets)), "array<map<string,int>>")
 
-    def rank(self, piece: Column) -> Column:
-        place = F.xxhash64(piece).bitwiseAND(F.lit(BUCKETS - 1)).cast("int")
-        return F.coalesce(F.get(self.buckets, place)[piece], F.lit(NO_RANK))
+    def encode(self, pieces: Column) -> Column:
+        """Ids of every piece: array of arrays of int.
 
-    def encode(self, piece: Column) -> Column:
-        """Ids of one piece: array of int.  Each step joins the leftmost neighbours whose union has the lowest rank."""
+        A fold joins, step by step, the leftmost neighbours whose union has the lowest rank.  The map is bound to a
+        name once, because each mention of a literal would put a copy of it into the plan.
+        """
 
-        def step(state: Column, _: Column) -> Column:
-            parts = state["parts"]
-            unions = F.transform(F.slice(parts, 2, F.size(parts)), lambda part, i: F.concat(F.get(parts, i), part))
+        def with_table(table: Column) -> Column:
+            def rank(part: Column) -> Column:
+                place = F.xxhash64(part).bitwiseAND(F.lit(BUCKETS - 1)).cast("int")
+                return F.coalesce(F.get(table, place)[part], F.lit(NO_RANK))
 
-            def merge(ranks: Column) -> Column:
-                lowest = F.array_min(ranks)
-                at = F.array_position(ranks, lowest).cast("int")
-                joined = _let(at, lambda k: F.concat(F.slice(parts, 1, k - 1), F.array(F.concat(F.get(parts, k - 1), F.get(parts, k))), F.slice(parts, k + 2, F.size(parts))))
-                done = F.coalesce(lowest == NO_RANK, F.lit(True))
-                return F.struct(F.when(done, parts).otherwise(joined).alias("parts"), done.alias("done"))
+            def step(state: Column, _: Column) -> Column:
+                parts = state["parts"]
+                unions = F.transform(F.slice(parts, 2, F.size(parts)), lambda part, i: F.concat(F.get(parts, i), part))
 
-            return F.when(state["done"], state).otherwise(_let(F.transform(unions, self.rank), merge))
+                def join(k: Column) -> Column:
+                    return F.concat(F.slice(parts, 1, k - 1), F.array(F.concat(F.get(parts, k - 1), F.get(parts, k))), F.slice(parts, k + 2, F.size(parts)))
 
-        steps = F.sequence(F.lit(1), F.greatest(F.length(piece) - 1, F.lit(1)))
-        start = F.struct(F.split(piece, "").alias("parts"), (F.length(piece) < 2).alias("done"))
-        return F.aggregate(steps, start, step, lambda state: state["parts"])
+                def merge(ranks: Column) -> Column:
+                    lowest = F.array_min(ranks)
+                    done = F.coalesce(lowest == NO_RANK, F.lit(True))
+                    joined = _let(F.array_position(ranks, lowest).cast("int"), join)
+                    return F.struct(F.when(done, parts).otherwise(joined).alias("parts"), done.alias("done"))
+
+                return F.when(state["done"], state).otherwise(_let(F.transform(unions, rank), merge))
+
+            def encode(piece: Column) -> Column:
+                steps = F.sequence(F.lit(1), F.greatest(F.length(piece) - 1, F.lit(1)))
+                start = F.struct(F.split(piece, "").alias("parts"), (F.length(piece) < 2).alias("done"))
+                return F.aggregate(steps, start, step, lambda state: F.transform(state["parts"], rank))
+
+            return F.transform(pieces, encode)
+
+        return _let(self.buckets, with_table)
 
 
 def merge_long(piece: bytes, ranks: dict[bytes, int]) -> list[bytes]:
@@ -128,16 +140,14 @@ def _ends(sizes: np.ndarray) -> np.ndarray:
     return np.concatenate(([0], np.cumsum(sizes))).astype(np.int64)
 
 
-def _encoded(pieces: list[bytes], coded: pa.ListArray, spelled: pa.BinaryArray) -> Pieces:
-    """Pack the columns of encoded pieces, ordered by hash."""
-    data = np.frombuffer(b"".join(pieces), np.uint8)
-    ends = _ends(np.fromiter(map(len, pieces), np.int64, len(pieces)))
-    hashes = range_hashes(data, ends[:-1], ends[1:])
+def _encoded(coded: pa.ListArray, spelled: pa.LargeBinaryArray) -> Pieces:
+    """Pack the columns of encoded pieces, ordered by the hash of what they spell."""
+    ends = np.frombuffer(spelled.buffers()[1], np.int64, len(spelled) + 1, spelled.offset * 8)
+    plain = np.frombuffer(spelled.buffers()[2] or b"", np.uint8)
+    hashes = range_hashes(plain[ends[0] : ends[-1]], ends[:-1] - ends[0], ends[1:] - ends[0])
     order = np.argsort(hashes)
-    plain = np.frombuffer(b"".join(spelled.to_pylist()), np.uint8)
     ids, id_ends = gather(coded.flatten().to_numpy(zero_copy_only=False).astype(np.uint32), _ends(pa.compute.list_value_length(coded).to_numpy(zero_copy_only=False)), order)
-    plain, plain_ends = gather(plain, _ends(pa.compute.binary_length(spelled).to_numpy(zero_copy_only=False)), order)
-    return Pieces(hashes[order], ids, id_ends, plain, plain_ends)
+    return Pieces(hashes[order], ids, id_ends, *gather(plain, ends, order))
 
 
 class _Coder:
@@ -149,9 +159,9 @@ class _Coder:
 
     def code(self, rows: DataFrame) -> DataFrame:
         """Add ``coded`` (ids of every piece) and ``spelled`` (their bytes) to rows with ``pieces``."""
-        parts = rows.withColumn("coded", F.transform("pieces", lambda p: F.transform(self.ranks.encode(p), self.ranks.rank)))
-        spell = lambda ids: F.encode(F.array_join(F.transform(ids, lambda i: F.get(self.tokens, i)), ""), "ISO-8859-1")
-        return parts.withColumn("spelled", F.transform("coded", spell))
+        parts = rows.withColumn("coded", self.ranks.encode(F.col("pieces")))
+        spell = lambda tokens, ids: F.encode(F.array_join(F.transform(ids, lambda i: F.get(tokens, i)), ""), "ISO-8859-1")
+        return parts.withColumn("spelled", _let(self.tokens, lambda tokens: F.transform("coded", lambda ids: spell(tokens, ids))))
 
 
 def _common_pieces(docs: DataFrame, coder: _Coder) -> Pieces:
@@ -188,11 +198,9 @@ def _common_pieces(docs: DataFrame, coder: _Coder) -> Pieces:
     wanted = met.where(F.col("tasks") >= least) if least else met.limit(0)
     # Each task unpacks the rank map, so there are no more of them than can run at once.
     rows = wanted.repartition(spark.sparkContext.defaultParallelism, "piece").select(F.array("piece").alias("pieces"))
-    coder.code(rows).select(F.get("pieces", F.lit(0)).alias("piece"), F.get("coded", F.lit(0)).alias("coded"), F.get("spelled", F.lit(0)).alias("spelled")).write.parquet(f"{root}/coded")
-    table = spark.read.parquet(f"{root}/coded").toArrow().combine_chunks()
-    column = lambda name, kind: table.column(name).cast(kind).combine_chunks() if table.num_rows else pa.array([], kind)
-    flat = lambda c: c.chunk(0) if isinstance(c, pa.ChunkedArray) else c
-    return _encoded([p.encode("latin-1") for p in table.column("piece").to_pylist()], flat(column("coded", pa.list_(pa.int32()))), flat(column("spelled", pa.binary())))
+    coder.code(rows).select(F.get("coded", F.lit(0)).alias("coded"), F.get("spelled", F.lit(0)).alias("spelled")).write.parquet(f"{root}/coded")
+    table = spark.read.schema("coded array<int>, spelled binary").parquet(f"{root}/coded").toArrow()
+    return _encoded(*(pa.concat_arrays([c.cast(kind) for c in table.column(i).chunks] or [pa.array([], kind)]) for i, kind in enumerate((pa.list_(pa.int32()), pa.large_binary()))))
 
 
 def _slices(batch: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
