@@ -37,7 +37,7 @@ RULES = (
     Rule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("payment", r"sk_live_[A-Za-z0-9]{16,}"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"),
-    Rule("url_login", r"[a-z]+://[^/\s:@]+:[^/\s:@]+@"),
+    Rule("url_login", r"(?<![a-z])[a-z]+://[^/\s:@]+:[^/\s:@]+@"),
 )
 
 #: A literal run may have this many spellings (from alternatives and optional letters) before it is given up.
@@ -97,12 +97,12 @@ def build_index(docs: DataFrame, rules: tuple[Rule, ...], text: str, key: str) -
     wanted = sorted({t for r in rules for clause in trigram_query(r.pattern) for option in clause for t in option})
     low = F.lower(F.coalesce(F.col(text), F.lit("")))
     held = F.array_compact(F.array(*(F.when(F.contains(low, F.lit(t)), F.lit(t)) for t in wanted)))
-    return docs.select(F.explode(held).alias("trigram"), F.col(key).alias("posted_key"))
+    return docs.select(F.explode(held).alias("trigram"), F.col(key).alias("posted key"))
 
 
 def candidates(index: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
-    """(posted_key, suspected): the rules whose trigram query a document meets, from its postings."""
-    held = index.groupBy("posted_key").agg(F.collect_set("trigram").alias("held"))
+    """(posted key, suspected rules): the rules whose trigram query a document meets, from its postings."""
+    held = index.groupBy("posted key").agg(F.collect_set("trigram").alias("held"))
 
     def meets(rule: Rule) -> Column:
         found = F.lit(True)
@@ -115,7 +115,7 @@ def candidates(index: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
 
     sifted = [r for r in rules if trigram_query(r.pattern)]
     suspected = F.array_compact(F.array(*(F.when(meets(r), F.lit(r.kind)) for r in sifted)))
-    return held.select("posted_key", suspected.alias("suspected")).where(F.size("suspected") > 0)
+    return held.select("posted key", suspected.alias("suspected rules")).where(F.size("suspected rules") > 0)
 
 
 def _spans(text: Column, rule: Rule, order: int) -> Column:
@@ -154,7 +154,7 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "
     """
     kept = [F.col(f"`{c}`") for c in docs.columns if c != "secrets"]
     found = candidates(build_index(docs, rules, text, key), rules)
-    body, suspected = F.coalesce(F.col(text), F.lit("")), F.col("suspected")
+    body, suspected = F.coalesce(F.col(text), F.lit("")), F.col("suspected rules")
     none = F.array().cast("array<struct<start:int,rank:int,kind:string,end:int>>")
     spans = [
         F.when(F.array_contains(suspected, r.kind), _spans(body, r, i)).otherwise(none)
@@ -162,7 +162,7 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "
         else _spans(body, r, i)
         for i, r in enumerate(rules)
     ]
-    joined = docs.join(found, F.col(key).eqNullSafe(F.col("posted_key")), "left")
+    joined = docs.join(found, F.col(key).eqNullSafe(F.col("posted key")), "left")
     return joined.select(*kept, F.array_sort(F.flatten(F.array(*spans))).alias("secrets"))
 
 

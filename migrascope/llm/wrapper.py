@@ -68,6 +68,13 @@ class _Page(HTMLParser):
         self.close()
         self.flush()
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip a section; one of an unknown kind ends at the next ``>``, as in browsers."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.parse_bogus_comment(i, 0)
+
     def flush(self) -> None:
         text = " ".join("".join(self.line).split())
         self.line = []
@@ -139,35 +146,34 @@ def match_trees(a: list, b: list) -> dict[int, int]:
     for tree, children in zip((a, b), below):
         for i, node in enumerate(tree[1:], 1):
             children[node[0]].append(i)
-    known: dict[tuple[int, int], tuple[int, list[tuple[int, int]]]] = {}
-
-    def match(i: int, j: int) -> int:
-        if a[i][1] != b[j][1]:
-            return 0
-        if (i, j) not in known:
-            rows, columns = below[0][i], below[1][j]
-            best = [[0] * (len(columns) + 1) for _ in range(len(rows) + 1)]
-            for r, x in enumerate(rows, 1):
-                for c, y in enumerate(columns, 1):
-                    best[r][c] = max(best[r - 1][c], best[r][c - 1], best[r - 1][c - 1] + match(x, y))
-            pairs, r, c = [], len(rows), len(columns)
-            while r and c:
-                if best[r][c] == best[r - 1][c]:
-                    r -= 1
-                elif best[r][c] == best[r][c - 1]:
-                    c -= 1
-                else:
-                    r, c = r - 1, c - 1
-                    pairs.append((rows[r], columns[c]))
-            known[i, j] = 1 + (a[i][2] == b[j][2]) + best[-1][-1], pairs
-        return known[i, j][0]
-
-    match(0, 0)
+    # Every pair has one pair of parents, so the pairs are listed from the roots down and weighed from the leaves up.
+    pairs = [(0, 0)]
+    for i, j in pairs:
+        pairs += [(x, y) for x in below[0][i] for y in below[1][j] if a[x][1] == b[y][1]]
+    weight: dict[tuple[int, int], int] = {}
+    chosen: dict[tuple[int, int], list[tuple[int, int]]] = {}
+    for i, j in reversed(pairs):
+        rows, columns = below[0][i], below[1][j]
+        best = [[0] * (len(columns) + 1) for _ in range(len(rows) + 1)]
+        for r, x in enumerate(rows, 1):
+            for c, y in enumerate(columns, 1):
+                best[r][c] = max(best[r - 1][c], best[r][c - 1], best[r - 1][c - 1] + weight.get((x, y), 0))
+        chosen[i, j], r, c = [], len(rows), len(columns)
+        while r and c:
+            if best[r][c] == best[r - 1][c]:
+                r -= 1
+            elif best[r][c] == best[r][c - 1]:
+                c -= 1
+            else:
+                r, c = r - 1, c - 1
+                chosen[i, j].append((rows[r], columns[c]))
+        weight[i, j] = 1 + (a[i][2] == b[j][2]) + best[-1][-1]
+
     matched, todo = {}, [(0, 0)]
     while todo:
         pair = todo.pop()
         matched[pair[0]] = pair[1]
-        todo += known[pair][1]
+        todo += chosen[pair]
     return matched
 
 

@@ -213,3 +213,18 @@ def test_page_text_by_template_inside_and_outside_the_article(spark):
     rows += [(i, f"http://b.example/{i}", f"<article><p>One story</p></article><div class='ad'>{i}</div>") for i in range(10, 40)]
     got = {r.page_id: r.text for r in wrapper.extract_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
     assert got == {i: f"Lead {i} Story {i}" for i in range(6)} | dict.fromkeys(range(10, 40), "One story")
+
+
+def test_pages_with_odd_marks_and_deep_trees(spark):
+    deep = "<div>" * 5000 + "<p>deep text</p>" + "</div>" * 5000
+    pages = ["<article><p>one</p><![foo[x]]><p>two</p></article>", "<p>a</p><![", f"<article>{deep}</article>", f"<article>{deep}<p>more</p></article>"]
+    table = spark.createDataFrame([(i, "http://deep.example.org/", p) for i, p in enumerate(pages * 4)], "page_id long, url string, html string")
+    got = {r.page_id % 4: r.text for r in wrapper.extract_text(table).collect()}
+    assert got[0].startswith("one") and got[0].endswith("two") and got[2] == "deep text" and got[3] == "deep text more"
+
+
+def test_secrets_beside_long_runs_of_letters(spark):
+    text = "z" * 1_000_000 + " ftp://me:hidden@host b://"  # made-up login
+    rows = spark.createDataFrame([(1, text, "x", "y")], "doc_id long, text string, suspected string, posted_key string")
+    spans = secrets.find_secrets(rows).first().secrets
+    assert [(s.kind, text[s.start : s.end]) for s in spans] == [("url_login", "ftp://me:hidden@")]
