@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from migrascope.operators import stages
+from migrascope.operators import catalog, manifest, reruns, stages
 from migrascope.sources import load, scratch_dir
 from migrascope.sources.tables import write_by_hash_prefix
 
@@ -81,6 +81,26 @@ def store_dirs(spark: SparkSession, base: str) -> DataFrame:
     return art.groupBy("hash", "key_file").agg(F.min(folder).alias("store_dir"))
 
 
+def rerun_plan(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Which tools must run once more in which store, because outputs are missing or out of date.
+
+    Also writes the originals to run each tool on as text, one folder per tool (``lists/tool_id=<n>``), in the form
+    of result lines with their hash, so that they can be read as file lists.
+    """
+    tools = parsed_tools(spark, base)
+    known = stages.levels(tools).select("tool_id", "level")
+    stored = catalog.current(load(spark, base, "artifacts"))
+    target = out_dir or scratch_dir(spark, "rerun_plan")
+    found = reruns.tools_to_rerun(stores(spark, base), tools, stored).join(known, "tool_id")
+    found.select("hash", "key_file", "tool_id", "level", "missing", "stale", "upstream").write.mode("overwrite").parquet(f"{target}/plan")
+    plan = spark.read.parquet(f"{target}/plan")
+    original = F.concat("store_dir", "key_file")
+    files, flag = manifest.emit_columns(F.array(original), F.lit(True), F.col("hash"))
+    listed = plan.join(store_dirs(spark, base), ["hash", "key_file"]).select("tool_id", F.concat(files, F.lit("\t"), flag).alias("line"))
+    listed.write.mode("overwrite").partitionBy("tool_id").text(f"{target}/lists")
+    return plan
+
+
 def tool_stage(spark: SparkSession, base: str, program: stages.Program = stages.run_command,
                out_dir: str | None = None) -> DataFrame:
     """Run every ready stage's expanded command for every store, capture exit code and output, store outputs.
