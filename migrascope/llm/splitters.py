@@ -3,7 +3,8 @@
 Records are ordered by a hash of their text, so equal texts are neighbours.  A sample drawn in proportion
 to record size gives quantile boundaries that cut this order into many ranges of about the same number of
 bytes.  The ranges are measured exactly, those that are still overfull (one text copied very often) are
-subdivided by record key, and the measured ranges are dealt to the shards, largest first.
+subdivided by record key, and the measured ranges are dealt to the shards, largest first.  The pieces of a range
+stay in one shard unless they would take a large part of it.
 """
 
 from __future__ import annotations
@@ -45,7 +46,7 @@ def write_shards(rows: DataFrame, shards: int, path: str, text: str = "text", ke
     New columns: ``size`` (bytes of the record), ``slot`` (position in its shard, gapless from 0) and
     ``shard`` (0 to shards - 1); columns of ``rows`` with these names are replaced.  Every record is
     kept: repeated rows each get a slot, null texts count as empty, null keys are a key of their own.
-    Equal texts share a shard unless their copies alone would overfill a range.  An empty table gives an
+    Equal texts share a shard unless their copies alone would fill half of one.  An empty table gives an
     empty table.  Texts cross the network once.
     """
     spark = rows.sparkSession
@@ -63,32 +64,39 @@ def write_shards(rows: DataFrame, shards: int, path: str, text: str = "text", ke
     heavy = {a for a, b in zip(cuts, cuts[1:]) if a == b}
     bounds = sorted({*cuts, *(b + 1 for b in heavy)})
 
-    limit = max(1, min(total // shards // 2, 2 * RANGE_BYTES))
+    # Pieces keep tasks small; only a range with a large part of a shard's fair share is spread over several shards.
+    share = max(1, total // shards // 2)
+    limit = min(share, 2 * RANGE_BYTES)
     measured = sized.groupBy(range_index(F.col("mark"), bounds).alias("range")).agg(F.sum("size").alias("bytes"))
-    pieces = {r["range"]: -(-4 * r["bytes"] // limit) for r in measured.where(F.col("bytes") > limit).collect()}
+    overfull = {r["range"]: r["bytes"] for r in measured.where(F.col("bytes") > limit).collect()}
+    pieces = {at: -(-4 * held // limit) for at, held in overfull.items()}
 
-    def placed(df: DataFrame, mark: Column, name: str) -> DataFrame:
-        at, piece = _unit(mark, F.col(name), bounds, pieces)
+    def placed(df: DataFrame) -> DataFrame:
+        at, piece = _unit(F.col("mark"), F.col("key"), bounds, pieces)
         return df.withColumn("range", at).withColumn("piece", piece)
 
     # One line for each range or piece: their number follows from the parameters above, not from the rows.
-    units = placed(sized, F.col("mark"), "key").groupBy("range", "piece").agg(F.sum("size"), F.count("*")).collect()
+    blocks: dict[tuple[int, ...], list[tuple[int, int, int, int]]] = {}
+    for at, piece, size, count in placed(sized).groupBy("range", "piece").agg(F.sum("size"), F.count("*")).collect():
+        blocks.setdefault((at, piece) if overfull.get(at, 0) > share else (at,), []).append((at, piece, size, count))
     load_of = [(0, s) for s in range(shards)]
     slots, plan = [0] * shards, []
-    for at, piece, size, count in sorted(units, key=lambda u: (-u[2], u[0], u[1])):
+    for size, block in sorted(((sum(u[2] for u in b), sorted(b)) for b in blocks.values()), key=lambda b: (-b[0], b[1])):
         held, shard = heapq.heappop(load_of)
         heapq.heappush(load_of, (held + size, shard))
-        plan.append((at, piece, shard, slots[shard]))
-        slots[shard] += count
-    deal = spark.createDataFrame(plan, "unit_range int, unit_piece int, shard int, first_slot long")
-
-    inner = placed(rows.withColumn("mark", F.xxhash64(text)), F.col("mark"), key)
-    order = Window.partitionBy("range", "piece").orderBy("mark", key)
+        for at, piece, _, count in block:
+            plan.append((at, piece, shard, slots[shard]))
+            slots[shard] += count
+    deal = spark.createDataFrame(plan, "range int, piece int, shard int, first_slot long")
+
+    # The record travels as one column, so its own columns may have any names.
+    record = F.struct(*(F.col(f"`{c}`") for c in kept)).alias("record")
+    inner = placed(rows.select(record, F.col(key).alias("key"), F.xxhash64(text).alias("mark")))
+    order = Window.partitionBy("range", "piece").orderBy("mark", "key")
     numbered = inner.withColumn("place", F.row_number().over(order) - 1)
-    on = (F.col("range") == F.col("unit_range")) & (F.col("piece") == F.col("unit_piece"))
-    numbered.join(F.broadcast(deal), on).select(
-        *(F.col(f"`{c}`") for c in kept),
-        record_size(F.col(text)).alias("size"),
+    numbered.join(F.broadcast(deal), ["range", "piece"]).select(
+        "record.*",
+        record_size(F.col("record")[text]).alias("size"),
         (F.col("first_slot") + F.col("place")).alias("slot"),
         "shard",
     ).write.partitionBy("shard").parquet(path)

@@ -20,6 +20,8 @@ from migrascope.sources.tables import load
 #: Template tokens in a window, and how many of them must be plain words.
 WINDOW = 8
 PLAIN = 5
+#: Words that an item without a window must have to be looked for inside of longer texts.
+PHRASE = 4
 #: Share of an item's windows that a document must hold to count as contaminated by it.
 COVERAGE = 0.5
 #: Share of the meeting placeholders whose values must follow one consistent exchange.
@@ -98,8 +100,7 @@ def template_windows(rows: DataFrame, key: str, text: str, sieve: np.ndarray | N
         for batch in batches:
             for row, at, hashes, slots in _windows(batch.column(1)):
                 if sieve is not None:
-                    bit = hashes >> np.uint64(64 - FILTER_BITS)
-                    hit = (sieve[(bit >> np.uint64(3)).astype(np.int64)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
+                    hit = _sifted(hashes, sieve)
                     row, at, hashes, slots = row[hit], at[hit], hashes[hit], slots[hit]
                 filled = slots != 0
                 lists = pa.ListArray.from_arrays(
@@ -115,6 +116,46 @@ def template_windows(rows: DataFrame, key: str, text: str, sieve: np.ndarray | N
     )
 
 
+def phrases(rows: DataFrame, key: str, text: str, lengths: list[int] | None = None, sieve: np.ndarray | None = None) -> DataFrame:
+    """(key, length, window) of each run of ``lengths`` words, with its hash; without lengths, of each text as a whole.
+
+    Values count here as they are written.  Runs of fewer than :data:`PHRASE` words say too little: they are given only
+    where they are the whole text.  With ``sieve``, only runs whose bit is set are returned.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, offsets = utf8(batch.column(1))
+            for first, last in slices(offsets):
+                part = offsets[first : last + 1]
+                values, starts, ends, bounds = token_ranges(data[part[0] : part[-1]], part - part[0])
+                words, counts = range_hashes(values, starts, ends), np.diff(bounds)
+                row, at = np.repeat(np.arange(len(counts)), counts), np.arange(len(words))
+                runs = []
+                for length in lengths or [0]:
+                    size = np.full(len(at), length) if length else counts[row]
+                    whole = (at == bounds[row]) & (size == counts[row])
+                    good = (at + size <= bounds[row + 1]) & (whole | ((size >= PHRASE) & (length > 0)))
+                    runs.append((row[good], at[good], size[good]))
+                row, at, size = (np.concatenate(c) for c in zip(*runs))
+                hashes = range_hashes(words, at, at + size)
+                if sieve is not None:
+                    hit = _sifted(hashes, sieve)
+                    row, size, hashes = row[hit], size[hit], hashes[hit]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(first + row)), pa.array(size.astype(np.int64)), pa.array(hashes.view(np.int64))],
+                    ["key", "length", "window"],
+                )
+
+    return rows.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).mapInArrow(run, "key long, length long, window long")
+
+
+def _sifted(hashes: np.ndarray, sieve: np.ndarray) -> np.ndarray:
+    """Which hashes have their bit set in a bit table."""
+    bit = hashes >> np.uint64(64 - FILTER_BITS)
+    return (sieve[(bit >> np.uint64(3)).astype(np.int64)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+
 def _sieve(windows: DataFrame) -> np.ndarray:
     """Bit table of the benchmark's windows: at most 2 MB reach the driver, however large the benchmark."""
     place = F.shiftrightunsigned("window", 64 - FILTER_BITS)
@@ -145,9 +186,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id
     ``coverage`` is the share of the item's template windows that the document has; ``changed_values`` tells
     whether placeholders were given other values where the document holds most of the item.  A document is
     reported for an item when it, or one occurrence in it, covers half of the windows with consistent values:
-    an item may stand there several times, each time with values of its own.  Items with fewer than eight
-    template tokens, and null and empty texts, have no windows and match nothing; repeated rows count once;
-    rows without an id are left out.
+    an item may stand there several times, each time with values of its own.  Items too short for a window, or made
+    mostly of values, are found word for word: in any text if they have four words or more, else only in texts that
+    say nothing else.  Null and empty texts match nothing; repeated rows count once; rows without an id are left out.
     """
     items = template_windows(benchmark, "item_id", "text").where("key is not null").distinct()
     held = template_windows(docs, key, text, _sieve(items)).where("key is not null").distinct()
@@ -174,11 +215,18 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id
     good = F.coalesce("consistent", F.lit(1.0)) >= CONSISTENT
     # Of the consistent stretches, the one that covers most tells about the values; of equal ones, an unchanged one.
     changed = F.min_by("changed", F.when(good, F.struct(-F.col("met"), "changed")))
-    return (
+    by_windows = (
         found.groupBy("key", "item_id", "windows").agg(whole.alias("met"), changed.alias("changed_values"), F.max(good).alias("good"))
         .where("good")
         .select(F.col("key").alias("doc_id"), "item_id", (F.col("met") / F.col("windows")).alias("coverage"), "changed_values")
     )
+    short = phrases(benchmark, "item_id", "text").where("key is not null").withColumnRenamed("key", "item_id").distinct()
+    short = short.join(size, "item_id", "left_anti")
+    lengths = sorted(r["length"] for r in short.select("length").distinct().collect())
+    if not lengths:
+        return by_windows
+    said = phrases(docs, key, text, lengths, _sieve(short)).where("key is not null").distinct().join(short, ["length", "window"])
+    return by_windows.union(said.select("key", "item_id", F.lit(1.0), F.lit(False)).distinct())
 
 
 def contaminated_documents(spark: SparkSession, tables: str) -> DataFrame:

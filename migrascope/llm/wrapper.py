@@ -46,10 +46,12 @@ BOILERPLATE_TAGS = set(
 #: Words in class, id and role that mark an element as no part of the article.
 BOILERPLATE_NAMES = set(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies copyright "
-    "discussion disqus footer form gdpr login menu modal nav navbar navigation newsletter notice notices pagination popup "
+    "disqus footer form gdpr login menu modal nav navbar navigation newsletter notice notices pagination popup "
     "promo promoted promotion related replies reply search share sharing sidebar signup social sponsor sponsored "
     "subscribe toolbar widget".split()
 )
+#: Text elements: their ids are anchors named after what they say, not after what they are.
+ANCHORED = set("h1 h2 h3 h4 h5 h6 p li dt dd blockquote figure table".split())
 #: Marks of page headers; inside the article they hold its title.
 HEADER_NAMES = {"header", "masthead"}
 
@@ -91,7 +93,8 @@ class _Page(HTMLParser):
             self.end_implied(ENDS.get(tag, set()) | {"p"})
         node = self.open[-1][1]
         if tag not in INLINE:
-            found = {w for k, v in attrs if k in ("class", "id", "role") for w in re.findall("[a-z]+", (v or "").lower())}
+            telling = ("class", "role") if tag in ANCHORED else ("class", "id", "role")
+            found = {w for k, v in attrs if k in telling for w in re.findall("[a-z]+", (v or "").lower())}
             key = (node, tag, " ".join(sorted(found)))
             node = self.places.setdefault(key, len(self.nodes))
             if node == len(self.nodes):
@@ -262,8 +265,8 @@ def extract_text(pages: DataFrame, url: str = "url", html: str = "html", output:
         keyed.select(F.col("__host").alias("host"), F.col("__page").alias("page"), F.col(html).alias("html")),
         scratch_dir(spark, "extract_text"),
     )
-    joined = keyed.join(found, (F.col("__host") == F.col("host")) & (F.col("__page") == F.col("page")), "left")
-    joined = joined.select(*(F.col(f"`{c}`") for c in kept), F.col("template").alias("__template"), F.col("varying").alias("__varying"))
+    joined = keyed.join(found.withColumnsRenamed({c: f"__{c}" for c in found.columns}), ["__host", "__page"], "left")
+    joined = joined.select(*(F.col(f"`{c}`") for c in kept), "__template", "__varying")
     fields = [f for f in joined.schema.fields[:-2] if f.name != output]
     names = [f.name for f in fields]
 

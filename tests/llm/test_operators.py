@@ -104,6 +104,19 @@ def test_shards(spark, scratch):
     assert splitters.write_shards(spark.createDataFrame([], SCHEMA), 6, f"{scratch}/none").count() == 0
 
 
+def test_copies_stay_in_one_shard_however_small_the_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(splitters, "RANGE_BYTES", 500)
+    rows = [(i, f"text {i} " * 20) for i in range(600)] + [(i, "copied " * 20) for i in range(600, 650)]
+    clashing = {c: F.lit(c) for c in ("mark", "range", "piece", "place", "first_slot", "key", "record", "size")}
+    got = splitters.write_shards(spark.createDataFrame(rows, SCHEMA).withColumns(clashing), 3, f"{scratch}/shards").collect()
+    assert len({r.shard for r in got if r.doc_id >= 600}) == 1 and len(got) == 650
+    assert all(r.mark == "mark" and r.record == "record" and r["range"] == "range" for r in got)
+    for s in range(3):
+        assert sorted(r.slot for r in got if r.shard == s) == list(range(sum(r.shard == s for r in got)))
+    whole = splitters.write_shards(spark.createDataFrame([(i, "copied") for i in range(900)], SCHEMA), 3, f"{scratch}/one")
+    assert {r["count"] > 200 for r in whole.groupBy("shard").count().collect()} == {True}  # one text alone: spread evenly
+
+
 def test_secrets(spark):
     # All credentials here are made up for the test.
     key, digits = "AKIA" + "Q7" * 9, "0123456789abcdef" * 2
@@ -136,6 +149,17 @@ def test_contamination(spark):
     assert templates.find_contamination(spark.createDataFrame([], SCHEMA), items).count() == 0
 
 
+def test_contamination_by_items_without_windows(spark):
+    items = [(1, "What is the capital of France?"), (2, "Yes."), (3, "7 + 12 - 5 = 14, 3 * 9 = 27, 100 / 4 = 25 and 6 * 6 = 36"), (4, None), (5, ""), (None, "Is this one asked?")]
+    docs = [
+        (1, "They asked: what is the CAPITAL of France? Nobody knew."), (2, "What is the capital of Spain?"), (3, "Yes, of course"), (4, " yes "),
+        (5, f"So {items[2][1]}."), (6, items[2][1].replace("27", "28")), (7, "What is the capital"), (8, "of France?"), (9, "Is this one asked?"), *ODD[:3],
+        (10, "word " * 300_000 + items[0][1]),
+    ]
+    got = templates.find_contamination(spark.createDataFrame(docs, SCHEMA), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted(map(tuple, got)) == [(1, 1, 1.0, False), (4, 2, 1.0, False), (5, 3, 1.0, False), (10, 1, 1.0, False)]
+
+
 def test_contamination_by_several_forms_of_one_item(spark):
     question = "If Anna has 12 apples and gives Peter 5 kg of them every single morning, how many apples does Anna still own after 3 days?"
     changed = question.replace("Anna", "Maria").replace("12", "40").replace("Peter", "Tom").replace(" 5 ", " 7 ").replace("3", "9")
@@ -195,6 +219,34 @@ def test_grammar_round_trip():
             assert len(sequence) < len(ids) and (grammar.expand(rules, lengths, sequence, 1234, 1300) == ids[1234:1300]).all()
 
 
+def test_token_files(spark, scratch):
+    """Ids, places and order equal those of the tokenizers library, for long and repeated texts too."""
+    tokenizers = pytest.importorskip("tokenizers")
+    model = tokenizers.models.BPE({chr(c): i for i, c in enumerate([*range(33, 127), 288, 266, 265, 195, 169])} | {"th": 99, "the": 100}, [("t", "h"), ("th", "e")])
+    tokenizer = tokenizers.Tokenizer(model)
+    tokenizer.pre_tokenizer = tokenizers.pre_tokenizers.ByteLevel(add_prefix_space=False)
+    tokenizer.save(f"{scratch}/tokenizer.json")
+    rows = [(5, "the thing " * 50_000), (3, "one more"), (3, "one more"), (8, ""), (9, None), (7, "t" * 70_000), *((i, f"the {i % 5} other") for i in range(20, 400))]
+    files = grammar.write_token_files(spark.createDataFrame(rows, SCHEMA), f"{scratch}/tokenizer.json", f"{scratch}/files")
+    got = sorted((r.start, r.doc_id, np.frombuffer(r.token_ids, np.uint32).tolist()) for r in grammar.read_token_files(files).collect())
+    start, want = 0, []
+    for i, text in sorted(rows, key=lambda r: (r[0], r[1] or "")):
+        ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
+        want.append((start, i, ids))
+        start += len(ids)
+    assert got == want
+    assert grammar.read_token_files(grammar.write_token_files(spark.createDataFrame([], SCHEMA), f"{scratch}/tokenizer.json", f"{scratch}/none")).count() == 0
+
+
+def test_sections_named_after_their_contents_stay(spark):
+    page = "<article><h2 id='search-methods'>How {0}</h2><section id='discussion'><p id='notice'>Said {0}</p></section><div id='comments'>Nice {0}</div></article>"
+    rows = [(i, "http://a.example/", page.format(i), "h", "p") for i in range(8)]
+    table = spark.createDataFrame(rows, "page_id int, url string, html string, host string, page string")
+    got = wrapper.extract_text(table.withColumns({c: F.lit(c) for c in ("template", "varying")})).collect()
+    assert {r.page_id: r.text for r in got} == {i: f"How {i} Said {i}" for i in range(8)}
+    assert {(r.host, r.page, r.template) for r in got} == {("h", "p", "template")}
+
+
 def test_page_text(spark):
     page = (
         "<html><head><title>T</title><script>var a='<p>';</script></head><body><nav><a>Menu</a></nav><div>Our shop is open</div>"
