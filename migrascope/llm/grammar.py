@@ -13,6 +13,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import zlib
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
@@ -24,41 +25,50 @@ from migrascope.sources.tables import load, scratch_dir
 END = 2
 #: First id of the symbols that stand for pairs.
 FIRST_SYMBOL = 1 << 16
-#: Rounds of replacement, and how often a pair must occur to be worth a rule.
-ROUNDS = 6
+#: How often a pair must occur to be worth a rule.
 LEAST = 64
+#: Bits of the table that sorts out rare pairs before the others are counted exactly.
+SIEVE_BITS = 20
 #: Ids in one block of a shard's file; each block has a grammar of its own.
 BLOCK_IDS = 4 << 20
 #: Different pieces whose ids a worker remembers.
 KNOWN_PIECES = 1_000_000
 
 
-def compress(ids: np.ndarray, rounds: int = ROUNDS, least: int = LEAST) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _frequent(pairs: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Where the pairs stand that occur ``least`` times or more, the kind of each, and all kinds with their counts."""
+    bucket = (pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - SIEVE_BITS)).astype(np.int64)
+    at = np.flatnonzero((np.bincount(bucket, minlength=1 << SIEVE_BITS) >= least)[bucket])
+    kind, found = pd.factorize(pairs[at])
+    counts = np.bincount(kind, minlength=len(found))
+    keep = counts[kind] >= least
+    return at[keep], kind[keep], found, counts
+
+
+def compress(ids: np.ndarray, least: int = LEAST) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Rules (n x 2 symbols), expansion lengths of all rules, and the sequence that expands to ``ids``.
 
-    Each round gives a symbol to every pair that occurs ``least`` times or more.  Where such pairs overlap, the
-    more frequent one is replaced; the next round sees what is left.
+    Each round gives a symbol to every pair that occurs ``least`` times or more, until there is none.  Where such
+    pairs overlap, the more frequent one is replaced; the next round sees what is left.
     """
-    sequence, rules = ids.astype(np.int64), np.zeros((0, 2), np.int64)
-    for _ in range(rounds):
-        pairs = sequence[:-1] << 32 | sequence[1:]
-        found, counts = np.unique(pairs, return_counts=True)
-        found, counts = found[counts >= least], counts[counts >= least]
-        if not len(found):
+    sequence, rules, made = ids.astype(np.int64), [np.zeros((0, 2), np.int64)], 0
+    while True:
+        at, kind, found, counts = _frequent(sequence[:-1] << 32 | sequence[1:], least)
+        if not len(at):
             break
-        at = np.minimum(np.searchsorted(found, pairs), len(found) - 1)
-        weight = np.where(found[at] == pairs, counts[at], 0)
-        # A pair wins over its neighbours if it is more frequent, or as frequent and at an even place.
-        order = (weight << 1 | (np.arange(len(weight)) & 1)) * (weight > 0)
-        before, after = np.append(0, order[:-1]), np.append(order[1:], 0)
-        taken = np.flatnonzero((order > before) & (order > after))
-        used, symbol = np.unique(at[taken], return_inverse=True)
-        sequence = sequence.copy()
-        sequence[taken] = FIRST_SYMBOL + len(rules) + symbol
+        # A pair wins over its neighbours if it is more frequent, or as frequent and at an odd place.
+        order = np.zeros(len(sequence) + 1, np.int64)
+        order[at + 1] = counts[kind] << 1 | (at & 1)
+        wins = (order[at + 1] > order[at]) & (order[at + 1] > order[at + 2])
+        taken = at[wins]
+        symbol, used = pd.factorize(kind[wins])
+        sequence[taken] = FIRST_SYMBOL + made + symbol
         keep = np.ones(len(sequence), bool)
         keep[taken + 1] = False
         sequence = sequence[keep]
-        rules = np.concatenate((rules, np.stack((found[used] >> 32, found[used] & 0xFFFFFFFF), 1)))
+        rules.append(np.stack((found[used] >> 32, found[used] & 0xFFFFFFFF), 1))
+        made += len(used)
+    rules = np.concatenate(rules)
     return rules, _lengths(rules), sequence
 
 
