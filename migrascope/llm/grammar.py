@@ -89,7 +89,9 @@ def expand(rules: np.ndarray, lengths: np.ndarray, sequence: np.ndarray, start:
     end = int(ends[-1]) if end is None and len(ends) else end or 0
     first, last = np.searchsorted(ends, start, "right"), np.searchsorted(ends, end, "left") + 1
     begin = int(ends[first - 1]) if first else 0
-    part = sequence[first:last].astype(np.int64)
+    # Each different symbol is expanded once, then its ids are copied to wherever it stands.
+    place, used = pd.factorize(sequence[first:last])
+    part = used.astype(np.int64)
     while (composed := part >= FIRST_SYMBOL).any():
         at = np.cumsum(composed + 1) - composed - 1
         wider = np.empty(len(part) + int(composed.sum()), np.int64)
@@ -97,7 +99,9 @@ def expand(rules: np.ndarray, lengths: np.ndarray, sequence: np.ndarray, start:
         wider[at[~composed]] = part[~composed]
         wider[at[composed]], wider[at[composed] + 1] = pairs[:, 0], pairs[:, 1]
         part = wider
-    return part[start - begin : end - begin]
+    bounds = np.zeros(len(used) + 1, np.int64)
+    bounds[1 + place] = size[first:last]
+    return gather(part, np.cumsum(bounds), place)[0][start - begin : end - begin]
 
 
 class _Encoder:
