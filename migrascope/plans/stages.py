@@ -101,6 +101,12 @@ def rerun_plan(spark: SparkSession, base: str, out_dir: str | None = None) -> Da
     return plan
 
 
+def ready_stages(spark: SparkSession, base: str) -> DataFrame:
+    """Expanded definitions of every store that holds all their inputs."""
+    run = ["hash", "key_file", "tool_id"]
+    return expanded_stages(spark, base).dropna(subset=run).join(stage_missing_inputs(spark, base), run, "left_anti")
+
+
 def tool_stage(spark: SparkSession, base: str, program: stages.Program = stages.run_command,
                out_dir: str | None = None) -> DataFrame:
     """Run every ready stage's expanded command for every store, capture exit code and output, store outputs.
@@ -110,13 +116,10 @@ def tool_stage(spark: SparkSession, base: str, program: stages.Program = stages.
     files they produced to ``stored/``, partitioned by hash prefix in the catalogue's layout, ready to be
     appended to the catalogue.  Returns the runs with the names of their stored outputs.
     """
-    expanded = expanded_stages(spark, base)
-    ready = stage_ready(spark, base).where("ready").select("hash", "key_file", "tool_id")
-    runnable = expanded.join(ready, ["hash", "key_file", "tool_id"], "left_semi")
     target = out_dir or scratch_dir(spark, "tool_stage")
     # Starting programs costs more than moving these short rows, so they are dealt evenly over all tasks.
     tasks = max(spark.sparkContext.defaultParallelism * 4, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    stages.run_stage(runnable.repartition(tasks, "hash", "key_file", "tool_id"), program).write.mode("overwrite").parquet(f"{target}/runs")
+    stages.run_stage(ready_stages(spark, base).repartition(tasks, "hash", "key_file", "tool_id"), program).write.mode("overwrite").parquet(f"{target}/runs")
     runs = spark.read.parquet(f"{target}/runs")
     write_by_hash_prefix(stages.stored_outputs(runs, store_dirs(spark, base)), f"{target}/stored")
     return runs.select(
