@@ -20,8 +20,8 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from migrascope.llm.pieces import distinct_pieces, gather, split_pieces
-from migrascope.llm.text import range_hashes, slices, utf8
+from migrascope.llm.pieces import distinct_pieces, gather, piece_hashes, split_pieces
+from migrascope.llm.text import slices, utf8
 from migrascope.sources.tables import load, scratch_dir
 
 #: The rank map is kept in so many small maps, because Spark searches a map from its first entry.
@@ -144,7 +144,7 @@ def _encoded(coded: pa.ListArray, spelled: pa.LargeBinaryArray) -> Pieces:
     """Pack the columns of encoded pieces, ordered by the hash of what they spell."""
     ends = np.frombuffer(spelled.buffers()[1], np.int64, len(spelled) + 1, spelled.offset * 8)
     plain = np.frombuffer(spelled.buffers()[2] or b"", np.uint8)
-    hashes = range_hashes(plain[ends[0] : ends[-1]], ends[:-1] - ends[0], ends[1:] - ends[0])
+    hashes = piece_hashes(plain[ends[0] : ends[-1]], ends - ends[0])
     order = np.argsort(hashes)
     ids, id_ends = gather(coded.flatten().to_numpy(zero_copy_only=False).astype(np.uint32), _ends(pa.compute.list_value_length(coded).to_numpy(zero_copy_only=False)), order)
     return Pieces(hashes[order], ids, id_ends, *gather(plain, ends, order))

@@ -19,6 +19,7 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from migrascope.llm.pieces import distinct_pieces, gather, split_pieces
+from migrascope.llm.text import slices, utf8
 from migrascope.sources.tables import load, scratch_dir
 
 #: Id that ends every document.
@@ -29,18 +30,28 @@ FIRST_SYMBOL = 1 << 16
 LEAST = 64
 #: Bits of the table that sorts out rare pairs before the others are counted exactly.
 SIEVE_BITS = 20
+#: Pairs put into that table at once.
+SIEVED = 1 << 20
 #: Ids in one block of a shard's file; each block has a grammar of its own.
 BLOCK_IDS = 4 << 20
 #: Different pieces whose ids a worker remembers.
 KNOWN_PIECES = 1_000_000
+#: Bytes of text encoded at once; a longer text is encoded by itself.
+ENCODED_BYTES = 4 << 20
 
 
 def _frequent(pairs: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Where the pairs stand that occur ``least`` times or more, the kind of each, and all kinds with their counts."""
-    bucket = (pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - SIEVE_BITS)).astype(np.int64)
-    at = np.flatnonzero((np.bincount(bucket, minlength=1 << SIEVE_BITS) >= least)[bucket])
+    bucket, met = np.empty(len(pairs), np.int32), np.zeros(1 << SIEVE_BITS, np.int64)
+    for first in range(0, len(pairs), SIEVED):
+        part = slice(first, first + SIEVED)
+        bucket[part] = pairs[part].view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - SIEVE_BITS)
+        met += np.bincount(bucket[part], minlength=len(met))
+    at = np.flatnonzero((met >= least)[bucket]).astype(np.int32)
+    del bucket
     kind, found = pd.factorize(pairs[at])
-    counts = np.bincount(kind, minlength=len(found))
+    kind = kind.astype(np.int32)
+    counts = np.bincount(kind, minlength=len(found)).astype(np.int32)
     keep = counts[kind] >= least
     return at[keep], kind[keep], found, counts
 
@@ -57,7 +68,7 @@ def compress(ids: np.ndarray, least: int = LEAST) -> tuple[np.ndarray, np.ndarra
         if not len(at):
             break
         # A pair wins over its neighbours if it is more frequent, or as frequent and at an odd place.
-        order = np.zeros(len(sequence) + 1, np.int64)
+        order = np.zeros(len(sequence) + 1, np.int32)
         order[at + 1] = counts[kind] << 1 | (at & 1)
         wins = (order[at + 1] > order[at]) & (order[at + 1] > order[at + 2])
         taken = at[wins]
@@ -176,8 +187,8 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, text: str = "t
             return pa.RecordBatch.from_arrays(columns, ["first_id", "ids", "doc_ids", "doc_ends", "rules", "lengths", "sequence"])
 
         for batch in batches:
-            for at in range(0, batch.num_rows, 2000):
-                part = batch.slice(at, 2000)
+            for first, last in slices(utf8(batch.column(1))[1], ENCODED_BYTES):
+                part = batch.slice(first, last - first)
                 values, bounds = encoder.encode(part.column(1))
                 found = np.insert(values.astype(np.int32), bounds[1:], END)
                 names.append(part.column(0).fill_null(-(1 << 63)).to_numpy().astype(np.int64))

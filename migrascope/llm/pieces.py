@@ -9,11 +9,14 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from migrascope.llm.text import range_hashes, utf8
+from migrascope.llm.text import range_hashes, slices, utf8
 
 #: The split pattern whose matches :func:`split_pieces` finds.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Values put in place at once, which keeps the 8-byte places beside them small.
+GATHERED = 1 << 20
+
 OTHER, LETTER, DIGIT, SPACE = range(4)
 #: White space as the pattern means it: the characters with the Unicode property White_Space.
 WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
@@ -66,13 +69,19 @@ def split_pieces(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return data, np.append(begins[first], len(data)), np.searchsorted(first, rows)
 
 
-def distinct_pieces(data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of the different pieces, where each first occurs, and for every piece the place of its hash."""
+def piece_hashes(data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """Hash of every piece; equal pieces have equal hashes."""
     hashes = np.empty(len(cuts) - 1, np.uint64)
     step = 200_000  # keeps the 8-byte arrays beside the text small
     for at in range(0, len(hashes), step):
         part = cuts[at : at + step + 1]
         hashes[at : at + step] = range_hashes(data[part[0] : part[-1]], part[:-1] - part[0], part[1:] - part[0])
+    return hashes
+
+
+def distinct_pieces(data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the different pieces, where each first occurs, and for every piece the place of its hash."""
+    hashes = piece_hashes(data, cuts)
     places, kinds = pd.factorize(hashes)
     first = np.empty(len(kinds), np.int64)
     first[places[::-1]] = np.arange(len(places) - 1, -1, -1)
@@ -83,5 +92,8 @@ def gather(values: np.ndarray, offsets: np.ndarray, places: np.ndarray) -> tuple
     """Concatenate ``values[offsets[p]:offsets[p + 1]]`` for every place, and the length before each."""
     sizes = np.diff(offsets)[places]
     bounds = np.concatenate(([0], np.cumsum(sizes)))
-    shift = np.repeat(offsets[:-1][places] - bounds[:-1], sizes)
-    return values[shift + np.arange(bounds[-1])], bounds
+    found = np.empty(bounds[-1], values.dtype)
+    for first, last in slices(bounds, GATHERED):
+        shift = np.repeat(offsets[places[first:last]] - bounds[first:last], sizes[first:last])
+        found[bounds[first] : bounds[last]] = values[shift + np.arange(bounds[first], bounds[last])]
+    return found, bounds
