@@ -38,15 +38,6 @@ def env_parse(spark: SparkSession, base: str) -> DataFrame:
     return t.select("tool_id", name.alias("name"), value.alias("value"))
 
 
-def expanded_stages(spark: SparkSession, base: str) -> DataFrame:
-    """Every definition expanded for every stored store: slots and command filled."""
-    tools = parsed_tools(spark, base)
-    pairs = stages.with_tools(stores(spark, base), tools)
-    ins, outs, cmd = stages.expand(F.col("key_file"), F.col("inputs"), F.col("outputs"), F.col("command"))
-    return pairs.select("hash", "key_file", "tool_id", ins.alias("inputs"), outs.alias("outputs"),
-                        cmd.alias("command"), "env", "redirect")
-
-
 def template_expand(spark: SparkSession, base: str) -> DataFrame:
     """Every definition expanded for every distinct key file."""
     keys = load(spark, base, "artifacts").select("key_file").distinct()
@@ -102,9 +93,17 @@ def rerun_plan(spark: SparkSession, base: str, out_dir: str | None = None) -> Da
 
 
 def ready_stages(spark: SparkSession, base: str) -> DataFrame:
-    """Expanded definitions of every store that holds all their inputs."""
-    run = ["hash", "key_file", "tool_id"]
-    return expanded_stages(spark, base).dropna(subset=run).join(stage_missing_inputs(spark, base), run, "left_anti")
+    """Definitions expanded for every store that holds all their inputs: slots and command filled.
+
+    Pairing, expanding and running cost more than moving these short rows, so stores and then runs are dealt evenly
+    over all tasks.
+    """
+    tasks = max(spark.sparkContext.defaultParallelism * 4, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tools = parsed_tools(spark, base).where(F.col("tool_id").isNotNull())
+    known = stores(spark, base).dropna().repartition(tasks, "hash", "key_file")
+    ready = stages.ready_tools(known, tools, load(spark, base, "artifacts")).repartition(tasks, "hash", "key_file", "tool_id")
+    ins, outs, cmd = stages.expand(F.col("key_file"), F.col("inputs"), F.col("outputs"), F.col("command"))
+    return ready.select("hash", "key_file", "tool_id", ins.alias("inputs"), outs.alias("outputs"), cmd.alias("command"), "env", "redirect")
 
 
 def tool_stage(spark: SparkSession, base: str, program: stages.Program = stages.run_command,
@@ -117,9 +116,7 @@ def tool_stage(spark: SparkSession, base: str, program: stages.Program = stages.
     appended to the catalogue.  Returns the runs with the names of their stored outputs.
     """
     target = out_dir or scratch_dir(spark, "tool_stage")
-    # Starting programs costs more than moving these short rows, so they are dealt evenly over all tasks.
-    tasks = max(spark.sparkContext.defaultParallelism * 4, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    stages.run_stage(ready_stages(spark, base).repartition(tasks, "hash", "key_file", "tool_id"), program).write.mode("overwrite").parquet(f"{target}/runs")
+    stages.run_stage(ready_stages(spark, base), program).write.mode("overwrite").parquet(f"{target}/runs")
     runs = spark.read.parquet(f"{target}/runs")
     write_by_hash_prefix(stages.stored_outputs(runs, store_dirs(spark, base)), f"{target}/stored")
     return runs.select(
