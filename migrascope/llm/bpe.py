@@ -13,7 +13,7 @@ import heapq
 import json
 import os
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -127,27 +127,34 @@ def merge_long(piece: bytes, ranks: dict[bytes, int]) -> list[bytes]:
 
 @dataclass
 class Pieces:
-    """Encoded pieces: hashes in ascending order, and for each its ids and the bytes that they spell."""
+    """Encoded pieces, one after another: the number of ids of each, all ids, the lengths of what they spell, and its bytes."""
 
-    hashes: np.ndarray
+    id_sizes: np.ndarray
     ids: np.ndarray
-    id_ends: np.ndarray
+    spelled_sizes: np.ndarray
     spelled: np.ndarray
-    spelled_ends: np.ndarray
+
+
+#: The same as columns; pieces have at most :data:`LONG_PIECE` bytes, so their sizes are short numbers.
+PACKED = {"id_sizes": np.uint16, "ids": np.uint32, "spelled_sizes": np.uint16, "spelled": np.uint8}
 
 
 def _ends(sizes: np.ndarray) -> np.ndarray:
     return np.concatenate(([0], np.cumsum(sizes))).astype(np.int64)
 
 
-def _encoded(coded: pa.ListArray, spelled: pa.LargeBinaryArray) -> Pieces:
-    """Pack the columns of encoded pieces, ordered by the hash of what they spell."""
-    ends = np.frombuffer(spelled.buffers()[1], np.int64, len(spelled) + 1, spelled.offset * 8)
-    plain = np.frombuffer(spelled.buffers()[2] or b"", np.uint8)
-    hashes = piece_hashes(plain[ends[0] : ends[-1]], ends - ends[0])
-    order = np.argsort(hashes)
-    ids, id_ends = gather(coded.flatten().to_numpy(zero_copy_only=False).astype(np.uint32), _ends(pa.compute.list_value_length(coded).to_numpy(zero_copy_only=False)), order)
-    return Pieces(hashes[order], ids, id_ends, *gather(plain, ends, order))
+def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row of :data:`PACKED` columns for each batch of encoded pieces (ids, bytes that they spell)."""
+    for batch in batches:
+        coded, spelled = batch.columns
+        numbers = (pa.compute.list_value_length(coded), coded.flatten(), pa.compute.binary_length(spelled))
+        columns = [n.to_numpy(zero_copy_only=False).astype(kind).tobytes() for n, kind in zip(numbers, PACKED.values())]
+        yield pa.RecordBatch.from_arrays([pa.array([c], pa.binary()) for c in (*columns, b"".join(spelled.to_pylist()))], [*PACKED])
+
+
+def unpack(table: pa.Table) -> Pieces:
+    """The pieces of all rows that :func:`pack` made."""
+    return Pieces(*(np.frombuffer(b"".join(table.column(name).to_pylist()), kind) for name, kind in PACKED.items()))
 
 
 class _Coder:
@@ -198,9 +205,10 @@ def _common_pieces(docs: DataFrame, coder: _Coder) -> Pieces:
     wanted = met.where(F.col("tasks") >= least) if least else met.limit(0)
     # Each task unpacks the rank map, so there are no more of them than can run at once.
     rows = wanted.repartition(spark.sparkContext.defaultParallelism, "piece").select(F.array("piece").alias("pieces"))
-    coder.code(rows).select(F.get("coded", F.lit(0)).alias("coded"), F.get("spelled", F.lit(0)).alias("spelled")).write.parquet(f"{root}/coded")
-    table = spark.read.schema("coded array<int>, spelled binary").parquet(f"{root}/coded").toArrow()
-    return _encoded(*(pa.concat_arrays([c.cast(kind) for c in table.column(i).chunks] or [pa.array([], kind)]) for i, kind in enumerate((pa.list_(pa.int32()), pa.large_binary()))))
+    schema = ", ".join(f"{name} binary" for name in PACKED)
+    coded = coder.code(rows).select(F.get("coded", F.lit(0)).alias("coded"), F.get("spelled", F.lit(0)).alias("spelled"))
+    coded.mapInArrow(pack, schema).write.parquet(f"{root}/coded")
+    return unpack(spark.read.schema(schema).parquet(f"{root}/coded").toArrow())
 
 
 def _slices(batch: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
@@ -230,16 +238,19 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", k
     coder = _Coder(ranks)
     plain = docs.select(F.col(key).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     pieces = _common_pieces(plain, coder)
-    known, common = spark.sparkContext.broadcast(pieces.hashes), spark.sparkContext.broadcast(replace(pieces, hashes=pieces.hashes[:0]))
+    hashes = piece_hashes(pieces.spelled, _ends(pieces.spelled_sizes))
+    order = np.argsort(hashes)
+    known, common = spark.sparkContext.broadcast((hashes[order], order.astype(np.int32))), spark.sparkContext.broadcast(pieces)
     known_ranks = spark.sparkContext.broadcast(ranks)
 
     def group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Groups of rows: which piece stands where, and the different pieces that are not common ones."""
+        known_hashes, known_places = known.value
         for batch in batches:
             for part in _slices(batch, GROUP_BYTES):
                 data, cuts, rows = split_pieces(part.column(1))
                 hashes, first, places = distinct_pieces(data, cuts)
-                at, held = _places(known.value, hashes)
+                at, held = _places(known_hashes, hashes)
                 kind = np.where(np.diff(cuts)[first] > LONG_PIECE, -1, held.astype(int))
                 raw = data.tobytes()
                 piece = lambda i: raw[cuts[i] : cuts[i + 1]]
@@ -247,7 +258,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", k
                 order = np.argsort(-kind, kind="stable")
                 places = np.argsort(order)[places]
                 values = [
-                    part.column(0).to_pylist(), rows.astype(np.int64).tobytes(), places.astype(np.int32).tobytes(), at[order[kind[order] == 1]].astype(np.int32).tobytes(),
+                    part.column(0).to_pylist(), rows.astype(np.int64).tobytes(), places.astype(np.int32).tobytes(), known_places[at[order[kind[order] == 1]]].tobytes(),
                     [piece(i).decode("latin-1") for i in first[order[kind[order] == 0]]], [piece(i) for i in first[order[kind[order] == -1]]],
                 ]
                 kinds = [pa.list_(pa.int64()), pa.binary(), pa.binary(), pa.binary(), pa.list_(pa.string()), pa.list_(pa.binary())]
@@ -257,13 +268,14 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", k
     coded = coder.code(groups).select("ids", "rows", "places", "common", "coded", "spelled", "long")
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = common.value
+        word_ends, word_spelled_ends = _ends(words.id_sizes), _ends(words.spelled_sizes)
         for batch in batches:
             for at in range(batch.num_rows):
                 ids, coded, spelled = (batch.column(c).slice(at, 1).flatten() for c in (0, 4, 5))
                 rows, places, used = (np.frombuffer(batch.column(c)[at].as_py(), kind) for c, kind in ((1, np.int64), (2, np.int32), (3, np.int32)))
-                words = common.value
-                values, ends = gather(words.ids, words.id_ends, used)
-                plain, plain_ends = gather(words.spelled, words.spelled_ends, used)
+                values, ends = gather(words.ids, word_ends, used)
+                plain, plain_ends = gather(words.spelled, word_spelled_ends, used)
                 long = [merge_long(p, known_ranks.value) for p in batch.column(6)[at].as_py()]
                 more = [known_ranks.value[t] for tokens in long for t in tokens]
                 values = np.concatenate((values, coded.flatten().to_numpy(zero_copy_only=False).astype(np.uint32), np.array(more, np.uint32)))

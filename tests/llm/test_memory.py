@@ -3,8 +3,9 @@
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 
-from migrascope.llm import pieces
+from migrascope.llm import bpe, pieces
 
 
 def peak(work) -> float:
@@ -23,3 +24,15 @@ def test_gathered_values_need_little_memory_beside_them():
     assert peak(lambda: pieces.gather(values, offsets, places)) < 60  # the result has 8 MB, the places 6
     got, bounds = pieces.gather(values, offsets, places)
     assert bounds[-1] == len(got) == 8_000_000 and (got.reshape(-1, 1000) == values).all()
+
+
+def test_encoded_pieces_take_few_bytes_each():
+    n = 200_000
+    coded = pa.array([[i % 50_000, 7] for i in range(n)], pa.list_(pa.int32()))
+    batch = pa.RecordBatch.from_arrays([coded, pa.array([b"%06d" % i for i in range(n)])], ["coded", "spelled"])
+    table = pa.Table.from_batches(list(bpe.pack(iter([batch.slice(0, 70_000), batch.slice(70_000)]))))
+    assert table.nbytes < 19 * n  # two ids, six bytes and two sizes
+    assert peak(lambda: bpe.unpack(table)) < 40 * n / 1e6
+    got = bpe.unpack(table)
+    assert got.ids.tolist() == coded.flatten().to_pylist() and got.spelled.tobytes() == b"".join(b"%06d" % i for i in range(n))
+    assert (got.id_sizes == 2).all() and (got.spelled_sizes == 6).all() and len(got.id_sizes) == n
