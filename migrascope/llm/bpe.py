@@ -143,6 +143,17 @@ def _ends(sizes: np.ndarray) -> np.ndarray:
     return np.concatenate(([0], np.cumsum(sizes))).astype(np.int64)
 
 
+def shrink(numbers: np.ndarray) -> bytes:
+    """Numbers below 2**32, compressed: first the lowest byte of all, then the next, because the upper ones are mostly zero."""
+    return pa.compress(numbers.astype(np.uint32).view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+
+
+def unshrink(data: bytes) -> np.ndarray:
+    """The numbers that :func:`shrink` got."""
+    planes = pa.input_stream(pa.py_buffer(data), compression="zstd").read()
+    return np.frombuffer(planes, np.uint8).reshape(4, -1).T.copy().view(np.uint32)[:, 0]
+
+
 def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row of :data:`PACKED` columns for each batch of encoded pieces (ids, bytes that they spell)."""
     for batch in batches:
@@ -258,28 +269,31 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", k
                 order = np.argsort(-kind, kind="stable")
                 places = np.argsort(order)[places]
                 values = [
-                    part.column(0).to_pylist(), rows.astype(np.int64).tobytes(), places.astype(np.int32).tobytes(), known_places[at[order[kind[order] == 1]]].tobytes(),
+                    part.column(0).to_pylist(), rows.astype(np.int64).tobytes(), shrink(places), shrink(known_places[at[order[kind[order] == 1]]]),
                     [piece(i).decode("latin-1") for i in first[order[kind[order] == 0]]], [piece(i) for i in first[order[kind[order] == -1]]],
                 ]
                 kinds = [pa.list_(pa.int64()), pa.binary(), pa.binary(), pa.binary(), pa.list_(pa.string()), pa.list_(pa.binary())]
                 yield pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(values, kinds)], ["ids", "rows", "places", "common", "pieces", "long"])
 
     groups = plain.mapInArrow(group, "ids array<long>, rows binary, places binary, common binary, pieces array<string>, long array<binary>")
-    coded = coder.code(groups).select("ids", "rows", "places", "common", "coded", "spelled", "long")
+    # The shuffle ends the tasks that split texts before others put ids in place, so a task needs one Python worker, not two.
+    sizes = F.transform("coded", lambda ids: F.size(ids).cast("short"))
+    coded = coder.code(groups).select("ids", "rows", "places", "common", F.flatten("coded").alias("coded"), sizes.alias("sizes"), "spelled", "long").repartition("ids")
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = common.value
         word_ends, word_spelled_ends = _ends(words.id_sizes), _ends(words.spelled_sizes)
         for batch in batches:
             for at in range(batch.num_rows):
-                ids, coded, spelled = (batch.column(c).slice(at, 1).flatten() for c in (0, 4, 5))
-                rows, places, used = (np.frombuffer(batch.column(c)[at].as_py(), kind) for c, kind in ((1, np.int64), (2, np.int32), (3, np.int32)))
+                ids, coded, coded_sizes, spelled = (batch.column(c).slice(at, 1).flatten() for c in (0, 4, 5, 6))
+                rows = np.frombuffer(batch.column(1)[at].as_py(), np.int64)
+                places, used = (unshrink(batch.column(c)[at].as_py()) for c in (2, 3))
                 values, ends = gather(words.ids, word_ends, used)
                 plain, plain_ends = gather(words.spelled, word_spelled_ends, used)
-                long = [merge_long(p, known_ranks.value) for p in batch.column(6)[at].as_py()]
+                long = [merge_long(p, known_ranks.value) for p in batch.column(7)[at].as_py()]
                 more = [known_ranks.value[t] for tokens in long for t in tokens]
-                values = np.concatenate((values, coded.flatten().to_numpy(zero_copy_only=False).astype(np.uint32), np.array(more, np.uint32)))
-                sizes = np.concatenate((np.diff(ends), pa.compute.list_value_length(coded).to_numpy(zero_copy_only=False), [len(t) for t in long])).astype(np.int64)
+                values = np.concatenate((values, coded.to_numpy(zero_copy_only=False).astype(np.uint32), np.array(more, np.uint32)))
+                sizes = np.concatenate((np.diff(ends), coded_sizes.to_numpy(zero_copy_only=False), [len(t) for t in long])).astype(np.int64)
                 texts = [*spelled.to_pylist(), *(b"".join(tokens) for tokens in long)]
                 plain = np.concatenate((plain, np.frombuffer(b"".join(texts), np.uint8)))
                 value_ends, plain_ends = _ends(sizes), _ends(np.concatenate((np.diff(plain_ends), np.fromiter(map(len, texts), np.int64, len(texts)))))

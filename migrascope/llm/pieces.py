@@ -16,6 +16,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 
 #: Values put in place at once, which keeps the 8-byte places beside them small.
 GATHERED = 1 << 20
+#: Bytes of text split at once; some 30 bytes are held beside each of them.
+SPLIT_BYTES = 1 << 18
 
 OTHER, LETTER, DIGIT, SPACE = range(4)
 #: White space as the pattern means it: the characters with the Unicode property White_Space.
@@ -37,8 +39,20 @@ def split_pieces(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     The pieces of a row are its successive matches of :data:`PATTERN`; together they are the whole text.
     """
     data, offsets = utf8(column)
+    starts, before, total = [], [np.zeros(1, np.int64)], 0
+    for first, last in slices(offsets, SPLIT_BYTES):
+        part = offsets[first : last + 1]
+        begins, rows = _piece_starts(data[part[0] : part[-1]], part - part[0])
+        starts.append(begins + part[0])
+        before.append(rows[1:] + total)
+        total += len(begins)
+    return data, np.concatenate((*starts, [len(data)])).astype(np.int64, copy=False), np.concatenate(before)
+
+
+def _piece_starts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The start of each piece, and the pieces before each row with their total."""
     if not len(data):
-        return data, np.zeros(1, np.int64), np.zeros(len(offsets), np.int64)
+        return np.zeros(0, np.int64), np.zeros(len(offsets), np.int64)
     chars = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
     begins = np.flatnonzero((data & 0xC0) != 0x80)  # first byte of each character
     rows = np.searchsorted(begins, offsets)
@@ -66,7 +80,7 @@ def split_pieces(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             if at + 1 + size < end:
                 start[at + 1 + size] = True
     first = np.flatnonzero(start)
-    return data, np.append(begins[first], len(data)), np.searchsorted(first, rows)
+    return begins[first], np.searchsorted(first, rows)
 
 
 def piece_hashes(data: np.ndarray, cuts: np.ndarray) -> np.ndarray:

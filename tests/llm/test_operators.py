@@ -210,6 +210,12 @@ def test_byte_pairs(spark):
     assert sorted((r.doc_id or 0, np.frombuffer(r.token_ids, np.uint32).tolist(), bytes(r.decoded)) for r in got) == sorted(want)
 
 
+def test_byte_pairs_need_one_python_worker_for_each_task(spark):
+    coded = bpe.encode_texts(spark.createDataFrame(ODD, SCHEMA), {bytes([b]): b for b in range(256)})
+    plan = coded._jdf.queryExecution().sparkPlan().toString()
+    assert re.findall("MapInArrow|Exchange", plan) == ["MapInArrow", "Exchange", "MapInArrow"]
+
+
 def test_grammar_round_trip():
     pick = np.random.default_rng(8)
     for ids in (np.zeros(0, int), np.array([7]), np.full(5000, 3), pick.integers(0, 9, 20_000), np.tile(pick.integers(0, 50_000, 700), 90)):
