@@ -1,7 +1,7 @@
 """Byte-level BPE with Spark's higher-order functions.
 
 Texts are split into pieces.  A fold over each different piece's bytes merges, step by step, the neighbours whose
-union has the lowest rank; the ranks are a literal map.  Widespread pieces are encoded once for all texts, rare
+union has the lowest rank; the ranks are a map in a one-row table.  Widespread pieces are encoded once for all texts, rare
 ones once in each group of texts that has them.  Decoding looks the ids up in the reverse of that map and concatenates the binary pieces.
 """
 
@@ -10,7 +10,6 @@ from __future__ import annotations
 import base64
 import hashlib
 import heapq
-import json
 import os
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -50,21 +49,29 @@ def _let(value: Column, use) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
+def _held(spark: SparkSession, value: list, kind: pa.DataType) -> Column:
+    """``value`` for every row, read once for each query.
+
+    A literal would be spelled out in each description of a plan, and the driver keeps those of all queries.
+    """
+    return spark.createDataFrame(pa.table({"held": pa.array([value], kind)})).scalar()
+
+
 class RankMap:
-    """Ranks as a literal; bytes are written as the characters of the same numbers, so pieces are strings."""
+    """Ranks as a column; bytes are written as the characters of the same numbers, so pieces are strings."""
 
-    def __init__(self, ranks: dict[bytes, int]) -> None:
+    def __init__(self, spark: SparkSession, ranks: dict[bytes, int]) -> None:
         buckets: list[dict[str, int]] = [{} for _ in range(BUCKETS)]
         for token, rank in ranks.items():
             name = token.decode("latin-1")
             buckets[xxhash.xxh64_intdigest(name.encode(), 42) % BUCKETS][name] = rank
-        self.buckets = F.from_json(F.lit(json.dumps(buckets)), "array<map<string,int>>")
+        self.buckets = _held(spark, [list(b.items()) for b in buckets], pa.list_(pa.map_(pa.string(), pa.int32())))
 
-    def encode(self, pieces: Column) -> Column:
-        """Ids of every piece: array of arrays of int.
+    def encode(self, pieces: Column, buckets: Column) -> Column:
+        """Ids of every piece: array of arrays of int.  ``buckets`` is a column with the value of :attr:`buckets`.
 
         A fold joins, step by step, the leftmost neighbours whose union has the lowest rank.  The map is bound to a
-        name once, because each mention of a literal would put a copy of it into the plan.
+        name once, because rows would carry a copy of it if it were mentioned again.
         """
 
         def with_table(table: Column) -> Column:
@@ -94,7 +101,7 @@ class RankMap:
 
             return F.transform(pieces, encode)
 
-        return _let(self.buckets, with_table)
+        return _let(buckets, with_table)
 
 
 def merge_long(piece: bytes, ranks: dict[bytes, int]) -> list[bytes]:
@@ -171,15 +178,24 @@ def unpack(table: pa.Table) -> Pieces:
 class _Coder:
     """Encoding and decoding of pieces as columns."""
 
-    def __init__(self, ranks: dict[bytes, int]) -> None:
-        self.ranks = RankMap(ranks)
-        self.tokens = F.from_json(F.lit(json.dumps([t.decode("latin-1") for t, _ in sorted(ranks.items(), key=lambda x: x[1])])), "array<string>")
+    def __init__(self, spark: SparkSession, ranks: dict[bytes, int]) -> None:
+        self.ranks = RankMap(spark, ranks)
+        self.tokens = _held(spark, [t.decode("latin-1") for t, _ in sorted(ranks.items(), key=lambda x: x[1])], pa.list_(pa.string()))
 
     def code(self, rows: DataFrame) -> DataFrame:
-        """Add ``coded`` (ids of every piece) and ``spelled`` (their bytes) to rows with ``pieces``."""
-        parts = rows.withColumn("coded", self.ranks.encode(F.col("pieces")))
+        """Add ``coded`` (ids of every piece) and ``spelled`` (their bytes) to rows with ``pieces``.
+
+        Higher-order functions take no subqueries, so the tables are named first.  Each name is used once, so Spark
+        puts the table in its place and no row carries a copy.
+        """
+        held = rows.withColumns({"held_ranks": self.ranks.buckets, "held_tokens": self.tokens})
         spell = lambda tokens, ids: F.encode(F.array_join(F.transform(ids, lambda i: F.get(tokens, i)), ""), "ISO-8859-1")
-        return parts.withColumn("spelled", _let(self.tokens, lambda tokens: F.transform("coded", lambda ids: spell(tokens, ids))))
+
+        def both(tokens: Column) -> Column:
+            coded = self.ranks.encode(F.col("pieces"), F.col("held_ranks"))
+            return _let(coded, lambda coded: F.struct(coded.alias("coded"), F.transform(coded, lambda ids: spell(tokens, ids)).alias("spelled")))
+
+        return held.select(*rows.columns, _let(F.col("held_tokens"), both).alias("both")).select(*rows.columns, "both.*")
 
 
 def _common_pieces(docs: DataFrame, coder: _Coder) -> Pieces:
@@ -246,7 +262,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", k
     every merge, are merged in the task.  ``measures`` adds string columns made from an Arrow array of ``token_ids``.
     """
     spark, measures = docs.sparkSession, measures or {}
-    coder = _Coder(ranks)
+    coder = _Coder(spark, ranks)
     plain = docs.select(F.col(key).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     pieces = _common_pieces(plain, coder)
     hashes = piece_hashes(pieces.spelled, _ends(pieces.spelled_sizes))

@@ -216,6 +216,14 @@ def test_byte_pairs_need_one_python_worker_for_each_task(spark):
     assert re.findall("MapInArrow|Exchange", plan) == ["MapInArrow", "Exchange", "MapInArrow"]
 
 
+def test_plans_of_byte_pairs_do_not_spell_out_the_vocabulary(spark):
+    ranks = {bytes([b]): b for b in range(256)} | {b"%05d" % i: 256 + i for i in range(20_000)}
+    coded = bpe.encode_texts(spark.createDataFrame(ODD, SCHEMA), ranks)
+    plan = coded._jdf.queryExecution().toString()  # the driver keeps such a text of every query
+    assert len(plan) < 50_000
+    assert "AS held" not in coded._jdf.queryExecution().sparkPlan().toString()  # no row carries a copy of the tables
+
+
 def test_grammar_round_trip():
     pick = np.random.default_rng(8)
     for ids in (np.zeros(0, int), np.array([7]), np.full(5000, 3), pick.integers(0, 9, 20_000), np.tile(pick.integers(0, 50_000, 700), 90)):
